@@ -71,29 +71,60 @@ def _product(left: str, right: str) -> Column:
     return F.col(left).cast("decimal(18,0)") * F.col(right).cast("decimal(18,0)")
 
 
-def quality_cube(contacts: DataFrame, dimensions: tuple[str, ...] = CUBE_DIMENSIONS) -> DataFrame:
-    """Headline counts with exact uniques for every subset of the dimensions.
+def quality_cube(contacts: DataFrame) -> DataFrame:
+    """Headline counts with exact uniques for every subset of ``CUBE_DIMENSIONS``.
 
     ``rolled_up`` has one bit for each dimension outside the subset, the first being the highest.
     It tells a rolled-up null from a null in the data. The grand total is there even without rows.
+
+    A distinct count inside a cube would shuffle every address eight times. Instead each address is
+    credited to just one of its cells within every coarser group, after which uniques simply add up
+    and only the cells are cubed. The windows see one row per address and cell.
     """
+    credits = _unique_credits()
     cells = (
-        class_counts(contacts, *dimensions)
-        .cube(*dimensions)
+        class_counts(contacts, *CUBE_DIMENSIONS)
+        .withColumn("address_hash", F.xxhash64("address"))
+        .withColumns({f"first_{level}": is_first for level, is_first in credits.items()})
+        .groupBy(*CUBE_DIMENSIONS)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *headline_counts()[:-1],
-            F.count_distinct("address").alias("unique_valid"),
+            *headline_counts(),
+            *[F.count_if(f"first_{level}").alias(f"unique_{level}") for level in credits],
         )
     )
-    everything = F.lit(2 ** len(dimensions) - 1).alias("rolled_up")
+    additive = ("total", "with_email", "valid")
+    uniques = F.array(*[F.sum(f"unique_{level}") for level in sorted(credits)])
+    level = F.grouping_id().cast("int")
+    groups = cells.cube(*CUBE_DIMENSIONS).agg(
+        level.alias("rolled_up"),
+        *[F.sum(name).alias(name) for name in additive],
+        F.get(uniques, level).alias("unique_valid"),
+    )
+    grand_total = contacts.sparkSession.range(1).select(F.lit(max(credits)).alias("rolled_up"))
     return (
-        union_all([cells, contacts.sparkSession.range(1).select(everything)])
-        .groupBy("rolled_up", *dimensions)
-        .agg(*[total(name).alias(name) for name in ("total", "with_email", "valid", "unique_valid")])
+        union_all([groups, grand_total])
+        .groupBy("rolled_up", *CUBE_DIMENSIONS)
+        .agg(*[total(name).alias(name) for name in (*additive, "unique_valid")])
     )
 
 
+def _unique_credits() -> dict[int, Column]:
+    """By ``rolled_up``: whether a cell is its address's first within the group of that level.
+
+    Every subset of three dimensions starts one of their three rotations, so three sorts do.
+    """
+    credits = {0: F.isnotnull("address")}
+    for turn in range(len(CUBE_DIMENSIONS)):
+        order = CUBE_DIMENSIONS[turn:] + CUBE_DIMENSIONS[:turn]
+        cells_of_address = Window.partitionBy("address_hash", "address").orderBy(*order)
+        is_first = F.row_number().over(cells_of_address) == 1
+        for size, name in enumerate(order):
+            level = sum(2 ** CUBE_DIMENSIONS[::-1].index(outside) for outside in order[size:])
+            credits.setdefault(level, F.isnotnull("address") & is_first)
+            is_first |= ~F.equal_null(name, F.lag(name).over(cells_of_address))
+    return credits
+
+
 def booking_reachability(contacts: DataFrame) -> DataFrame:
     """Per agency, the bookings that have an address, got it only later, or have several."""
     is_valid = F.col("address").isNotNull()

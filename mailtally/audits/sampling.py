@@ -19,15 +19,15 @@ def audit_sample(contacts: DataFrame, size: int = 5, seed: int = 0) -> DataFrame
     ``weight`` is the number of rows that a draw stands for.
     """
     distinct_rows = (
-        contacts.groupBy("agency", *_SHOWN)
+        contacts.withColumn("status", emails.email_status(F.col("email")))
+        .groupBy(*_STRATUM, *_SHOWN)
         .agg(F.count("*").alias("copies"))
-        .withColumn("status", emails.email_status(F.col("email")))
     )
     sizes = distinct_rows.groupBy(_STRATUM).agg(F.sum("copies").alias("stratum_rows"))
     tickets = (
         distinct_rows.withColumn("content", F.xxhash64("agency", *_SHOWN, F.lit(seed)))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
-        .withColumn("ticket", _nth_lowest_ticket(F.col("copy"), F.col("copies"), F.col("content")))
+        .withColumn("ticket", _ticket_of_copy(size))
     )
     drawn = top_per_group(tickets, size, _STRATUM, ["ticket", *_SHOWN])
     return join_null_safe(drawn, sizes, _STRATUM).select(
@@ -39,16 +39,16 @@ def audit_sample(contacts: DataFrame, size: int = 5, seed: int = 0) -> DataFrame
     )
 
 
-def _nth_lowest_ticket(n: Column, copies: Column, content: Column) -> Column:
-    """The ``n``-th lowest of ``copies`` independent exponential tickets.
+def _ticket_of_copy(size: int) -> Column:
+    """The ``copy``-th lowest of ``copies`` independent exponential tickets.
 
     Exact copies of a row share a hash, yet each must have its own chance. Their lowest tickets are
     generated directly, as sums of exponential spacings (Rényi, 1953), so a row with a billion
-    copies costs no more than one with five.
+    copies costs no more than one with ``size``.
     """
 
-    def add_spacing(ticket: Column, step: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(content, step), 11) + 1) / 2**53
-        return ticket - F.ln(uniform) / (copies - step + 1)
+    def spacing(step: int) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64("content", F.lit(step)), 11) + 1) / 2**53
+        return F.when(F.col("copy") > step, -F.ln(uniform) / (F.col("copies") - step)).otherwise(0)
 
-    return F.aggregate(F.sequence(F.lit(1), n), F.lit(0.0), add_spacing)
+    return sum(map(spacing, range(size)))

@@ -33,14 +33,13 @@ def _table_totals(table: Table, rows: DataFrame) -> DataFrame:
 
 def merge_totals(snapshot: Snapshot, recomputed: Mapping[Table, DataFrame]) -> DataFrame:
     """Per published metric table: rows, main sum, and the rows whose key was not recomputed."""
+    # Every recomputed key is in the table, so the others can be counted without a join.
     return union_all(
-        snapshot.read(table)
-        .join(fresh.select(*table.keys, F.lit(True).alias("is_fresh")), list(table.keys), "left")
-        .agg(
+        union_all([snapshot.read(table), fresh.select(F.lit(1).alias("recomputed"))]).agg(
             F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
+            F.count(MAIN_MEASURE[table]).alias("row_count"),
             total(MAIN_MEASURE[table]).alias("measure_sum"),
-            F.count_if(F.isnull("is_fresh")).alias("kept_rows"),
+            (F.count(MAIN_MEASURE[table]) - F.count("recomputed")).alias("kept_rows"),
         )
         for table, fresh in recomputed.items()
     )

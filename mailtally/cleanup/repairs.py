@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from mailtally.functions import emails
 from mailtally.functions.dates import clock_micros
-from mailtally.operators.contacts import BOOKING, booked_rows, drop_undated, valid_rows
-from mailtally.operators.timeline import as_of_join
+from mailtally.operators.contacts import BOOKING, booked_rows, classify, drop_undated
+from mailtally.operators.timeline import fill_from_earlier
 
 # What stands between the addresses of a list, or around one in a display name or a note.
 _SEPARATORS = rf'[{emails.WHITE_SPACE_CLASS},;:/<>()"]+'
@@ -35,11 +35,11 @@ def propose_missing_emails(contacts: DataFrame) -> DataFrame:
     ``proposed_email`` is the address of the booking's latest valid row that is not later than this
     one, and ``proposed_from`` that row's time. Both are null if there is none.
     """
-    rows = booked_rows(drop_undated(contacts))
-    rows = rows.withColumn("instant", clock_micros(F.col("created_at")))
-    unusable = rows.where(~emails.is_valid(F.col("email")))
-    known = valid_rows(rows).withColumn("proposal", F.struct("address", "created_at"))
-    return as_of_join(unusable, known, BOOKING, "proposal").select(
+    proposal = F.when(F.isnotnull("address"), F.struct("address", "created_at"))
+    rows = classify(booked_rows(drop_undated(contacts))).withColumns(
+        {"instant": clock_micros(F.col("created_at")), "proposal": proposal}
+    )
+    return fill_from_earlier(rows, BOOKING, "proposal").select(
         *contacts.columns,
         F.col("proposal.address").alias("proposed_email"),
         F.col("proposal.created_at").alias("proposed_from"),

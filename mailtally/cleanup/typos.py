@@ -25,7 +25,7 @@ def domain_typos(contacts: DataFrame, leaders: int = 10, max_distance: int = 2)
     # Beyond the limit the distance is -1. A leader is nearest to itself and drops out at the end.
     return (
         domains.withColumn("leaders", leading.scalar())
-        .withColumn("leader", F.explode("leaders"))
+        .withColumn("leader", F.explode_outer("leaders"))
         .withColumn("distance", F.levenshtein("domain", "leader.domain", max_distance))
         .where(F.col("distance") >= 0)
         .groupBy("domain", "valid_rows", "addresses")

@@ -80,6 +80,11 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
+def calendar_day(day: date | None) -> Column:
+    """A literal day, or a null one. ``F.lit`` fails on years before 1000."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def clock_time(moment: datetime) -> Column:
     """A literal time without a zone. ``F.lit`` would attach the machine's zone to it."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -121,11 +126,11 @@ class DateRange:
         if isinstance(self.start, datetime):
             tests.append(time >= clock_time(self.start))
         elif self.start is not None:
-            tests.append(time >= F.lit(self.start))
+            tests.append(time >= calendar_day(self.start))
         if isinstance(self.end, datetime):
             tests.append(time <= clock_time(self.end))
         elif self.end is not None:
-            tests.append(time < F.date_add(F.lit(self.end), 1))
+            tests.append(time < F.date_add(calendar_day(self.end), 1))
         return reduce(and_, tests) if tests else F.lit(True)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 _IGNORE_CASE = "(?iu)"
 
 
-def contains_pattern(text: Column, pattern: str, literal: bool = False) -> Column:
+def contains_pattern(text: Column | str, pattern: str, literal: bool = False) -> Column:
     """Whether the text holds a match, ignoring case but not accents. Null never matches.
 
     The pattern is a Java regular expression, or plain text with ``literal``. It enters the plan as

@@ -27,6 +27,7 @@ PRIOR_NOISE_SHARE = 0.01
 # A space stands for the start and end of a name and for any run of other characters.
 _ALPHABET = " " + ascii_lowercase
 _RANDOM_KEY_BITS = math.log2(len(_ALPHABET))
+_HAND_WIDTH = 4
 _BREAK_CHANCE = 0.1
 _SLIP_CHANCE = 0.05
 _BACKOFF_COUNT = 10
@@ -38,59 +39,53 @@ def score_addresses(contacts: DataFrame) -> DataFrame:
     ``bits_per_letter`` tells how unlike the other names it is, and ``is_suspect`` marks the scores
     above one half.
     """
-    names = materialize(_with_noise_bits(email_counts(contacts)))
-    grams = names.withColumn("gram", F.explode(_trigrams(F.col("name"))))
+    name = F.trim(F.regexp_replace(emails.untagged_mailbox(F.col("email")), "[^a-z]+", " "))
+    # Names that stay on one row of keys are left out of training, lest the model learn the noise.
+    on_one_row = "|".join(rf"\A[{row} ]*\z" for row in KEYBOARD_ROWS)
+    names = email_counts(contacts).withColumn("name", name)
+    grams = _trigrams(materialize(names.withColumn("teaches", ~F.col("name").rlike(on_one_row))))
+
+    model = _fit_trigrams(grams).withColumn("nearby_bits", _nearby_key_bits(F.col("gram")))
     bits = F.when(F.col("teaches"), F.col("bits_if_own")).otherwise(F.col("bits"))
-    lead = (F.col("name_bits") - F.col("noise_bits")) * math.log(2)
+    noise_bits = F.least(F.sum("nearby_bits"), F.count("*") * _RANDOM_KEY_BITS)
+    odds = (F.sum(bits) - noise_bits) * math.log(2) + log_odds(F.lit(PRIOR_NOISE_SHARE))
     # The alphabet bounds the model to 27^3 rows.
     return (
-        grams.join(F.broadcast(_fit_trigrams(grams)), "gram")
-        .groupBy("email", "occurrences", "noise_bits")
-        .agg(F.sum(bits).alias("name_bits"), F.avg(bits).alias("bits_per_letter"))
-        .withColumn("made_up_score", chance(lead + log_odds(F.lit(PRIOR_NOISE_SHARE))))
+        grams.join(F.broadcast(model), "gram")
+        .groupBy("email", "occurrences")
+        .agg(F.avg(bits).alias("bits_per_letter"), chance(odds).alias("made_up_score"))
         .withColumn("is_suspect", F.col("made_up_score") > 0.5)
-        .drop("name_bits", "noise_bits")
     )
 
 
-def _with_noise_bits(addresses: DataFrame) -> DataFrame:
-    """Add the ``name``, its cost as noise, and whether it is clean enough to learn from."""
-    name = F.trim(F.regexp_replace(emails.untagged_mailbox(F.col("email")), "[^a-z]+", " "))
-    costs = F.from_json(F.lit(json.dumps(_keyboard_bits())), "array<array<double>>")
-
-    def add_key(bits: Column, gram: Column) -> Column:
-        previous, key = (F.position(F.substring(gram, at, 1), F.lit(_ALPHABET)) for at in (2, 3))
-        return bits + F.element_at(F.element_at(costs, previous), key)
-
-    nearby, random = F.col("nearby_bits"), (F.length("name") + 1) * _RANDOM_KEY_BITS
+def _trigrams(names: DataFrame) -> DataFrame:
+    """One row per symbol of each name, and one for its end, with the two symbols before it."""
     return (
-        addresses.withColumn("name", name)
-        .withColumn("nearby_bits", F.aggregate(_trigrams(F.col("name")), F.lit(0.0), add_key))
-        .withColumns({"noise_bits": F.least(nearby, random), "teaches": nearby > random})
+        names.withColumn("padded", F.concat(F.lit("  "), "name", F.lit(" ")).cast("binary"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
+        .withColumn("gram", F.substring("padded", F.col("start"), 3).cast("string"))
     )
 
 
-def _trigrams(name: Column) -> Column:
-    padded = F.concat(F.lit("  "), name, F.lit(" "))
-    return F.regexp_extract_all(padded, F.lit("(?=(...))"), 1)
-
-
-def _keyboard_bits() -> list[list[float]]:
-    """The bits of each symbol after each other one, for a hand that stays where it is."""
+def _nearby_key_bits(gram: Column) -> Column:
+    """The bits of a trigram's last symbol, for a hand that stays near the key before."""
     places = {key: (y, x) for y, row in enumerate(KEYBOARD_ROWS) for x, key in enumerate(row)}
 
     def ease(previous: str, key: str) -> float:
         if previous == " ":
             return 1.0
         rows, columns = (abs(a - b) for a, b in zip(places[previous], places[key]))
-        return 0.02 + 0.1**rows * (columns <= 4)
+        return 0.02 + 0.1**rows * (columns <= _HAND_WIDTH)
 
     table = []
     for previous in _ALPHABET:
         eases = [ease(previous, key) for key in ascii_lowercase]
         chances = [_BREAK_CHANCE, *((1 - _BREAK_CHANCE) * e / sum(eases) for e in eases)]
         table.append([-math.log2(p) for p in chances])
-    return table
+
+    costs = F.from_json(F.lit(json.dumps(table)), "array<array<double>>")
+    before, last = (F.position(F.substring(gram, at, 1), F.lit(_ALPHABET)) for at in (2, 3))
+    return F.element_at(F.element_at(costs, before), last)
 
 
 def _fit_trigrams(grams: DataFrame) -> DataFrame:

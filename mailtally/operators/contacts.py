@@ -131,7 +131,9 @@ def classify(contacts: DataFrame, null_is_empty: bool = False) -> DataFrame:
 def valid_rows(contacts: DataFrame) -> DataFrame:
     """Keep the rows with a valid email and add its ``address`` and ``domain``."""
     rows = contacts.withColumn("address", F.explode(emails.valid_email_list(F.col("email"))))
-    address = F.lower("address")
+    # Spark cannot tell that the column has no nulls. It would add null tests for some joins, and
+    # branches of a query that differ in those can no longer share a scan and its shuffle.
+    address = F.coalesce(F.lower("address"), F.lit(""))
     return rows.withColumns({"address": address, "domain": emails.domain(address)})
 
 

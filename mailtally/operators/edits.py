@@ -1,10 +1,14 @@
 """Finding all texts that are one slip of the finger apart, without comparing all pairs.
 
-One edit is a character inserted, deleted or replaced, or two adjacent ones swapped. Two texts that
-are one edit apart become equal once at most one character is deleted from each. So every text
-emits a hash for itself and for each deletion, and only texts that share a hash are compared.
+One edit is a character inserted, deleted or replaced, or two adjacent ones swapped. The search is
+exact, and narrows in two steps:
 
-No hash can be hot: the texts that share one all arise from a single text by one insertion, so
+1. Texts are cut into short pieces. An edit lies within one piece, so two neighbours agree on all
+   that surrounds it. Pieces whose surroundings no other text has, usually most, are dropped.
+2. The edited pieces become equal once at most one character is deleted from each. So every
+   remaining piece emits a hash per deletion, and only texts that share a hash are compared.
+
+No such hash can be hot. The texts that share one all arise from a single text by one insertion, so
 their number depends on the alphabet and not on the size of the table.
 """
 
@@ -13,9 +17,7 @@ from pyspark.sql import functions as F
 
 from mailtally.sources.workspace import materialize
 
-# Deletions are made within pieces of this length, and the text around a piece is hashed only once.
-# That keeps very long texts cheap while every character still counts.
-PIECE_LENGTH = 128
+PIECE_LENGTH = 8
 
 
 def with_node_ids(rows: DataFrame) -> DataFrame:
@@ -29,18 +31,15 @@ def with_node_ids(rows: DataFrame) -> DataFrame:
 def one_edit_pairs(nodes: DataFrame, text: str) -> DataFrame:
     """Every pair of rows whose texts are one edit apart, as structs ``a`` and ``b``.
 
-    ``nodes`` comes from ``with_node_ids`` and holds each text once. ``a`` has the smaller text.
+    ``nodes`` comes from ``with_node_ids`` and holds each text once. The texts must be ASCII, as
+    addresses and domains are. ``a`` has the smaller text.
     """
-    keys = _deletion_keys(nodes, F.col(text))
+    keys = _deletion_keys(_shared_pieces(nodes, F.col(text).cast("binary")))
     candidates = (
-        keys.alias("x")
-        .join(keys.alias("y").hint("shuffle_merge"), "key")
-        .where(F.col("x.node") < F.col("y.node"))
-        .select(
-            F.col("x.node").alias("first"),
-            F.col("y.node").alias("second"),
-            F.greatest("x.deleted_at", "y.deleted_at").alias("deleted_at"),
-        )
+        keys.toDF("first", "key", "first_at")
+        .join(keys.toDF("second", "key", "second_at").hint("shuffle_merge"), "key")
+        .where(F.col("first") < F.col("second"))
+        .select("first", "second", F.greatest("first_at", "second_at").alias("deleted_at"))
     )
     row = F.struct(*nodes.columns)
     one, other = F.col(f"one.{text}"), F.col(f"other.{text}")
@@ -57,37 +56,47 @@ def one_edit_pairs(nodes: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _deletion_keys(nodes: DataFrame, text: Column) -> DataFrame:
-    start, piece, index = F.col("start"), F.col("piece"), F.col("index")
+def _shared_pieces(nodes: DataFrame, text: Column) -> DataFrame:
+    """The pieces whose surroundings occur in more than one text.
+
+    Each piece is cut twice: at its plain length to stay whole, and one character longer to lose
+    one. That extra character also covers a swap across the border of two pieces.
+    """
+    start = F.col("start")
 
     def cut(length: int) -> Column:
-        return F.substring(text, start + 1, length)
-
-    def surroundings(length: int) -> Column:
-        return F.xxhash64(F.left(text, start), F.substr(text, start + (length + 1)))
-
-    # A piece that loses a character is cut one longer than a piece that stays whole. The extra
-    # character also covers a swap across the border of two pieces.
-    pieces = nodes.withColumn(
-        "start", F.explode(F.sequence(F.lit(0), F.length(text), F.lit(PIECE_LENGTH)))
-    ).select(
-        "node",
-        "start",
-        F.xxhash64(surroundings(PIECE_LENGTH), cut(PIECE_LENGTH)).alias("whole_key"),
-        cut(PIECE_LENGTH + 1).alias("piece"),
-        surroundings(PIECE_LENGTH + 1).alias("surroundings"),
+        around = F.xxhash64(F.substring(text, 1, start), F.substr(text, start + (length + 1)))
+        return F.struct(
+            F.substring(text, start + 1, length).alias("piece"),
+            around.alias("surroundings"),
+            F.lit(length > PIECE_LENGTH).alias("loses_one"),
+        )
+
+    starts = F.sequence(F.lit(0), F.length(text), F.lit(PIECE_LENGTH))
+    pieces = nodes.withColumn("start", F.explode(starts)).select(
+        "node", "start", F.inline(F.array(cut(PIECE_LENGTH), cut(PIECE_LENGTH + 1)))
     )
-    # Deleting any character of a run gives the same text, so only the first is deleted.
-    starts_run = (index <= 1) | (F.substring(piece, index, 1) != F.substring(piece, index - 1, 1))
-    shortened = F.concat(F.left(piece, index - 1), F.substr(piece, index + 1))
-    key = F.when(index == 0, F.col("whole_key")).otherwise(F.xxhash64("surroundings", shortened))
-    return (
-        pieces.withColumn("index", F.explode(F.sequence(F.lit(0), F.length(piece))))
-        .where(starts_run)
-        .select("node", key.alias("key"), (start + index).alias("deleted_at"))
+    shared = (
+        pieces.groupBy("surroundings")
+        .agg((F.min("node") < F.max("node")).alias("is_shared"))
+        .where("is_shared")
+    )
+    # Once written, the list has a known size: Spark broadcasts it if it is small, and otherwise
+    # splits the hot keys of the join.
+    return pieces.join(materialize(shared), "surroundings", "left_semi")
+
+
+def _deletion_keys(pieces: DataFrame) -> DataFrame:
+    """``node``, a hash of its text after a deletion, and where that was made. Index 0 makes none."""
+    piece, index = F.col("piece"), F.col("index")
+    indexes = F.when(F.col("loses_one"), F.sequence(F.lit(1), F.length(piece)))
+    shortened = F.concat(F.substring(piece, 1, index - 1), F.substr(piece, index + 1))
+    return pieces.withColumn("index", F.explode(indexes.otherwise(F.lit([0])))).select(
+        "node", F.xxhash64("surroundings", shortened), F.col("start") + index
     )
 
 
 def _swap(text: Column, position: Column) -> Column:
     """The text with the character at a position, counted from 1, moved one place forward."""
-    return F.overlay(text, F.reverse(F.substring(text, position - 1, 2)), position - 1)
+    swapped = F.overlay(text, F.reverse(F.substring(text, position - 1, 2)), position - 1)
+    return F.when(position > 1, swapped)

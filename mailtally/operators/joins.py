@@ -8,38 +8,50 @@ from pyspark.sql import functions as F
 
 from mailtally.sources.workspace import materialize
 
-# Together these bound the keys that ``lookup`` broadcasts to 5 MB.
+# Together these bound what ``lookup`` broadcasts to 10 MB.
 HOT_KEYS = 5_000
-MAX_HOT_KEY_BYTES = 1_000
+MAX_HOT_ROW_BYTES = 2_000
+
+# A key with fewer rows than this troubles no task.
+MIN_HOT_ROWS = 5_000
+
+
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Part rows into those of ordinary keys and those of hot keys, ``None`` if there are none.
+
+    An ordinary key has under ``MIN_HOT_ROWS`` rows or under ``1 / HOT_KEYS`` of all rows. Only
+    hashes of the keys are counted, and at most ``HOT_KEYS`` of them are fetched.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    sizes = hashed.groupBy("_hash").count().where(F.col("count") >= MIN_HOT_ROWS)
+    hashes = [str(key_hash) for key_hash, _ in sizes.orderBy(F.desc("count")).take(HOT_KEYS)]
+    if not hashes:
+        return rows, None
+    is_hot = F.expr(f"_hash IN ({', '.join(hashes)})")
+    return hashed.where(~is_hot).drop("_hash"), hashed.where(is_hot).drop("_hash")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFrame:
     """Left-join rows to a table that has one row per key, without any task getting a hot key.
 
-    ``weight`` is the table's column that says how many rows have the key. The heaviest keys are
-    answered from a broadcast, so each remaining one holds under ``1 / HOT_KEYS`` of the rows. Rows
-    that are already answered, or whose key is null, pass the shuffle join scattered over all tasks.
+    ``weight`` is the table's column that says how many rows have the key. Rows of the heaviest keys
+    are answered from a broadcast and, like rows with a null key, never cross a shuffle. Each key
+    that is left for the shuffle join holds under ``1 / HOT_KEYS`` of the rows.
 
     Adaptive execution cannot stand in for this: it does not split a join whose other side was just
     aggregated by the same key.
     """
     values = [name for name in table.columns if name != key]
-    entries = table.select(key, F.struct(*values).alias("_entry"))
     hot = (
-        entries.orderBy(F.desc(f"_entry.{weight}"), key)
+        table.orderBy(F.desc(weight), key)
         .limit(HOT_KEYS)
-        .where(F.octet_length(F.col(key).cast("string")) <= MAX_HOT_KEY_BYTES)
-        .withColumnRenamed("_entry", "_hot_entry")
-    )
-    is_open = F.col("_hot_entry").isNull() & F.col(key).isNotNull()
-    route = F.when(is_open, F.hash(key)).otherwise(F.spark_partition_id())
-    return (
-        rows.join(F.broadcast(hot), key, "left")
-        .withColumn("_route", route)
-        .join(entries.withColumn("_route", F.hash(key)), ["_route", key], "left")
-        .withColumn("_entry", F.coalesce("_hot_entry", "_entry"))
-        .select(*rows.columns, "_entry.*")
+        .where(F.octet_length(F.struct(*table.columns).cast("string")) <= MAX_HOT_ROW_BYTES)
+        .withColumn("_is_hot", F.lit(True))
     )
+    tried = rows.join(F.broadcast(hot), key, "left")
+    is_settled = F.coalesce("_is_hot", F.isnull(key))
+    others = tried.where(~is_settled).select(rows.columns).join(table, key, "left")
+    return union_all(part.select(*rows.columns, *values) for part in (tried.where(is_settled), others))
 
 
 def with_group_totals(rows: DataFrame, key: str, size: str, **aggregates: Column) -> DataFrame:

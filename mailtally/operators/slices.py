@@ -30,7 +30,7 @@ class SliceFilter:
     def condition(self) -> Column:
         """The row test. The cheap date test comes first, so most rows never reach a pattern."""
         matches = [
-            contains_pattern(F.col(dimension), pattern, self.literal)
+            contains_pattern(dimension, pattern, self.literal)
             for dimension in DIMENSIONS
             if (pattern := getattr(self, dimension))
         ]

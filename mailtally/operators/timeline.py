@@ -9,15 +9,12 @@ Times are microseconds in a column named ``instant``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mailtally.functions.dates import MICROS_PER_HOUR
-from mailtally.operators.joins import join_null_safe, union_all
-
-
-def _with_hour(points: DataFrame) -> DataFrame:
-    return points.withColumn("hour", F.floor(F.col("instant") / MICROS_PER_HOUR))
+from mailtally.operators.joins import lookup, split_hot_keys
+from mailtally.sources.workspace import materialize
 
 
 def gap_counts(rows: DataFrame, key: str) -> DataFrame:
@@ -45,35 +42,52 @@ def gap_counts(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def as_of_join(probes: DataFrame, events: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Give each probe the ``value`` of its key's latest event at or before its instant, or null.
+def fill_from_earlier(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """An as-of join: the rows whose ``value`` is null, filled from the rows that have one.
 
-    Among simultaneous events the smallest value wins. Null keys are equal; values are not null.
+    Each gets its key's latest value at or before its own instant, and stays null if there is none.
+    Among simultaneous values the smallest wins. Null keys are equal. Ordinary keys take a single
+    shuffle; only hot ones go hour by hour.
     """
-    marks = union_all([events.select(*keys, "instant", value), probes.select(*keys, "instant")])
+    ordinary, hot = split_hot_keys(rows, keys)
+    timeline = Window.partitionBy(*keys).orderBy("instant", F.desc_nulls_last(value))
+    filled = (
+        ordinary.withColumn("_latest", _latest(value, timeline))
+        .where(F.isnull(value))
+        .withColumn(value, F.col("_latest"))
+        .drop("_latest")
+    )
+    return filled if hot is None else filled.unionByName(_fill_hour_by_hour(hot, keys, value))
+
+
+def _fill_hour_by_hour(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    keyed = materialize(rows).withColumn("_key", F.struct(*keys))
     points = _with_hour(
-        marks.groupBy(*keys, "instant").agg(
-            F.min(value).alias(value), F.bool_or(F.isnull(value)).alias("probed")
+        keyed.groupBy("_key", "instant").agg(
+            F.min(value).alias(value), F.count_if(F.isnull(value)).alias("_waiting")
         )
     )
-    hour = Window.partitionBy(*keys, "hour").orderBy("instant")
-    latest = F.last(value, ignorenulls=True)
-    points = points.withColumns(
-        {
-            value: latest.over(hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "ends_hour": F.lead("instant").over(hour).isNull(),
-        }
-    )
-    earlier = Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = Window.partitionBy("_key").orderBy("hour")
     carried = (
-        points.where("ends_hour")
-        .select(*keys, "hour", latest.over(earlier).alias("carried"))
-        .where(F.col("carried").isNotNull())
+        points.groupBy("_key", "hour")
+        .agg(F.max_by(value, F.when(F.isnotnull(value), F.col("instant"))).alias(value))
+        .select("_key", "hour", _latest(value, hours, up_to=-1).alias("carried"))
     )
+    point = F.struct("_key", "instant").alias("_point")
+    hour = Window.partitionBy("_key", "hour").orderBy("instant")
     answers = (
-        join_null_safe(points.where("probed"), carried, [*keys, "hour"], "left")
-        .select(*keys, "instant", F.coalesce(value, "carried").alias(value))
-        .where(F.col(value).isNotNull())
+        points.withColumn(value, _latest(value, hour))
+        .where(F.col("_waiting") > 0)
+        .join(carried, ["_key", "hour"])
+        .select(point, "_waiting", F.coalesce(value, "carried").alias(value))
     )
-    # Only copies of one probe meet in this join, and its shape lets adaptive execution split them.
-    return join_null_safe(probes, answers, [*keys, "instant"], "left")
+    waiting = keyed.where(F.isnull(value)).drop(value).select("*", point)
+    return lookup(waiting, materialize(answers), "_point", weight="_waiting").select(rows.columns)
+
+
+def _with_hour(points: DataFrame) -> DataFrame:
+    return points.withColumn("hour", F.floor(F.col("instant") / MICROS_PER_HOUR))
+
+
+def _latest(value: str, order: WindowSpec, up_to: int = Window.currentRow) -> Column:
+    return F.last(value, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, up_to))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.functions.dates import DateRange
+from mailtally.functions.dates import DateRange, calendar_day
 from mailtally.functions.numbers import total
 from mailtally.operators.contacts import created_within
 from mailtally.operators.joins import union_all
@@ -94,5 +94,5 @@ def opening_kpis(daily: DataFrame, detail: DataFrame) -> DataFrame:
     """
     bounds = date_bounds(daily).first()
     rows = created_within(detail, DateRange(*bounds)) if bounds.date_min else detail.limit(0)
-    shown = [F.lit(day).cast("date").alias(name) for name, day in bounds.asDict().items()]
+    shown = [calendar_day(day).alias(name) for name, day in bounds.asDict().items()]
     return FilteredReport(rows).kpis().select(*shown, "*")

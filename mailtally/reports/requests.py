@@ -32,17 +32,26 @@ def is_rejected() -> Column:
     return reduce(or_, [is_malformed(F.col(f"{name}_pattern")) for name in DIMENSIONS])
 
 
-def with_request_ids(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add ``request_ids``, the well-formed requests whose slice holds the row.
+def with_matches(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows in the slice of some well-formed request, with those requests in ``matches``.
 
-    With several scans a row appears once for each, with that scan's requests.
+    Use ``each_request`` to unpack them. With several scans a row appears once for each.
     """
+    # The ids are joined into text, since dropping nulls from an array would disable code generation.
     scans = [
-        rows.withColumn("request_ids", F.array_compact(F.array(*map(_id_if_matched, batch))))
+        rows.withColumn("matches", F.concat_ws(" ", *map(_id_if_matched, batch)))
         for batch in _batches(requests.where(~is_rejected()))
     ]
-    no_rows = rows.limit(0).withColumn("request_ids", F.array().cast("array<bigint>"))
-    return union_all(scans or [no_rows])
+    matched = union_all(scans or [rows.withColumn("matches", F.lit(""))])
+    # Unlike a filter, this drops the unmatched rows without testing every request a second time.
+    unless_empty = F.explode(F.when(F.col("matches") != "", F.array("matches")))
+    return matched.withColumn("matches", unless_empty)
+
+
+def each_request(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``request_id`` in its ``matches``."""
+    ids = F.split("matches", " ").cast("array<bigint>")
+    return rows.withColumn("request_id", F.explode(ids)).drop("matches")
 
 
 def _batches(requests: DataFrame) -> Iterator[list[Row]]:
@@ -54,7 +63,7 @@ def _batches(requests: DataFrame) -> Iterator[list[Row]]:
 def _id_if_matched(request: Row) -> Column:
     patterns = {name: request[f"{name}_pattern"] for name in DIMENSIONS}
     chosen = SliceFilter(DateRange(request.start_date, request.end_date), **patterns)
-    return F.when(chosen.condition(), F.lit(request.request_id).cast("long"))
+    return F.when(chosen.condition(), str(request.request_id))
 
 
 def _counts_per_request(rows: DataFrame, *columns: str) -> DataFrame:
@@ -64,18 +73,14 @@ def _counts_per_request(rows: DataFrame, *columns: str) -> DataFrame:
     shuffled volume does not grow with the number of requests. Further grouping that includes the
     address needs no shuffle.
     """
-    return (
-        rows.groupBy("address", *columns, "request_ids")
-        .agg(F.count("*").alias("row_count"))
-        .repartition("address")
-        .select(F.explode("request_ids").alias("request_id"), "address", *columns, "row_count")
-    )
+    counts = rows.groupBy("address", *columns, "matches").agg(F.count("*").alias("row_count"))
+    return each_request(counts.repartition("address"))
 
 
 def request_kpis(detail: DataFrame, requests: DataFrame) -> DataFrame:
     """The headline counts of every request; null, and ``rejected``, if a pattern is malformed."""
     counts = (
-        _counts_per_request(classify(with_request_ids(detail, requests)), "has_email")
+        _counts_per_request(classify(with_matches(detail, requests)), "has_email")
         .groupBy("request_id", "address", "has_email")
         .agg(F.sum("row_count").alias("row_count"))
     )
@@ -90,7 +95,7 @@ def request_kpis(detail: DataFrame, requests: DataFrame) -> DataFrame:
 def request_top_lists(detail: DataFrame, requests: DataFrame) -> DataFrame:
     """The top domains, with their case kept, and top duplicates of every well-formed request."""
     valid = detail.withColumn("email", F.explode(emails.valid_email_list(F.col("email"))))
-    rows = with_request_ids(valid, requests).withColumns(
+    rows = with_matches(valid, requests).withColumns(
         {"address": F.lower("email"), "domain": emails.domain(F.col("email"))}
     )
     counts = _counts_per_request(rows, "domain")

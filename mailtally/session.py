@@ -1,7 +1,8 @@
-"""Starting a Spark session, and running independent jobs in it side by side."""
+"""Starting and adjusting a Spark session, and running independent jobs in it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,17 +10,38 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the command line and for tests. Under ``spark-submit``, name no master."""
-    builder = SparkSession.builder.appName("mailtally").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(options or {})}
-    )
+    builder = SparkSession.builder.appName("mailtally").config(map={**_DEFAULTS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, then restore what was there."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run Spark jobs at the same time, so that one fills the cores that another leaves idle.
 

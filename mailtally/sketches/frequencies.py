@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailtally.functions.numbers import total
 from mailtally.operators.contacts import valid_rows
+from mailtally.sources.workspace import materialize
 
-# The sketches of the scan tasks are merged in this many groups before the last merge.
-_MERGE_GROUPS = 256
+# The sketches of the scan tasks are merged into this many, each in a task of its own.
+_SKETCHED_PARTS = 1_024
 
 # Percentiles are off by at most one rank in this many.
 _QUANTILE_ACCURACY = 2_000
@@ -18,28 +20,29 @@ _QUANTILE_ACCURACY = 2_000
 def heavy_addresses(contacts: DataFrame, share: float = 0.001) -> DataFrame:
     """Every address with more than ``share`` of the valid rows, and none with less than half that.
 
-    One scan fills frequent-item sketches, and only those are shuffled. A sketch of m counters is
-    off by at most 3.5 / m of the rows. It is sized so that this stays below a quarter of ``share``,
-    and the cut is made at three quarters.
+    One scan fills a frequent-item sketch for each of a fixed number of parts of the table, and the
+    parts' leading addresses are added up. A sketch of m counters overcounts by at most 3.5 / m of
+    its rows and may omit an address with twice that. Sketches and lists are sized so that a sum is
+    off by at most a quarter of ``share``, and the cut is made at three quarters.
     """
-    counters = F.lit(math.ceil(3.5 * 4 / share))
-    most_reported = F.lit(math.ceil(2 / share))
-    group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("group")
-    merged = F.call_function("approx_top_k_combine", "sketch", counters)
-    return (
+    tolerance = share / 4
+    listed, counters = F.lit(math.ceil(2 / tolerance)), F.lit(math.ceil(7 / tolerance))
+    parts = materialize(
         valid_rows(contacts)
-        .select("address", group)
-        .groupBy("group")
+        .select("address", F.pmod(F.spark_partition_id(), F.lit(_SKETCHED_PARTS)).alias("part"))
+        .groupBy("part")
         .agg(
-            F.call_function("approx_top_k_accumulate", "address", counters).alias("sketch"),
+            F.call_function("approx_top_k", "address", listed, counters).alias("leading"),
             F.count("*").alias("valid_rows"),
         )
-        .agg(
-            F.call_function("approx_top_k_estimate", merged, most_reported).alias("top"),
-            F.sum("valid_rows").alias("valid_rows"),
-        )
-        .select(F.inline("top").alias("email", "approx_occurrences"), "valid_rows")
-        .where(F.col("approx_occurrences") >= F.col("valid_rows") * (0.75 * share))
+    )
+    valid = parts.agg(total("valid_rows")).first()[0]
+    return (
+        parts.select(F.inline("leading").alias("email", "count"))
+        .groupBy("email")
+        .agg(F.sum("count").alias("approx_occurrences"))
+        .where(F.col("approx_occurrences") > valid * (share - tolerance))
+        .withColumn("valid_rows", F.lit(valid).cast("long"))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mailtally.functions.dates import periods_of
 from mailtally.functions.numbers import or_zero
 from mailtally.operators.contacts import valid_rows
-from mailtally.reports.requests import is_rejected, with_request_ids
+from mailtally.reports.requests import each_request, is_rejected, with_matches
 
 # 2^14 registers: at most about 16 KB per summary, and a standard error of 0.8%.
 LOG_REGISTERS = 14
@@ -58,8 +58,7 @@ def answer_requests(summaries: DataFrame, requests: DataFrame) -> DataFrame:
     has_locator = F.coalesce(F.col("locator_pattern") != "", F.lit(False))
     answerable = requests.where(~has_locator & ~is_rejected())
     answers = (
-        with_request_ids(summaries, answerable)
-        .withColumn("request_id", F.explode("request_ids"))
+        each_request(with_matches(summaries, answerable))
         .groupBy("request_id")
         .agg(F.sum("valid").alias("valid"), _estimate())
     )

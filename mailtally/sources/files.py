@@ -26,6 +26,17 @@ class FileSystem:
         found = self._hadoop.globStatus(self._path(pattern))
         return found[-1].getPath().toString() if found else None
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents."""
+        self._hadoop.mkdirs(self._path(path))
+
+    def move(self, path: str, target: str) -> None:
+        """Rename a file or folder. An existing target is an error."""
+        if self._hadoop.exists(self._path(target)):
+            raise FileExistsError(target)
+        if not self._hadoop.rename(self._path(path), self._path(target)):
+            raise OSError(f"Cannot rename {path} to {target}")
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._hadoop.open(self._path(path))
@@ -36,12 +47,10 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is an error."""
-        target = self._path(path)
-        pending = self._path(f"{path}.{uuid.uuid4().hex}.pending")
-        stream = self._hadoop.create(pending, False)
+        pending = f"{path}.{uuid.uuid4().hex}.pending"
+        stream = self._hadoop.create(self._path(pending), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._hadoop.exists(target) or not self._hadoop.rename(pending, target):
-            raise FileExistsError(path)
+        self.move(pending, path)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from mailtally.functions import emails
 from mailtally.functions.dates import MICROS_PER_DAY, clock_micros
 from mailtally.operators.contacts import BOOKING, booked_rows
-from mailtally.operators.timeline import as_of_join
+from mailtally.operators.timeline import fill_from_earlier
 from mailtally.schemas import LONG, TEXT, Table, schema_of
 from mailtally.sources.store import SnapshotStore
 from mailtally.streaming.runner import StreamJob
@@ -59,9 +59,8 @@ class Corrections(StreamJob):
         # A new message can correct one of the day before, and be corrected on the day after.
         affected = days | {day - 1 for day in days}
         nearby = self._read_days(affected | {day + 1 for day in days})
-        unusable = nearby.where(F.isnull("address") & F.col("day").isin(affected))
-        valid = nearby.where(F.col("address").isNotNull())
-        self.output.upsert(match_corrections(unusable.distinct(), valid), batch_id)
+        answers = match_corrections(nearby).where(F.col("day").isin(affected))
+        self.output.upsert(answers, batch_id)
 
     def _read_days(self, days: set[int]) -> DataFrame:
         folders = self.output.store.files.glob(f"{self._log}/day=*")
@@ -69,16 +68,20 @@ class Corrections(StreamJob):
         return self.spark.read.schema(_LOG_SCHEMA).option("basePath", self._log).parquet(*wanted)
 
 
-def match_corrections(unusable: DataFrame, valid: DataFrame) -> DataFrame:
-    """For each unusable message, the booking's earliest valid one up to a day later, if any."""
+def match_corrections(messages: DataFrame) -> DataFrame:
+    """Each logged message without an address, with its booking's next valid one within a day."""
+    is_valid, received = F.isnotnull("address"), F.col("received")
     # With time reversed, and one microsecond off, "strictly later" becomes "at or before".
-    probes = unusable.withColumn("instant", -F.col("received") - 1)
-    events = valid.withColumns(
-        {"instant": -F.col("received"), "next": F.struct("message_id", "address", "received")}
+    timeline = messages.withColumns(
+        {
+            "instant": F.when(is_valid, -received).otherwise(-received - 1),
+            "next": F.when(is_valid, F.struct("message_id", "address", "received")),
+        }
     )
-    in_time = F.col("next.received") - F.col("received") <= MICROS_PER_DAY
-    return as_of_join(probes, events, BOOKING, "next").select(
-        "message_id",
-        F.when(in_time, F.col("next.message_id")).alias("correction_id"),
-        F.when(in_time, F.col("next.address")).alias("corrected_email"),
+    in_time = F.col("next.received") - received <= MICROS_PER_DAY
+    return fill_from_earlier(timeline, BOOKING, "next").withColumns(
+        {
+            "correction_id": F.when(in_time, F.col("next.message_id")),
+            "corrected_email": F.when(in_time, F.col("next.address")),
+        }
     )

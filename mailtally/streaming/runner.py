@@ -1,14 +1,16 @@
 """Starting, resuming and replaying stream jobs."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from mailtally.session import session_settings
+from mailtally.sources.files import FileSystem
 from mailtally.sources.workspace import new_folder
 
 _ROCKSDB = {
@@ -22,6 +24,8 @@ _ROCKSDB = {
 _SMALL_TABLE_SPLITS = 8
 _MIN_STATE_PARTITIONS = 4
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StateLayout:
@@ -65,7 +69,8 @@ class StreamJob(ABC):
         self, stream: DataFrame, layout: StateLayout = DEFAULT_LAYOUT, **trigger: str | bool
     ) -> list[StreamingQuery]:
         """Start the job, e.g. with ``processingTime="1 minute"``."""
-        with _session_settings(self.spark, layout.settings()):
+        # A query copies the session's settings as it starts, so they need to hold only that long.
+        with _STARTING, session_settings(self.spark, layout.settings()):
             return [
                 (writer.trigger(**trigger) if trigger else writer).start(
                     checkpointLocation=f"{self.folder}/checkpoints/{name}"
@@ -87,10 +92,10 @@ class StreamJob(ABC):
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with a declared schema."""
+    """The Parquet files that land in or below a folder, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips files that are a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return reader.options(maxFileAge="36500d", recursiveFileLookup=True).parquet(folder)
 
 
 def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> DataFrame:
@@ -101,24 +106,15 @@ def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> DataFrame:
     """
     splits = rows.rdd.getNumPartitions()
     layout = StateLayout(max(splits, _MIN_STATE_PARTITIONS), on_disk=splits > _SMALL_TABLE_SPLITS)
-    inbox = new_folder(job.spark, "inbox")
-    for delivery in rows.randomSplit([1.0] * deliveries, seed=0):
-        delivery.write.mode("append").parquet(inbox)
+    folder = new_folder(job.spark, "replay")
+    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+    dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+    dealt.write.partitionBy("delivery").parquet(waiting)
+
+    files = FileSystem(job.spark, folder)
+    files.make_folder(inbox)
+    for number in range(deliveries):
+        for delivery in files.glob(f"{waiting}/delivery={number}"):
+            files.move(delivery, f"{inbox}/{number}")
         job.catch_up(read_inbox(job.spark, inbox, rows.schema), layout)
     return job.result()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a moment. A query that starts meanwhile keeps its own copy of them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -1,12 +1,16 @@
 """Comparing Spark results with each other and with SQL run by DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from mailtally.schemas import DERIVED_TABLES
+from mailtally.sources.store import Snapshot
 from mailtally.sources.tables import INPUT_SCHEMAS
 
 
@@ -15,6 +19,18 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _in_order(frame.collect())
 
 
+def contents_of(snapshot: Snapshot) -> dict[str, list[tuple]]:
+    """The rows of all five derived tables."""
+    return {table.name: rows_of(snapshot.read(table)) for table in DERIVED_TABLES}
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
     """Both must hold the same rows equally often. Floats may differ by rounding alone."""
     got = rows_of(actual)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from mailtally.session import build_session
 from mailtally.sources.store import SnapshotStore
+from tests.samples import odd_tables, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small data folder of made-up, deliberately awkward rows."""
+    return write_data_folder(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> SnapshotStore:
     return SnapshotStore(spark, str(tmp_path / "store"))
