@@ -1,4 +1,4 @@
-"""Results with one row per address: repeats, their timing, shared mailboxes and the mailing list."""
+"""Results per address: repeats, their timing, shared mailboxes and the mailing list."""
 
 from collections.abc import Iterable
 

@@ -54,9 +54,8 @@ def quality_alerts(
             F.count_if(~emails.is_valid(F.col("email"))).alias("bad_rows"),
         )
     )
-    before = (
-        Window.partitionBy("agency").orderBy(F.unix_date("metric_date")).rangeBetween(-base_days, -1)
-    )
+    calendar = Window.partitionBy("agency").orderBy(F.unix_date("metric_date"))
+    before = calendar.rangeBetween(-base_days, -1)
     with_base = days.withColumns(
         {
             "base_rows": F.sum("total_rows").over(before),
@@ -179,7 +178,7 @@ def address_overlap(contacts: DataFrame) -> DataFrame:
 
 
 def _tiles(memberships: DataFrame) -> DataFrame:
-    """Distinct pairs of agency lists, ``low`` and ``high``, and the ``count`` of their addresses."""
+    """Distinct pairs of agency lists, ``low`` and ``high``, with a ``count`` of addresses."""
     in_order = Window.partitionBy("address").orderBy("agency")
     position = F.row_number().over(in_order)
     is_alone = (position == 1) & F.lead("agency").over(in_order).isNull()
@@ -191,7 +190,7 @@ def _tiles(memberships: DataFrame) -> DataFrame:
     )
     return (
         lists.toDF("address", "low_part", "low")
-        .join(lists.toDF("address", "high_part", "high").hint("shuffle_hash"), "address")
+        .join(lists.toDF("address", "high_part", "high").hint("shuffle_merge"), "address")
         .where(F.col("low_part") <= F.col("high_part"))
         .groupBy("low", "high")
         .count()

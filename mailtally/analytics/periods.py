@@ -13,7 +13,6 @@ from mailtally.functions import emails
 from mailtally.functions.dates import periods_of
 from mailtally.functions.numbers import percent, total
 from mailtally.operators.contacts import classify, dated_rows, valid_rows
-from mailtally.operators.joins import union_all
 
 
 def _day_counts(contacts: DataFrame) -> DataFrame:
@@ -67,16 +66,14 @@ def sendable_without_roles(
 
 def new_and_returning(contacts: DataFrame) -> DataFrame:
     """Each day's addresses split into new and returning ones, and the size of the address base."""
-    seen = _day_counts(contacts).select("metric_date", "address")
-    first_days = seen.groupBy(F.col("address").alias("new_address")).agg(
-        F.min("metric_date").alias("metric_date")
-    )
+    first_day = F.min("metric_date").over(Window.partitionBy("address"))
     days = (
-        union_all([seen, first_days])
+        _day_counts(contacts)
+        .withColumn("is_new", F.when(F.isnotnull("address"), F.col("metric_date") == first_day))
         .groupBy("metric_date")
         .agg(
-            F.count("new_address").alias("new_addresses"),
-            (F.count("address") - F.count("new_address")).alias("returning_addresses"),
+            F.count_if("is_new").alias("new_addresses"),
+            F.count_if(~F.col("is_new")).alias("returning_addresses"),
         )
     )
     # This window sees one row per calendar day.

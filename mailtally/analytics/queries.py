@@ -41,7 +41,7 @@ def quality_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which an agency's share of unusable emails doubled against the last four weeks."""
+    """The days on which an agency's share of unusable emails was over twice its usual one."""
     return agencies.quality_alerts(read_table(spark, data_dir, "contacts"))
 
 

@@ -3,7 +3,8 @@ WITH counts AS (
         column_name,
         value,
         count(*) AS n,
-        regexp_replace(value, '^[\pZ\t-\r\x1C-\x1F\x85]+|[\pZ\t-\r\x1C-\x1F\x85]+$', '', 'g') AS bare
+        regexp_replace(value, '^[\pZ\t-\r\x1C-\x1F\x85]+|[\pZ\t-\r\x1C-\x1F\x85]+$', '', 'g')
+            AS bare
     FROM contacts UNPIVOT INCLUDE NULLS (
         value FOR column_name IN (email, agency, destination, activation, locator, opens, clicks)
     )

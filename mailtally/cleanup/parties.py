@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mailtally.operators.contacts import MAX_PERSONAL_BOOKINGS, booked_rows, valid_rows
 from mailtally.operators.graph import connected_components
 from mailtally.operators.joins import with_group_totals
-from mailtally.sources.workspace import materialize
+from mailtally.workspace import materialize
 
 # A booking code with more addresses than this is a dummy code or a large group.
 MAX_PARTY_ADDRESSES = 10
@@ -46,7 +46,7 @@ def flag_links(
     max_bookings: int = MAX_PERSONAL_BOOKINGS,
     max_addresses: int = MAX_PARTY_ADDRESSES,
 ) -> DataFrame:
-    """Judge distinct pairs of ``address`` and ``locator``.
+    """Add two flags to distinct pairs of ``address`` and ``locator``.
 
     ``is_shared`` marks the addresses with too many booking codes. ``is_link`` marks the pairs that
     say something about a guest: there is a code, and neither it nor the address is overused.

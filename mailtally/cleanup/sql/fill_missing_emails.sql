@@ -1,4 +1,6 @@
-WITH booked AS (SELECT *, [agency, locator] AS booking FROM ${dated_contact_rows} WHERE locator <> ''),
+WITH booked AS (
+    SELECT *, [agency, locator] AS booking FROM ${dated_contact_rows} WHERE locator <> ''
+),
 known AS (
     SELECT booking, created_at AS proposed_from, min(address) AS proposed_email
     FROM booked

@@ -48,7 +48,7 @@ def mistyped_pairs(contacts: DataFrame) -> DataFrame:
 
 
 def spelling_clusters(contacts: DataFrame) -> DataFrame:
-    """Groups of addresses joined by chains of single edits, each named by its commonest spelling."""
+    """Groups of addresses joined by chains of single edits, named by the commonest spelling."""
     addresses = with_node_ids(email_counts(contacts))
     links = one_edit_pairs(addresses, "email").select(
         F.col("a.node").alias("a"), F.col("b.node").alias("b")

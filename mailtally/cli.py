@@ -1,4 +1,4 @@
-"""The command line: refresh the tables, print the reports, export CSV or run a named query."""
+"""The command line: refresh the tables, print reports, follow a feed or run a named query."""
 
 import argparse
 import inspect
@@ -7,25 +7,43 @@ import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtally import catalog
 from mailtally.functions.dates import ALL_DAYS, DateRange
-from mailtally.operators.contacts import MissingColumnsError, map_columns
+from mailtally.operators.contacts import map_columns, require_columns
 from mailtally.operators.slices import SliceFilter
 from mailtally.plans.database import refresh_database
 from mailtally.plans.refresh import RefreshOptions, refresh
 from mailtally.reports.filtered import FilteredReport, read_slice
 from mailtally.reports.history import HistoryReport
-from mailtally.schemas import DETAIL, DIMENSIONS, METRIC_TABLES
+from mailtally.schemas import DETAIL, DIMENSIONS, HISTORY, METRIC_TABLES
 from mailtally.session import build_session
 from mailtally.settings import Settings, SettingsError
 from mailtally.sources.csv_files import csv_table, export_csv
 from mailtally.sources.jdbc import Database
 from mailtally.sources.store import Snapshot, SnapshotStore
+from mailtally.sources.tables import INPUT_SCHEMAS
+from mailtally.streaming import aggregates
+from mailtally.streaming.corrections import Corrections
+from mailtally.streaming.daily import DailyMetrics
+from mailtally.streaming.ingest import DetailIngest
+from mailtally.streaming.runner import StateLayout, read_inbox
 
 SessionFactory = Callable[[], SparkSession]
 
+STREAM_JOBS = {
+    "daily-metrics": DailyMetrics,
+    "ingest-detail": DetailIngest,
+    "email-history": aggregates.AddressHistory,
+    "new-addresses": aggregates.NewAddresses,
+    "top-domains": aggregates.TopDomains,
+    "agency-windows": aggregates.AgencyWindows,
+    "repeat-bursts": aggregates.RepeatBursts,
+    "corrections": Corrections,
+}
+
 
 def main(
     argv: Sequence[str] | None = None,
@@ -39,7 +57,7 @@ def main(
     arguments = _parser().parse_args(argv)
     try:
         arguments.run(arguments, Settings.load(environment, arguments.settings), session)
-    except (SettingsError, MissingColumnsError) as error:
+    except (ValueError, AnalysisException) as error:
         print(f"mailtally: error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -79,6 +97,7 @@ def _report(arguments: argparse.Namespace, settings: Settings, session: SessionF
         literal=arguments.literal,
         **{dimension: getattr(arguments, dimension) for dimension in DIMENSIONS},
     )
+    chosen.require_well_formed(folders.sparkSession)
     _print_json(FilteredReport(read_slice(folders, chosen)).as_rows())
 
 
@@ -95,6 +114,32 @@ def _export_csv(arguments: argparse.Namespace, settings: Settings, session: Sess
         print(*exported.folders_of(csv_table(table)))
 
 
+def _import(arguments: argparse.Namespace, settings: Settings, session: SessionFactory) -> None:
+    root, spark = settings.required("STORE"), session()
+    tables = {}
+    for table in METRIC_TABLES:
+        rows = spark.read.parquet(getattr(arguments, table.name))
+        tables[table] = require_columns(rows, [*table.keys, *table.values]).to(table.schema)
+    SnapshotStore(spark, root).publish(tables)
+
+
+def _stream(arguments: argparse.Namespace, settings: Settings, session: SessionFactory) -> None:
+    kind = STREAM_JOBS[arguments.job]
+    if issubclass(kind, aggregates.HistoryStream):
+        history = _published(settings, session).read(HISTORY)
+        job = kind(history.sparkSession, arguments.folder, history)
+    else:
+        job = kind(session(), arguments.folder)
+    feed = read_inbox(job.spark, arguments.inbox, INPUT_SCHEMAS["contact_feed"])
+    layout = StateLayout(arguments.state_partitions)
+    if arguments.every:
+        job.start(feed, layout, processingTime=arguments.every)
+        job.spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(feed, layout)
+        job.result().show(truncate=60)
+
+
 def _unused(_: argparse.Namespace, settings: Settings, session: SessionFactory) -> None:
     root = settings.required("STORE")
     for folder in SnapshotStore(session(), root).unused_folders():
@@ -177,6 +222,17 @@ def _parser() -> argparse.ArgumentParser:
     command = add("export-csv", _export_csv, "export the metric tables as CSV")
     command.add_argument("output", help="the folder that receives the export")
 
+    command = add("import", _import, "start a store from existing Parquet metric tables")
+    for table in METRIC_TABLES:
+        command.add_argument(table.name, help=f"the path of the {table.name} table")
+
+    command = add("stream", _stream, "run a stream job on the Parquet files that land in a folder")
+    command.add_argument("job", choices=STREAM_JOBS)
+    command.add_argument("inbox", help="the folder in which the feed's files land")
+    command.add_argument("folder", help="the job's checkpoints and output; reuse it to resume")
+    command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
+    command.add_argument("--state-partitions", type=int, metavar="N", help="for the first start")
+
     add("unused", _unused, "list the store's folders that the current snapshot does not use")
     add("list", _list, "list the named queries")
 

@@ -42,6 +42,11 @@ def strip(text: Column) -> Column:
     return F.btrim(text.cast("string"), F.lit(WHITE_SPACE))
 
 
+def lower_case(text: Column) -> Column:
+    """Any text in lower case. Beyond ASCII, Spark's plain ``lower`` follows the JVM's locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def has_email(email: Column, null_is_empty: bool = False) -> Column:
     """False for an empty email, never null. A null email counts as present unless told not to."""
     return F.coalesce(~email.rlike(rf"\A{WHITE_SPACE_CLASS}*+\z"), F.lit(not null_is_empty))

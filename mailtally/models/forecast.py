@@ -16,7 +16,7 @@ from mailtally.functions import emails
 from mailtally.functions.numbers import or_zero, total
 from mailtally.operators.contacts import dated_rows
 from mailtally.operators.joins import join_null_safe
-from mailtally.sources.workspace import materialize
+from mailtally.workspace import materialize
 
 HISTORY_DAYS = 364
 VOLUME_DAYS = 56
@@ -69,7 +69,7 @@ def _discount(age: float | Column) -> float | Column:
 
 
 def _expected_volumes(volume_by_age: Mapping[int, float], horizon: int) -> list[float]:
-    """The expected rows of all agencies on each coming day, from at most ``HISTORY_DAYS`` totals."""
+    """The expected rows of all agencies on each coming day, from the totals of the past days."""
     ages = range(1, max(volume_by_age, default=1) + 1)
     recent = [volume_by_age.get(age, 0.0) for age in ages[:VOLUME_DAYS]]
     level = sum(recent) / len(recent)

@@ -17,10 +17,10 @@ from mailtally.operators.edits import one_edit_pairs, with_node_ids
 from mailtally.operators.graph import connected_components
 from mailtally.operators.joins import with_group_totals
 from mailtally.sources.store import SnapshotStore
-from mailtally.sources.workspace import materialize
+from mailtally.workspace import materialize
 
 # What is compared between the texts of two addresses. Each has a handful of values.
-_KIND = ["same_name", "digits", "domain", "name_length", "namesakes"]
+_KIND = ["name", "digits", "domain", "name_length", "namesakes"]
 _EVIDENCE = [*_KIND, "weeks_apart", "shares_booking"]
 
 _PRIOR_PAIRS = 5
@@ -107,6 +107,12 @@ def _candidates(people: DataFrame) -> DataFrame:
 
 def _compare(pairs: DataFrame) -> DataFrame:
     a, b = F.col("a"), F.col("b")
+    # Relatives often differ by just their initial, so that edit is a kind of its own.
+    name = (
+        F.when(a["name"] == b["name"], "same")
+        .when(F.ascii(a["name"]) == F.ascii(b["name"]), "slip")
+        .otherwise("initial")
+    )
     digits = F.when(a.digits != b.digits, "differ").when(a.digits == "", "none").otherwise("same")
     domain = (
         F.when(a.domain == b.domain, "same")
@@ -117,7 +123,7 @@ def _compare(pairs: DataFrame) -> DataFrame:
     return pairs.select(
         a.node.alias("a"),
         b.node.alias("b"),
-        (a["name"] == b["name"]).alias("same_name"),
+        name.alias("name"),
         digits.alias("digits"),
         domain.alias("domain"),
         F.least(F.floor(F.length(a["name"]) / 4), F.lit(3)).alias("name_length"),
@@ -150,14 +156,15 @@ def _fit(pairs: DataFrame) -> DataFrame:
         this_gap = pairs_like.over(Window.partitionBy("weeks_apart"))
         return (this_gap + 1) / (pairs_like.over(everything) + _PRIOR_PAIRS)
 
-    beyond_doubt = F.col("same_name") & (F.col("digits") != "differ") & (F.col("domain") != "other")
+    beyond_doubt = F.expr("name = 'same' AND digits != 'differ' AND domain != 'other'")
     # Of the pairs of a kind that share no booking, the share that is one guest all the same.
     true_share = F.least(
         F.exp(log_odds(F.col("kind_rate")) - log_odds(F.col("true_rate"))), F.lit(_MOST_CERTAIN)
     )
     share = F.col("true_share")
     date_evidence = F.ln(share_of_this_gap(share) / share_of_this_gap(1 - share))
-    probability = F.when(is_booked, _MOST_CERTAIN).otherwise(chance(log_odds(share) + date_evidence))
+    without_booking = chance(log_odds(share) + date_evidence)
+    probability = F.when(is_booked, _MOST_CERTAIN).otherwise(without_booking)
     return (
         pairs.groupBy(_EVIDENCE)
         .count()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mailtally.functions import emails
 from mailtally.models.rates import chance, log_odds
 from mailtally.operators.metrics import email_counts
-from mailtally.sources.workspace import materialize
+from mailtally.workspace import materialize, spread
 
 # The letter keys of a QWERTY keyboard, row by row.
 KEYBOARD_ROWS = ("qwertyuiop", "asdfghjkl", "zxcvbnm")
@@ -43,7 +43,8 @@ def score_addresses(contacts: DataFrame) -> DataFrame:
     # Names that stay on one row of keys are left out of training, lest the model learn the noise.
     on_one_row = "|".join(rf"\A[{row} ]*\z" for row in KEYBOARD_ROWS)
     names = email_counts(contacts).withColumn("name", name)
-    grams = _trigrams(materialize(names.withColumn("teaches", ~F.col("name").rlike(on_one_row))))
+    names = materialize(names.withColumn("teaches", ~F.col("name").rlike(on_one_row)))
+    grams = _trigrams(spread(names))
 
     model = _fit_trigrams(grams).withColumn("nearby_bits", _nearby_key_bits(F.col("gram")))
     bits = F.when(F.col("teaches"), F.col("bits_if_own")).otherwise(F.col("bits"))

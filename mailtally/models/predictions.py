@@ -10,7 +10,7 @@ from mailtally.functions.numbers import coerce_number
 from mailtally.models.rates import Feature, RateModel, fit_rate_model
 from mailtally.operators.contacts import drop_undated, valid_rows
 from mailtally.sources.store import SnapshotStore
-from mailtally.sources.workspace import materialize
+from mailtally.workspace import materialize
 
 CAPTURE_FEATURES = (Feature("seller", 15), Feature("stage", 100), Feature("seller_stage", 400))
 OPEN_FEATURES = (
@@ -26,10 +26,11 @@ def predict_bad_capture(contacts: DataFrame, cutoff: date, store: SnapshotStore)
 
     The model is trained on earlier rows only, saved in the store, and loaded again for scoring.
     """
+    is_bad = ~emails.is_valid(F.col("email"))
     cells = materialize(
         _split_at(contacts, cutoff)
         .groupBy("agency", "activation", "is_training")
-        .agg(F.count("*").alias("cases"), F.count_if(~emails.is_valid(F.col("email"))).alias("hits"))
+        .agg(F.count("*").alias("cases"), F.count_if(is_bad).alias("hits"))
     )
     cells = _with_capture_features(cells)
     fit_rate_model(cells.where("is_training"), CAPTURE_FEATURES, store)

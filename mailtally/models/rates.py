@@ -39,7 +39,7 @@ class RateModel:
         return cls(store.current())
 
     def predict(self, cells: DataFrame) -> DataFrame:
-        """Add ``rate`` to rows with the feature columns. A level unseen in training has no effect."""
+        """Add ``rate`` to rows with the feature columns. An unseen level has no effect."""
         notes = self.snapshot.notes
         cells = cells.withColumn("log_odds", log_odds(F.lit(notes["base_rate"])))
         for column in notes["features"]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.operators.metrics import class_counts, headline_counts
-from mailtally.sources.workspace import materialize
+from mailtally.workspace import materialize
 
 HABITS = ["empty_share", "invalid_share", "duplicate_share"]
 

@@ -80,8 +80,8 @@ def map_columns(
     Optional columns that the source lacks become null.
     """
     require_columns(source, [mapping.email, mapping.created_at, *carry])
-    mapped = [_source_column(source, getattr(mapping, name)).alias(name) for name in CONTACT_COLUMNS]
-    contacts = source.select(*carry, *mapped)
+    mapped = [_source_column(source, getattr(mapping, name)) for name in CONTACT_COLUMNS]
+    contacts = source.select(*carry, *mapped).toDF(*carry, *CONTACT_COLUMNS)
     typed = {name: F.col(name).cast("string") for name in ("email", *DIMENSIONS)}
     if isinstance(contacts.schema["created_at"].dataType, StringType):
         typed["created_at"] = parse_day(F.col("created_at"), mapping.date_layouts)

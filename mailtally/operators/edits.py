@@ -15,7 +15,7 @@ their number depends on the alphabet and not on the size of the table.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.sources.workspace import materialize
+from mailtally.workspace import materialize, spread
 
 PIECE_LENGTH = 8
 
@@ -34,7 +34,7 @@ def one_edit_pairs(nodes: DataFrame, text: str) -> DataFrame:
     ``nodes`` comes from ``with_node_ids`` and holds each text once. The texts must be ASCII, as
     addresses and domains are. ``a`` has the smaller text.
     """
-    keys = _deletion_keys(_shared_pieces(nodes, F.col(text).cast("binary")))
+    keys = _deletion_keys(_shared_pieces(spread(nodes), F.col(text).cast("binary")))
     candidates = (
         keys.toDF("first", "key", "first_at")
         .join(keys.toDF("second", "key", "second_at").hint("shuffle_merge"), "key")
@@ -87,7 +87,7 @@ def _shared_pieces(nodes: DataFrame, text: Column) -> DataFrame:
 
 
 def _deletion_keys(pieces: DataFrame) -> DataFrame:
-    """``node``, a hash of its text after a deletion, and where that was made. Index 0 makes none."""
+    """``node``, a hash of its text after a deletion, and its position. Index 0 deletes nothing."""
     piece, index = F.col("piece"), F.col("index")
     indexes = F.when(F.col("loses_one"), F.sequence(F.lit(1), F.length(piece)))
     shortened = F.concat(F.substring(piece, 1, index - 1), F.substr(piece, index + 1))

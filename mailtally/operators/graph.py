@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.functions.numbers import or_zero
-from mailtally.sources.workspace import materialize
+from mailtally.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

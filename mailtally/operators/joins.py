@@ -6,14 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.sources.workspace import materialize
+from mailtally.workspace import materialize
 
 # Together these bound what ``lookup`` broadcasts to 10 MB.
 HOT_KEYS = 5_000
 MAX_HOT_ROW_BYTES = 2_000
 
 # A key with fewer rows than this troubles no task.
-MIN_HOT_ROWS = 5_000
+MIN_HOT_ROWS = 1_000
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -35,15 +35,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFram
     """Left-join rows to a table that has one row per key, without any task getting a hot key.
 
     ``weight`` is the table's column that says how many rows have the key. Rows of the heaviest keys
-    are answered from a broadcast and, like rows with a null key, never cross a shuffle. Each key
-    that is left for the shuffle join holds under ``1 / HOT_KEYS`` of the rows.
+    are answered from a broadcast and, like rows with a null key, never cross a shuffle. Only the
+    ordinary keys, as ``split_hot_keys`` defines them, are left for the shuffle join.
 
     Adaptive execution cannot stand in for this: it does not split a join whose other side was just
     aggregated by the same key.
     """
     values = [name for name in table.columns if name != key]
     hot = (
-        table.orderBy(F.desc(weight), key)
+        table.where(F.col(weight) >= MIN_HOT_ROWS)
+        .orderBy(F.desc(weight), key)
         .limit(HOT_KEYS)
         .where(F.octet_length(F.struct(*table.columns).cast("string")) <= MAX_HOT_ROW_BYTES)
         .withColumn("_is_hot", F.lit(True))
@@ -51,7 +52,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFram
     tried = rows.join(F.broadcast(hot), key, "left")
     is_settled = F.coalesce("_is_hot", F.isnull(key))
     others = tried.where(~is_settled).select(rows.columns).join(table, key, "left")
-    return union_all(part.select(*rows.columns, *values) for part in (tried.where(is_settled), others))
+    return union_all([tried.where(is_settled), others]).select(*rows.columns, *values)
 
 
 def with_group_totals(rows: DataFrame, key: str, size: str, **aggregates: Column) -> DataFrame:

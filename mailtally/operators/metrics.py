@@ -57,7 +57,7 @@ def daily_grain(contacts: DataFrame, null_is_empty: bool = False) -> DataFrame:
 
 
 def address_days(contacts: DataFrame) -> DataFrame:
-    """The dated valid rows in the shape of the grain, for a roll-up that shares it with no other."""
+    """The dated valid rows in the shape of the grain, for a roll-up that runs on its own."""
     return valid_rows(dated_rows(contacts)).select(
         "metric_date", "address", F.lit(1).alias("row_count")
     )
@@ -106,11 +106,6 @@ def daily_totals(contacts: DataFrame) -> DataFrame:
     )
 
 
-def in_date_order(days: DataFrame) -> DataFrame:
-    """Sort a table of one row per calendar day, which is small enough to be a single file."""
-    return days.repartition(1).sortWithinPartitions("metric_date")
-
-
 def domain_counts(grain: DataFrame) -> DataFrame:
     """The domain table: valid rows, not distinct addresses, per day and domain."""
     return (
@@ -141,7 +136,7 @@ def raw_occurrences(contacts: DataFrame) -> DataFrame:
     """
     return (
         dated_rows(contacts.dropna(subset=["email", *DIMENSIONS]))
-        .groupBy(F.lower("email").alias("email"), *DIMENSIONS, "metric_date")
+        .groupBy(emails.lower_case(F.col("email")).alias("email"), *DIMENSIONS, "metric_date")
         .agg(F.count("*").alias("occurrences"))
     )
 

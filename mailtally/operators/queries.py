@@ -136,7 +136,7 @@ def metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily measures in date order."""
-    return metrics.in_date_order(metrics_daily(spark, data_dir))
+    return metrics_daily(spark, data_dir).orderBy("metric_date")
 
 
 def daily_total_rows(spark: SparkSession, data_dir: str) -> DataFrame:

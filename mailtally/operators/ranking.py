@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailtally.sources.workspace import materialize
+from mailtally.workspace import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
 _ROW_BITS = 33

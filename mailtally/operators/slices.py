@@ -4,11 +4,11 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.functions.dates import ALL_DAYS, DateRange
-from mailtally.functions.patterns import contains_pattern
+from mailtally.functions.patterns import contains_pattern, is_malformed
 from mailtally.schemas import DIMENSIONS
 
 
@@ -35,3 +35,12 @@ class SliceFilter:
             if (pattern := getattr(self, dimension))
         ]
         return reduce(and_, matches, self.days.covers(F.col("created_at")))
+
+    def require_well_formed(self, spark: SparkSession) -> None:
+        """Fail with a readable error, before any scan, if a pattern is malformed."""
+        if self.literal:
+            return
+        verdicts = [is_malformed(F.lit(getattr(self, name))).alias(name) for name in DIMENSIONS]
+        for name, malformed in spark.range(1).select(verdicts).first().asDict().items():
+            if malformed:
+                raise ValueError(f"The {name} pattern {getattr(self, name)!r} is malformed")

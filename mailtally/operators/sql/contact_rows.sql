@@ -2,7 +2,8 @@
 SELECT
     *,
     CAST(created_at AS DATE) AS metric_date,
-    regexp_replace(email, '^[\pZ\t-\r\x1C-\x1F\x85]+|[\pZ\t-\r\x1C-\x1F\x85]+$', '', 'g') AS cleaned,
+    regexp_replace(email, '^[\pZ\t-\r\x1C-\x1F\x85]+|[\pZ\t-\r\x1C-\x1F\x85]+$', '', 'g')
+        AS cleaned,
     cleaned IS DISTINCT FROM '' AS has_email,
     CASE WHEN regexp_full_match(cleaned, '[A-Za-z0-9._%+''-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}')
         THEN lower(cleaned)

@@ -16,6 +16,7 @@ WITH merged AS (
     FROM stored_history s FULL JOIN ${email_history} f USING (email)
 )
 SELECT * REPLACE (
-    if(outcome IN ('inserted', 'updated'), TIMESTAMP '2025-10-01 03:00:00', updated_at) AS updated_at
+    if(outcome IN ('inserted', 'updated'), TIMESTAMP '2025-10-01 03:00:00', updated_at)
+        AS updated_at
 )
 FROM merged

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mailtally.functions.dates import MICROS_PER_HOUR
 from mailtally.operators.joins import lookup, split_hot_keys
-from mailtally.sources.workspace import materialize
+from mailtally.workspace import materialize
 
 
 def gap_counts(rows: DataFrame, key: str) -> DataFrame:

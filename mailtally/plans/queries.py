@@ -21,10 +21,10 @@ from mailtally.plans.refresh import (
     stage_refresh,
 )
 from mailtally.presets import REFRESH_DAYS, REFRESH_TIME
-from mailtally.schemas import DAILY, DERIVED_TABLES, DOMAINS, HISTORY, METRIC_TABLES, Table
 from mailtally.reports.history import HistoryReport
+from mailtally.schemas import DAILY, DERIVED_TABLES, DOMAINS, HISTORY, METRIC_TABLES, Table
 from mailtally.session import run_together
-from mailtally.sources.jdbc import embedded_database, load_metrics
+from mailtally.sources.jdbc import embedded_database
 from mailtally.sources.store import Snapshot
 from mailtally.sources.tables import (
     empty_store,
@@ -136,13 +136,13 @@ def refresh_database(spark: SparkSession, data_dir: str) -> DataFrame:
     The tables are first loaded into an embedded database, so this query needs a local session. On
     a cluster, give ``plans.database.refresh_database`` a database that the executors can reach.
     """
+    store = empty_store(spark)
+    stored = {table: read_stored(spark, data_dir, table) for table in METRIC_TABLES}
     with embedded_database(spark) as embedded:
         embedded.write("contacts", read_table(spark, data_dir, "contacts"))
-        for table in METRIC_TABLES:
-            load_metrics(embedded, table, read_stored(spark, data_dir, table))
-        snapshot = database.refresh_database(
-            embedded, "contacts", empty_store(spark), RefreshOptions(REFRESH_DAYS), "row_id"
-        )
+        database.move_into_database(embedded, stored, store)
+        options = RefreshOptions(REFRESH_DAYS)
+        snapshot = database.refresh_database(embedded, "contacts", store, options, "row_id")
     return snapshot.read(HISTORY).drop(*HISTORY.stamps)
 
 

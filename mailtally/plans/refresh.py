@@ -33,7 +33,7 @@ from mailtally.schemas import (
 from mailtally.session import run_together
 from mailtally.sources.detail import detail_rows
 from mailtally.sources.store import Draft, Snapshot, SnapshotStore
-from mailtally.sources.workspace import materialize
+from mailtally.workspace import materialize
 
 RECOMPUTED_DAYS = Table("recomputed_days", schema_of(metric_date=DATE))
 
@@ -73,8 +73,10 @@ def refresh(
 ) -> Snapshot:
     """Recompute the derived tables, merge them into the store and publish them together.
 
-    Repeating a refresh changes no figure. After a failure, readers still see the earlier snapshot
-    and the same call can simply be made again.
+    A source without its email or date column fails before any write. A table that the store lacks
+    is created with its declared schema, even if no row is dated. Repeating a refresh changes no
+    figure. After a failure, readers still see the earlier snapshot, and the same call can simply
+    be made again.
     """
     return stage_refresh(source, store, options or RefreshOptions()).publish()
 
@@ -83,9 +85,13 @@ def stage_refresh(source: DataFrame, store: SnapshotStore, options: RefreshOptio
     """Do all the work of a refresh short of publishing it."""
     contacts = map_columns(source, options.mapping)
     draft = store.draft()
-    with recomputed_metrics(contacts, options) as fresh:
-        merges = [partial(_stage_merge, draft, *item, options) for item in fresh.items()]
-        run_together(store.spark, [partial(stage_exports, draft, contacts, options), *merges])
+
+    def stage_merges() -> None:
+        with recomputed_metrics(contacts, options) as fresh:
+            merges = [partial(_stage_merge, draft, *item, options) for item in fresh.items()]
+            run_together(store.spark, merges)
+
+    run_together(store.spark, [partial(stage_exports, draft, contacts, options), stage_merges])
     return draft
 
 
@@ -108,9 +114,12 @@ def recomputed_metrics(
     fresh = {table: roll_ups[table](grain) for table in options.tables if table in roll_ups}
     if options.lifetime_history and HISTORY in fresh:
         fresh[HISTORY] = metrics.address_history(metrics.address_days(contacts))
-    if has_daily and len(fresh) > 1:
-        grain.persist()
+    if not has_daily or len(fresh) == 1:
+        yield fresh
+        return
     try:
+        # Filled here, or the concurrent roll-ups would each set out to fill it.
+        grain.persist().count()
         yield fresh
     finally:
         grain.unpersist()
@@ -138,7 +147,7 @@ def stage_exports(draft: Draft, contacts: DataFrame, options: RefreshOptions) ->
 def _stage_merge(draft: Draft, table: Table, fresh: DataFrame, options: RefreshOptions) -> None:
     stored = table.empty(fresh.sparkSession) if options.replace else draft.base.read(table)
     if table == DAILY:
-        merged = metrics.in_date_order(merge.merge_daily(stored, fresh, options.run_at))
+        merged = merge.merge_daily(stored, fresh, options.run_at).orderBy("metric_date")
     elif table == DOMAINS:
         merged = merge.merge_domains(stored, fresh, options.days)
     else:

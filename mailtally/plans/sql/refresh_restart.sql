@@ -12,5 +12,9 @@ SELECT
     count(*) - (SELECT count(*) FROM ${domains_daily})
 FROM ${upsert_domains}
 UNION ALL
-SELECT 'history', count(*), coalesce(sum(occurrences), 0)::BIGINT, count(*) FILTER (outcome = 'kept')
+SELECT
+    'history',
+    count(*),
+    coalesce(sum(occurrences), 0)::BIGINT,
+    count(*) FILTER (outcome = 'kept')
 FROM ${upsert_email_history}

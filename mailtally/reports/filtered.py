@@ -24,7 +24,7 @@ def read_slice(folders: DataFrame, chosen: SliceFilter) -> DataFrame:
 
 
 def summarise(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Reduce ``class_counts`` to ``KPI_COLUMNS`` and ``repeated_rows``, those of repeated addresses.
+    """Reduce ``class_counts`` to ``KPI_COLUMNS`` and the rows of repeated addresses.
 
     Every valid row is sendable: nothing is suppressed or deduplicated.
     """

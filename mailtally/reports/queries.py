@@ -13,6 +13,7 @@ from mailtally.reports.filtered import FilteredReport, read_slice
 from mailtally.schemas import DAILY, DETAIL, METRIC_TABLES
 from mailtally.sources.detail import export_detail
 from mailtally.sources.tables import empty_store, read_stored, read_table
+from mailtally.workspace import spread
 
 DRILL_DOWN_SLICE = SliceFilter(
     DateRange(date(2023, 3, 10), date(2024, 11, 20)),
@@ -111,13 +112,13 @@ def email_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline counts for every submitted filter, in one job."""
-    archive = read_table(spark, data_dir, "detail_archive")
+    archive = spread(read_table(spark, data_dir, "detail_archive"))
     return requests.request_kpis(archive, read_table(spark, data_dir, "report_requests"))
 
 
 def request_top_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top domains and top duplicates for every submitted filter, in one job."""
-    archive = read_table(spark, data_dir, "detail_archive")
+    archive = spread(read_table(spark, data_dir, "detail_archive"))
     return requests.request_top_lists(archive, read_table(spark, data_dir, "report_requests"))
 
 

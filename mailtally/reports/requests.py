@@ -37,7 +37,7 @@ def with_matches(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
     Use ``each_request`` to unpack them. With several scans a row appears once for each.
     """
-    # The ids are joined into text, since dropping nulls from an array would disable code generation.
+    # The ids are joined into text, as dropping nulls from an array would stop code generation.
     scans = [
         rows.withColumn("matches", F.concat_ws(" ", *map(_id_if_matched, batch)))
         for batch in _batches(requests.where(~is_rejected()))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mailtally.functions.numbers import total
 from mailtally.operators.contacts import valid_rows
-from mailtally.sources.workspace import materialize
+from mailtally.workspace import materialize
 
 # The sketches of the scan tasks are merged into this many, each in a task of its own.
 _SKETCHED_PARTS = 1_024

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from mailtally.audits.totals import control_totals, month_totals
 from mailtally.operators import metrics
 from mailtally.operators.contacts import created_within, project_detail
+from mailtally.plans.database import move_into_database
 from mailtally.plans.refresh import RefreshOptions, refresh
 from mailtally.presets import REFRESH_DAYS, REPORT_SLICE
 from mailtally.schemas import DAILY, DETAIL, DOMAINS, HISTORY, METRIC_TABLES, OCCURRENCES
 from mailtally.sources import csv_files, detail, jdbc
 from mailtally.sources.store import Snapshot
 from mailtally.sources.tables import empty_store, read_source, read_stored, read_table, seeded_store
-from mailtally.sources.workspace import materialize
+from mailtally.workspace import materialize
 
 REPUBLISHED_MONTHS = (date(2024, 12, 1), date(2025, 1, 1))
 
@@ -25,7 +26,7 @@ def export_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published count of each raw email per agency, destination, activation, booking and day."""
+    """The published count of each raw email per agency, destination, stage, booking and day."""
     occurrences = metrics.raw_occurrences(read_table(spark, data_dir, "contacts"))
     return empty_store(spark).publish({OCCURRENCES: occurrences}).read(OCCURRENCES)
 
@@ -58,7 +59,7 @@ def scan_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals of a store after its absent domain table is created and the others are kept."""
+    """Control totals of a store after its absent domain table is created beside the others."""
     store = seeded_store(spark, data_dir, (DAILY, HISTORY))
     return _metric_totals(store.create_if_absent(METRIC_TABLES))
 
@@ -77,7 +78,7 @@ def sink_occurrences_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Email, time and engagement of September 2025, fetched in parallel from an embedded database."""
+    """Email, time and engagement of September 2025, read in parallel from an embedded database."""
     with jdbc.embedded_database(spark) as database:
         database.write("contacts", read_table(spark, data_dir, "contacts"))
         rows = created_within(database.read("contacts", "row_id"), REFRESH_DAYS)
@@ -85,7 +86,7 @@ def scan_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_jdbc_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detail columns of the whole archive, fetched in runs of days from an embedded database."""
+    """The detail columns of the whole archive, read in runs of days from an embedded database."""
     with jdbc.embedded_database(spark) as database:
         database.write("archive", read_table(spark, data_dir, "detail_archive"))
         return materialize(project_detail(database.read("archive", "created_at")))
@@ -94,8 +95,9 @@ def scan_jdbc_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_jdbc_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The domain table of an embedded database, after an upsert through a staging table."""
     fresh = metrics.domain_counts(metrics.address_days(read_table(spark, data_dir, "contacts")))
+    stored = read_stored(spark, data_dir, DOMAINS)
     with jdbc.embedded_database(spark) as database:
-        jdbc.load_metrics(database, DOMAINS, read_stored(spark, data_dir, DOMAINS))
+        move_into_database(database, {DOMAINS: stored}, empty_store(spark))
         database.upsert(DOMAINS, jdbc.split_oversized(DOMAINS, fresh)[0])
         return materialize(database.read_metrics(DOMAINS))
 

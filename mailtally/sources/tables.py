@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtally.schemas import (
-    DAILY,
     DAILY_MEASURES,
     DATE,
     DIMENSION_TYPES,
@@ -17,7 +16,7 @@ from mailtally.schemas import (
     schema_of,
 )
 from mailtally.sources.store import SnapshotStore
-from mailtally.sources.workspace import new_folder
+from mailtally.workspace import new_folder
 
 _CONTACT_TYPES = dict(email=TEXT, created_at=TIME, **DIMENSION_TYPES, opens=TEXT, clicks=TEXT)
 

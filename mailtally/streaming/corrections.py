@@ -28,9 +28,9 @@ class Corrections(StreamJob):
 
     A stream-stream join would need a watermark, which loses late messages, and would pair all
     messages of a dummy booking code with each other. Instead each batch is appended to a log with
-    one folder per day. The days that it can affect are then matched again with an as-of join, and
-    the answers are upserted. Copies in the log, from repeated deliveries or from a batch that is
-    run twice, change no answer.
+    one folder per day. Its bookings are then matched again, over just the days that it can affect,
+    and the answers are upserted. Copies in the log, from repeated deliveries or from a batch that
+    is run twice, change no answer.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -59,7 +59,8 @@ class Corrections(StreamJob):
         # A new message can correct one of the day before, and be corrected on the day after.
         affected = days | {day - 1 for day in days}
         nearby = self._read_days(affected | {day + 1 for day in days})
-        answers = match_corrections(nearby).where(F.col("day").isin(affected))
+        touched = nearby.join(batch.select("locator").distinct(), "locator", "left_semi")
+        answers = match_corrections(touched).where(F.col("day").isin(affected))
         self.output.upsert(answers, batch_id)
 
     def _read_days(self, days: set[int]) -> DataFrame:

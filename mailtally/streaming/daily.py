@@ -8,7 +8,7 @@ from mailtally.functions.dates import utc_now
 from mailtally.functions.numbers import coerce_number, or_zero, total
 from mailtally.operators.contacts import classify, dated_rows
 from mailtally.operators.merge import merge_daily
-from mailtally.operators.metrics import daily_measures, in_date_order
+from mailtally.operators.metrics import daily_measures
 from mailtally.schemas import DAILY
 from mailtally.sources.store import SnapshotStore
 from mailtally.streaming.runner import StreamJob
@@ -53,7 +53,7 @@ class DailyMetrics(StreamJob):
             .join(stored.select("metric_date", "unique_valid_emails"), "metric_date", "left")
             .withColumn("unique_valid", or_zero("unique_valid_emails") + F.col("additional"))
         )
-        draft.write(DAILY, in_date_order(merge_daily(stored, daily_measures(days), utc_now())))
+        draft.write(DAILY, merge_daily(stored, daily_measures(days), utc_now()))
         draft.publish(batch_id=batch_id)
 
 

@@ -6,12 +6,12 @@ Every replay runs in several batches, with a stop and a resume between them.
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtally.sources.tables import read_table
-from mailtally.sources.workspace import new_folder
 from mailtally.streaming import aggregates
 from mailtally.streaming.corrections import Corrections
 from mailtally.streaming.daily import DailyMetrics
 from mailtally.streaming.ingest import DetailIngest
 from mailtally.streaming.runner import replay
+from mailtally.workspace import new_folder
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from mailtally.session import session_settings
 from mailtally.sources.files import FileSystem
-from mailtally.sources.workspace import new_folder
+from mailtally.workspace import new_folder
 
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -2,11 +2,8 @@ WITH marked AS (
     SELECT
         address,
         received_at,
-        coalesce(
-            received_at
-            > lag(received_at) OVER (PARTITION BY address ORDER BY received_at) + INTERVAL 30 MINUTE,
-            true
-        ) AS starts_burst
+        lag(received_at) OVER (PARTITION BY address ORDER BY received_at) AS previous_at,
+        coalesce(received_at > previous_at + INTERVAL 30 MINUTE, true) AS starts_burst
     FROM ${feed_messages}
     WHERE address IS NOT NULL
 ),

@@ -25,6 +25,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/mailtally/{purpose}-{uuid.uuid4().hex}"
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a table that has few splits, ahead of costly work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a working table, which cuts lineage and outlives any executor."""
     spark = rows.sparkSession

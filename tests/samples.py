@@ -10,28 +10,26 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from mailtally.schemas import DAILY_COUNTS
+from mailtally.schemas import DAILY, DAILY_COUNTS
 from mailtally.sources.tables import INPUT_SCHEMAS
 
 Tables = Mapping[str, list[dict]]
 
-WORKED_COLUMNS = "row_id email created_at agency destination activation locator opens clicks".split()
-
 # Thirteen contacts whose metrics were worked out by hand. The last one has no readable date.
 WORKED_ROWS = [
-    (1, "ana@a.example", "2025-09-01 08:00:00", "AG_1", "Cancún", "prearrival", "L1", "1", "0"),
-    (2, " ANA@A.example ", "2025-09-01 09:00:00", "AG_1", "Cancún", "prearrival", "L1", "2", "1"),
-    (3, "Ana@a.example", "2025-09-01 10:00:00", "AG_1", "Cancún", "prearrival", "L1", "n/a", None),
-    (4, "bob@b.example", "2025-09-01 11:00:00", "AG_2", "CANCÚN", "inhouse", "L2", "1.5", "1"),
-    (5, "", "2025-09-01 12:00:00", "AG_2", "Cancun", "inhouse", "L3", "1", "0"),
-    (6, None, "2025-09-01 13:00:00", "AG_2", "Cancun", "inhouse", "L4", None, None),
-    (7, "bad@host", "2025-09-01 14:00:00", "AG_2", "Cancun", "inhouse", "L5", "0", "0"),
-    (8, "ana@a.example", "2025-09-30 00:00:00", None, "Cancún", "prearrival", "L6", "1", "1"),
-    (9, "bob+x@b.example", "2025-09-30 18:00:00", "AG_1", "Punta Cana", "prearrival", "L7", "3", "2"),
-    (10, "   ", "2025-10-01 07:00:00", "AG_1", "Punta Cana", "inhouse", "L8", "0", "0"),
-    (11, "josé@a.example", "2025-10-01 08:00:00", "AG_1", "Punta Cana", "inhouse", "L9", "0", "0"),
-    (12, "cy@c.example", "2025-10-01 09:00:00", "AG_2", "Punta Cana", "inhouse", "L10", "1", "0"),
-    (13, "ana@a.example", "not a date", "AG_1", "Cancún", "prearrival", "L11", "9", "9"),
+    (1, "ana@a.example", "2025-09-01 08:00:00", "AG_1", "Cancún", "pre_stay", "L1", "1", "0"),
+    (2, " ANA@A.example ", "2025-09-01 09:00:00", "AG_1", "Cancún", "pre_stay", "L1", "2", "1"),
+    (3, "Ana@a.example", "2025-09-01 10:00:00", "AG_1", "Cancún", "pre_stay", "L1", "n/a", None),
+    (4, "bob@b.example", "2025-09-01 11:00:00", "AG_2", "CANCÚN", "check_in", "L2", "1.5", "1"),
+    (5, "", "2025-09-01 12:00:00", "AG_2", "Cancun", "check_in", "L3", "1", "0"),
+    (6, None, "2025-09-01 13:00:00", "AG_2", "Cancun", "check_in", "L4", None, None),
+    (7, "bad@host", "2025-09-01 14:00:00", "AG_2", "Cancun", "check_in", "L5", "0", "0"),
+    (8, "ana@a.example", "2025-09-30 00:00:00", None, "Cancún", "pre_stay", "L6", "1", "1"),
+    (9, "bob+x@b.example", "2025-09-30 18:00:00", "AG_1", "Punta Cana", "pre_stay", "L7", "3", "2"),
+    (10, "   ", "2025-10-01 07:00:00", "AG_1", "Punta Cana", "check_in", "L8", "0", "0"),
+    (11, "josé@a.example", "2025-10-01 08:00:00", "AG_1", "Punta Cana", "check_in", "L9", "0", "0"),
+    (12, "cy@c.example", "2025-10-01 09:00:00", "AG_2", "Punta Cana", "check_in", "L10", "1", "0"),
+    (13, "ana@a.example", "not a date", "AG_1", "Cancún", "pre_stay", "L11", "9", "9"),
 ]
 
 WORKED_DAILY = [
@@ -120,9 +118,9 @@ ODD_STORED_TEXTS = [
     "\U0001f4e7" * 200,
     "y" * 321,
 ]
-_AGENCIES = [None, "", "WEB_A", "WEB_A", "web_a", "WEB_A ", "TOUR_B", "DESK_C", "\uff5e", "\U0001f3dd"]
+_AGENCIES = [None, "", "WEB_A", "WEB_A", "web_a", "WEB_A ", "TOUR_B", "C", "\uff5e", "\U0001f3dd"]
 _DESTINATIONS = [None, "", "Bahía Sol", "BAHÍA SOL", "Bahia", "Bahi\u0301a", "Playa Ondurí (Norte)"]
-_ACTIVATIONS = [None, "", "booking", "BOOKING", "check_in", "survey"]
+_ACTIVATIONS = [None, "", "booking", "BOOKING", "check_in", "concierge"]
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
@@ -145,7 +143,7 @@ def write_data_folder(folder: Path, tables: Tables) -> str:
 
 def worked_source(spark: SparkSession) -> DataFrame:
     """``WORKED_ROWS``, with their dates still as text."""
-    rows = [dict(zip(WORKED_COLUMNS, row)) for row in WORKED_ROWS]
+    rows = [dict(zip(INPUT_SCHEMAS["contacts"].names, row)) for row in WORKED_ROWS]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
@@ -226,7 +224,7 @@ def _creation(rng: random.Random) -> datetime | None:
 
 
 def _arrival(rng: random.Random) -> datetime:
-    """Times on a coarse grid, so that gaps often hit a limit exactly or miss it by a microsecond."""
+    """Times on a coarse grid, so that gaps often hit a limit or miss it by a microsecond."""
     step = timedelta(minutes=15 * rng.randrange(10), microseconds=rng.choice([0, 0, 1]))
     return datetime(2025, 11, rng.randint(1, 6), 23) + step
 
@@ -272,7 +270,7 @@ def _stored_day(rng: random.Random, day: date) -> dict:
         "metric_date": day,
         **{name: rng.randrange(3) for name in DAILY_COUNTS},
         **{name: rng.choice([None, 0, 4]) for name in ("total_opens", "total_clicks")},
-        **{name: rng.choice([None, datetime(2025, 9, 15)]) for name in ("created_at", "updated_at")},
+        **{name: rng.choice([None, datetime(2025, 9, 15)]) for name in DAILY.stamps},
     }
 
 

@@ -1,19 +1,19 @@
 """The command line, from settings to printed reports. All rows and logins are made up."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from mailtally import catalog, cli
 from mailtally.operators.contacts import map_columns
-from mailtally.schemas import DAILY
+from mailtally.schemas import DAILY, METRIC_TABLES
 from mailtally.settings import Settings, SettingsError
 from mailtally.sources.detail import detail_rows
 from mailtally.sources.jdbc import embedded_database
 from tests.compare import assert_same_rows
-from tests.samples import WORKED_DAILY, worked_source
+from tests.samples import WORKED_DAILY, worked_source, write_rows
 
 NAMES = {"email": "Correo", "created_at": "Creado en fecha"}
 
@@ -49,6 +49,7 @@ def test_refresh_then_report_and_export(run, store, tmp_path):
 
     report = figures(run("report", "--destination", "cancún", "--start", "2025-09-01"))
     assert (report["kpi", "total"], report["repeated", "ana@a.example"]) == (5, 4)
+    assert "'(sur' is malformed" in run("report", "--destination", "(sur", code=1)
     assert figures(run("history"))["total", "total_rows"] == 9
     assert json.loads(run("history", "--page", "0")[0])["email"] == "ana@a.example"
     assert len(run("export-csv", str(tmp_path / "csv"))) == 3
@@ -79,6 +80,19 @@ def test_refresh_from_a_database(spark, run, environment, store):
     assert_same_rows(store.current().read(DAILY).drop(*DAILY.stamps), WORKED_DAILY)
 
 
+def test_imported_tables_serve_reports_and_streams(run, odd_dir, tmp_path):
+    run("import", *[f"{odd_dir}/stored_{table.name}.parquet" for table in METRIC_TABLES])
+    known = json.loads(run("history", "--page", "1")[0])["email"]
+    messages = [
+        {"message_id": number, "received_at": datetime(2025, 11, 1), "email": email}
+        for number, email in enumerate([known, "newcomer@a.example"])
+    ]
+    write_rows(tmp_path / "inbox" / "first.parquet", "contact_feed", messages)
+    folders = [str(tmp_path / name) for name in ("inbox", "job")]
+    shown = [line for line in run("stream", "new-addresses", *folders) if "@" in line]
+    assert len(shown) == 1 and "newcomer@a.example" in shown[0]
+
+
 def test_mistakes_end_the_run_before_any_write(run, environment, tmp_path):
     with pytest.raises(SystemExit):
         run("refresh", "--start", "2025-02-30")

@@ -18,8 +18,8 @@ from tests.samples import ODD_EMAILS, ODD_NUMBERS
 
 def evaluate(spark, expression, values, kind=None):
     """The expression's result for each value, in order."""
-    column = pa.table({"value": pa.array(values, kind or pa.string())})
-    return [row[0] for row in spark.createDataFrame(column).select(expression(F.col("value"))).collect()]
+    rows = spark.createDataFrame(pa.table({"value": pa.array(values, kind or pa.string())}))
+    return [row[0] for row in rows.select(expression(F.col("value"))).collect()]
 
 
 def near_emails():
@@ -37,6 +37,11 @@ def test_white_space_is_what_python_strips(spark):
     assert evaluate(spark, emails.strip, characters) == [c.strip() for c in characters]
 
 
+def test_lower_case_is_that_of_unicode(spark):
+    texts = ["IÉ", "İb", "\u212aim", "\u0391\u03a3", "\u1e9e"]
+    assert evaluate(spark, emails.lower_case, texts) == [text.lower() for text in texts]
+
+
 def test_addresses_follow_the_pattern(spark):
     texts = near_emails()
     expected = [
@@ -49,7 +54,8 @@ def test_addresses_follow_the_pattern(spark):
 
 
 def test_a_null_email_is_invalid_unless_declared_empty(spark):
-    assert evaluate(spark, emails.email_status, [None, " ", "a@b.ex"]) == ["invalid", "empty", "valid"]
+    statuses = evaluate(spark, emails.email_status, [None, " ", "a@b.ex"])
+    assert statuses == ["invalid", "empty", "valid"]
     assert evaluate(spark, lambda email: emails.has_email(email, True), [None]) == [False]
 
 
@@ -148,9 +154,8 @@ def test_a_source_can_name_its_own_date_layouts(spark):
 def test_clock_micros_ignore_daylight_saving(spark):
     times = [datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2025, 3, 9, 2, 30), datetime.max]
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        micros = evaluate(
-            spark, lambda text: dates.clock_micros(text.cast("timestamp_ntz")), list(map(str, times))
-        )
+        texts = list(map(str, times))
+        micros = evaluate(spark, lambda text: dates.clock_micros(text.cast("timestamp_ntz")), texts)
     assert micros == [(time - datetime(1970, 1, 1)) // datetime.resolution for time in times]
 
 

@@ -15,6 +15,7 @@ from mailtally.operators.contacts import (
     flag_duplicates,
     map_columns,
 )
+from mailtally.operators.queries import sort_daily
 from mailtally.schemas import DOMAINS, HISTORY
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import WORKED_DAILY, frame, worked_source
@@ -32,9 +33,9 @@ def test_daily_metrics(contacts):
     assert_same_rows(metrics.daily_metrics(metrics.daily_grain(contacts)), WORKED_DAILY)
 
 
-def test_daily_metrics_can_be_put_in_date_order(contacts):
-    daily = metrics.daily_metrics(metrics.daily_grain(contacts))
-    assert [row.metric_date for row in metrics.in_date_order(daily).collect()] == [SEP_1, SEP_30, OCT_1]
+def test_daily_metrics_can_be_put_in_date_order(spark, odd_dir):
+    days = [row.metric_date for row in sort_daily(spark, odd_dir).collect()]
+    assert len(days) > 50 and days == sorted(days)
 
 
 def test_a_null_email_can_count_as_empty(contacts):
@@ -114,10 +115,11 @@ def test_domain_merge_never_adds_up_or_deletes(spark):
     assert rows_of(merged) == [(SEP_1, "a", 2), (SEP_1, "gone", 1), (OCT_1, "a", 3)]
 
 
+EMAILS = st.none() | st.from_regex(r" ?[abA]{0,2}@?[cC]\.ex", fullmatch=True) | st.just("")
 CONTACTS = st.lists(
     st.fixed_dictionaries(
         {
-            "email": st.none() | st.from_regex(r" ?[abA]{0,2}@?[cC]\.ex", fullmatch=True) | st.just(""),
+            "email": EMAILS,
             "created_at": st.none() | st.datetimes(datetime(2025, 1, 1), datetime(2025, 1, 3)),
             "opens": st.sampled_from([None, "0.1", "0.2", "7", "x"]),
         }

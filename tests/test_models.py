@@ -17,7 +17,7 @@ from tests.samples import ODD_EMAILS, frame
 
 CUTOFF = date(2025, 9, 1)
 YEAR_START = datetime(2024, 11, 1)
-STAGE_EFFECTS = {"booking": -0.3, "check_in": 0.6, "survey": -1.0, None: 0.0}
+STAGE_EFFECTS = {"booking": -0.3, "check_in": 0.6, "concierge": -1.0, None: 0.0}
 ODD_ROWS = [{}, *({"email": email, "created_at": datetime(2052, 6, 15)} for email in ODD_EMAILS)]
 
 
@@ -81,7 +81,8 @@ def test_open_probability_beats_the_stage_and_never_sees_the_answer(spark, store
     later = [row for row in rows if row and row["created_at"].date() >= CUTOFF]
     best_stage = defaultdict(lambda: -math.inf)
     for row in later:
-        best_stage[row["email"]] = max(best_stage[row["email"]], STAGE_EFFECTS[row.get("activation")])
+        effect = STAGE_EFFECTS[row.get("activation")]
+        best_stage[row["email"]] = max(best_stage[row["email"]], effect)
 
     scored = predictions.predict_opens(frame(spark, "contacts", rows), CUTOFF, store)
     addresses, opened, probabilities = map(list, zip(*scored.collect()))
@@ -184,7 +185,8 @@ def test_guests_are_matched_but_namesakes_and_companions_are_not(spark, store):
     for guest in range(2_500):
         name = rng.choice(common_names) if guest < 400 else f"{word(rng, 3)}.{word(rng, 3)}"
         home, work = rng.sample(domains, 2)
-        variants = [f"{name}@{work}", f"{name}+trip@{home}", f"{name[1:]}@{home}", f"{name}@x{home}"]
+        slips = [f"{name[1:]}@{home}", f"{name}@x{home}"]
+        variants = [f"{name}@{work}", f"{name}+trip@{home}", *slips]
         booking, time = f"B{guest // 2}", some_time(rng)
         rows.append(dict(email="desk@default.ex", locator=booking, created_at=time))
         for email in [f"{name}@{home}", *rng.sample(variants, rng.choice([0, 0, 1, 2]))]:
@@ -193,7 +195,8 @@ def test_guests_are_matched_but_namesakes_and_companions_are_not(spark, store):
             rows.append(dict(email=email, locator=locator, created_at=time))
             time += timedelta(days=rng.randrange(20))
 
-    matched = {r.email: r for r in guests.match_guests(frame(spark, "contacts", rows), store).collect()}
+    result = guests.match_guests(frame(spark, "contacts", rows), store)
+    matched = {row.email: row for row in result.collect()}
     assert matched["desk@default.ex"][1:] == ("desk@default.ex", 1, True)
 
     def pairs(group_of):

@@ -14,7 +14,7 @@ from mailtally.reports.filtered import FilteredReport, read_slice
 from mailtally.reports.history import HistoryReport
 from mailtally.schemas import DETAIL, METRIC_TABLES
 from mailtally.sources.detail import export_detail
-from mailtally.sources.tables import empty_store, read_stored, read_table
+from mailtally.sources.tables import empty_store, read_stored
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import worked_source
 

@@ -95,7 +95,9 @@ def test_a_hot_address_and_null_keys_are_spread(spark, as_on_a_cluster):
 
 def test_copies_of_one_row_are_spread_in_an_as_of_join(spark, as_on_a_cluster):
     rows = spark.range(0, 30_000, 1, 64).selectExpr(
-        "'WALKIN' AS key", "IF(id = 0, 0, 1e10::BIGINT) AS instant", "IF(id = 0, 'found', NULL) AS value"
+        "'WALKIN' AS key",
+        "IF(id = 0, 0, 1e10::BIGINT) AS instant",
+        "IF(id = 0, 'found', NULL) AS value",
     )
     filled = fill_from_earlier(rows, ["key"], "value")
     assert_same_rows(filled.groupBy("value").count(), [("found", 29_999)])

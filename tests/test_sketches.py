@@ -32,7 +32,7 @@ def test_rolled_up_uniques_are_within_five_percent(spark, store, odd_dir):
         "concat('guest', pmod(hash(id), 90000), '@a.ex') AS email",
         "timestamp_ntz '2024-12-01' + make_dt_interval(int(id DIV 2000)) AS created_at",
     )
-    contacts = returning.unionByName(read_table(spark, odd_dir, "contacts").select(returning.columns))
+    contacts = returning.union(read_table(spark, odd_dir, "contacts").select(returning.columns))
     summaries = store.replace("summaries", uniques.summarise_days(contacts))
     assert summaries.agg(F.max(F.length("summary"))).first()[0] < 20_000
 
@@ -49,7 +49,8 @@ def test_rolled_up_uniques_are_within_five_percent(spark, store, odd_dir):
 def test_request_uniques_are_close_to_the_exact_report(spark, odd_dir):
     requests = read_table(spark, odd_dir, "report_requests").collect()
     by_locator = {row.request_id for row in requests if row.locator_pattern}
-    exact = {row.request_id: row for row in request_kpis(spark, odd_dir).collect() if not row.rejected}
+    answered = request_kpis(spark, odd_dir).where("NOT rejected")
+    exact = {row.request_id: row for row in answered.collect()}
     estimates = approx_request_uniques(spark, odd_dir).collect()
     assert sorted(row.request_id for row in estimates) == sorted(exact.keys() - by_locator)
     for row in estimates:

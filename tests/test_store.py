@@ -8,9 +8,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from mailtally import workspace
 from mailtally.operators.contacts import map_columns
 from mailtally.schemas import DETAIL, DOMAINS, HISTORY, LONG, METRIC_TABLES, Table, schema_of
-from mailtally.sources import csv_files, detail, workspace
+from mailtally.sources import csv_files, detail
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import ODD_STORED_TEXTS, frame, worked_source
 
@@ -97,7 +98,7 @@ def test_replacing_months_leaves_the_files_of_other_months(spark, store):
 def test_csv_is_an_exact_round_trip(spark, store):
     texts = [None, "\x00", "\ufeffmark", "\r", '"', ",", "tab\t", "null", *ODD_STORED_TEXTS]
     rows = [
-        {"email": text, "occurrences": n, "first_seen": date.min, "updated_at": datetime(2025, 1, 1)}
+        {"email": text, "occurrences": n, "first_seen": date.min, "updated_at": datetime.max}
         for n, text in enumerate(texts)
     ]
     history = frame(spark, "stored_history", rows)
