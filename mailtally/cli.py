@@ -68,6 +68,8 @@ def _refresh(arguments: argparse.Namespace, settings: Settings, session: Session
     in_database = source.startswith("jdbc:")
     source_table = settings.required("SOURCE_TABLE") if in_database else None
     days = ALL_DAYS if arguments.full_rebuild else DateRange(arguments.start, arguments.end)
+    if days.is_reversed():
+        raise SettingsError("--start is later than --end")
     if arguments.replace and (in_database or days != ALL_DAYS):
         raise SettingsError("--replace needs a full rebuild from a Parquet source")
     options = RefreshOptions(
@@ -81,9 +83,11 @@ def _refresh(arguments: argparse.Namespace, settings: Settings, session: Session
     store = SnapshotStore(spark, root)
     if in_database:
         database = Database(spark, source, settings.jdbc_properties())
-        refresh_database(database, source_table, store, options, settings.optional("SPLIT_COLUMN"))
+        split_column = settings.optional("SPLIT_COLUMN")
+        snapshot = refresh_database(database, source_table, store, options, split_column)
     else:
-        refresh(spark.read.parquet(source), store, options)
+        snapshot = refresh(spark.read.parquet(source), store, options)
+    print(f"Published snapshot {snapshot.version} in {store.root}", file=sys.stderr)
 
 
 def _report(arguments: argparse.Namespace, settings: Settings, session: SessionFactory) -> None:
@@ -177,12 +181,19 @@ def _print_json(report: DataFrame) -> None:
 
 
 def _bound(text: str) -> date:
-    for kind in (date, datetime):
-        try:
-            return kind.fromisoformat(text)
-        except ValueError:
-            continue
-    raise argparse.ArgumentTypeError(f"{text!r} is not a date such as 2025-09-30")
+    try:
+        bound = datetime.fromisoformat(text) if ":" in text else date.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a date such as 2025-09-30") from None
+    if isinstance(bound, datetime) and bound.tzinfo:
+        raise argparse.ArgumentTypeError("creation times have no zone, so a bound cannot have one")
+    return bound
+
+
+def _page(text: str) -> int:
+    if not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"{text!r} is not a page number; the first page is 0")
+    return int(text)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -217,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--detail", metavar="FOLDER", help="a year=/month= tree outside the store")
 
     command = add("history", _history, "print the historical report from the metric tables")
-    command.add_argument("--page", type=int, help="print just this page of addresses, from 0")
+    command.add_argument("--page", type=_page, help="print just this page of addresses, from 0")
 
     command = add("export-csv", _export_csv, "export the metric tables as CSV")
     command.add_argument("output", help="the folder that receives the export")

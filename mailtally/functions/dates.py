@@ -117,6 +117,11 @@ class DateRange:
         bounds = (self.start, self.end)
         return DateRange(*(b.date() if isinstance(b, datetime) else b for b in bounds))
 
+    def is_reversed(self) -> bool:
+        """Whether the range ends on an earlier day than it starts."""
+        days = self.whole_days()
+        return bool(days.start and days.end and days.end < days.start)
+
     def covers(self, time: Column) -> Column:
         """Whether a date or time lies in the range. Null passes only if both bounds are open.
 

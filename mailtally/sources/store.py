@@ -60,8 +60,11 @@ class SnapshotStore:
     def current(self) -> Snapshot:
         """The latest snapshot. It stays readable and unchanged whatever is published later."""
         latest = self.files.last_match(f"{self.root}/snapshots/*.json")
-        content = json.loads(self.files.read_text(latest)) if latest else {}
-        return Snapshot(self.spark, **content)
+        if latest is None:
+            return Snapshot(self.spark)
+        content = json.loads(self.files.read_text(latest))
+        folders = _with_prefix(content["folders"], "./", f"{self.root}/")
+        return Snapshot(self.spark, content["version"], folders, content["notes"])
 
     def draft(self) -> "Draft":
         """Begin the snapshot that will follow the current one."""
@@ -124,16 +127,19 @@ class Draft:
 
     def publish(self, **notes: Any) -> Snapshot:
         """Make the draft current. Raises ``FileExistsError`` if another run published first."""
-        version = self.base.version + 1
-        content = {
-            "version": version,
-            "folders": dict(self._folders),
-            "notes": {**self.base.notes, **notes},
-        }
-        self.store.files.create_text(
-            f"{self.store.root}/snapshots/{version:010d}.json", json.dumps(content, indent=1)
-        )
-        return Snapshot(self.store.spark, **content)
+        root, version, notes = self.store.root, self.base.version + 1, {**self.base.notes, **notes}
+        # The store's own folders are recorded relative to it, so that it can be moved or copied.
+        folders = _with_prefix(self._folders, f"{root}/", "./")
+        content = json.dumps({"version": version, "folders": folders, "notes": notes}, indent=1)
+        self.store.files.create_text(f"{root}/snapshots/{version:010d}.json", content)
+        return Snapshot(self.store.spark, version, dict(self._folders), notes)
+
+
+def _with_prefix(folders: Mapping[str, list[str]], old: str, new: str) -> dict[str, list[str]]:
+    return {
+        name: [new + path.removeprefix(old) if path.startswith(old) else path for path in paths]
+        for name, paths in folders.items()
+    }
 
 
 def _read_folders(spark: SparkSession, table: Table, folders: list[str]) -> DataFrame:

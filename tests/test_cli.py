@@ -94,8 +94,12 @@ def test_imported_tables_serve_reports_and_streams(run, odd_dir, tmp_path):
 
 
 def test_mistakes_end_the_run_before_any_write(run, environment, tmp_path):
+    for start in ("2025-02-30", "2025-09-01T00:00+02:00"):
+        with pytest.raises(SystemExit):
+            run("refresh", "--start", start)
     with pytest.raises(SystemExit):
-        run("refresh", "--start", "2025-02-30")
+        run("history", "--page", "-1")
+    assert "later than" in run("refresh", "--start", "2025-09-02", "--end", "2025-09-01", code=1)
     assert "full rebuild" in run("refresh", "--replace", "--start", "2025-09-01", code=1)
     assert "run a refresh first" in run("history", code=1)
     del environment["MAILTALLY_EMAIL_COLUMN"]

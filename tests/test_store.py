@@ -12,6 +12,7 @@ from mailtally import workspace
 from mailtally.operators.contacts import map_columns
 from mailtally.schemas import DETAIL, DOMAINS, HISTORY, LONG, METRIC_TABLES, Table, schema_of
 from mailtally.sources import csv_files, detail
+from mailtally.sources.store import SnapshotStore
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import ODD_STORED_TEXTS, frame, worked_source
 
@@ -37,6 +38,12 @@ def test_publishing_replaces_some_tables_and_keeps_the_rest(spark, store):
     assert store.unused_folders() == first.folders_of(LEFT)
 
 
+def test_a_moved_store_still_knows_its_folders(spark, store, tmp_path):
+    store.publish({LEFT: spark.range(3)})
+    moved = SnapshotStore(spark, str(local(store.root).rename(tmp_path / "new place")))
+    assert (moved.current().read(LEFT).count(), moved.unused_folders()) == (3, [])
+
+
 def test_a_failed_write_publishes_none_of_the_tables(spark, store):
     before = store.publish({LEFT: spark.range(1), RIGHT: spark.range(1)})
     failing = spark.range(1).select(F.raise_error("on purpose").cast("long").alias("id"))
