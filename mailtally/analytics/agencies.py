@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtally.functions import emails
-from mailtally.functions.numbers import percent, total
+from mailtally.functions.numbers import or_zero, percent, total
 from mailtally.operators.contacts import BOOKING, booked_rows, classify, dated_rows, valid_rows
 from mailtally.operators.joins import union_all
 from mailtally.operators.metrics import class_counts, headline_counts
@@ -38,6 +38,44 @@ def scorecard(contacts: DataFrame) -> DataFrame:
     )
 
 
+def valid_share_shift(contacts: DataFrame) -> DataFrame:
+    """Explain each month's change in the overall share of valid rows, agency by agency.
+
+    ``quality_points`` is the part due to an agency capturing better or worse than the month before.
+    ``mix_points`` is the part due to its weight changing, given how it compares with the average.
+    Over a month's agencies the two add up to the change, in percentage points. A month that does
+    not follow one with rows is left out.
+    """
+    months = (
+        dated_rows(contacts)
+        .groupBy("agency", F.trunc("metric_date", "month").alias("month"))
+        .agg(F.count("*").alias("size"), F.count_if(emails.is_valid(F.col("email"))).alias("valid"))
+    )
+    # Every month is listed once as itself and once as the predecessor of the next.
+    counts = {
+        f"{name}_{when}": total(name, F.col("ahead") == ahead)
+        for name in ("size", "valid")
+        for ahead, when in enumerate(["now", "before"])
+    }
+    month = Window.partitionBy("month_start")
+    pairs = (
+        months.withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy(F.add_months("month", F.col("ahead")).alias("month_start"), "agency")
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .withColumns({f"all_{name}": F.sum(name).over(month) for name in counts})
+        .where((F.col("all_size_now") > 0) & (F.col("all_size_before") > 0))
+    )
+    now, before = (F.try_divide(f"valid_{t}", f"size_{t}") * 100 for t in ("now", "before"))
+    weight, old_weight = (F.try_divide(f"size_{t}", f"all_size_{t}") for t in ("now", "before"))
+    lead = F.coalesce(before, now) - percent("all_valid_before", "all_size_before")
+    return pairs.select(
+        "month_start",
+        "agency",
+        or_zero(weight * (now - before)).alias("quality_points"),
+        ((weight - old_weight) * lead).alias("mix_points"),
+    )
+
+
 def quality_alerts(
     contacts: DataFrame, base_days: int = 28, factor: int = 2, min_bad_rows: int = 3
 ) -> DataFrame:
@@ -115,6 +153,7 @@ def _unique_credits() -> dict[int, Column]:
     credits = {0: F.isnotnull("address")}
     for turn in range(len(CUBE_DIMENSIONS)):
         order = CUBE_DIMENSIONS[turn:] + CUBE_DIMENSIONS[:turn]
+        # The hash leads because sorting by a number is much faster than sorting by text.
         cells_of_address = Window.partitionBy("address_hash", "address").orderBy(*order)
         is_first = F.row_number().over(cells_of_address) == 1
         for size, name in enumerate(order):

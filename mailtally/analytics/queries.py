@@ -35,6 +35,11 @@ def agency_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return agencies.scorecard(read_table(spark, data_dir, "contacts"))
 
 
+def valid_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agency's part in the monthly change of the valid share, through quality and weight."""
+    return agencies.valid_share_shift(read_table(spark, data_dir, "contacts"))
+
+
 def quality_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline counts by agency, destination and activation, with all subtotals."""
     return agencies.quality_cube(read_table(spark, data_dir, "contacts"))

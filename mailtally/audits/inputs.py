@@ -44,6 +44,26 @@ def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values that differ from a commoner one only in case, accents or outer white space.
+
+    Reports group values as they are written, and filters respect accents, so such variants split
+    or hide rows. Each is listed with its rows and the ``usual_value`` to correct it to.
+    """
+    counts = (
+        rows.unpivot([], list(columns), "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("folded", F.collate(emails.strip(F.col("value")), "UNICODE_CI_AI"))
+    )
+    alike = Window.partitionBy("column_name", "folded").orderBy(F.desc("row_count"), "value")
+    return (
+        counts.withColumn("usual_value", F.first("value").over(alike))
+        .where(F.col("value") != F.col("usual_value"))
+        .drop("folded")
+    )
+
+
 def address_overlap(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Addresses and valid rows for each combination of sources in which some address occurs.
 

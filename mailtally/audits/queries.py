@@ -31,6 +31,12 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.profile_text(read_table(spark, data_dir, "contacts"), columns)
 
 
+def dimension_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of agencies, destinations and stages, each with the usual one."""
+    columns = ["agency", "destination", "activation"]
+    return inputs.spelling_variants(read_table(spark, data_dir, "contacts"), columns)
+
+
 def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many addresses the contacts, the referrals and the archive share or hold alone."""
     referrals = read_table(spark, data_dir, "referrals").withColumnRenamed("mail", "email")

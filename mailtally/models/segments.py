@@ -54,7 +54,7 @@ def _fit(vectors: DataFrame, k: int) -> KMeansModel:
     """Iterate to a fixed point, starting afresh in the rare case that a cluster ends up empty."""
     points = vectors.repartition(_TRAINING_PARTITIONS, "agency").sortWithinPartitions("agency")
     for seed in range(_MAX_ATTEMPTS):
-        model = KMeans(k=k, seed=seed, tol=0.0, maxIter=_MAX_ITERATIONS, initSteps=k).fit(points)
+        model = KMeans(k=k, seed=seed, tol=1e-9, maxIter=_MAX_ITERATIONS, initSteps=k).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return model
     raise RuntimeError(f"No start out of {_MAX_ATTEMPTS} gave {k} segments that are all in use")

@@ -1,7 +1,5 @@
 """The refresh: reduce the contacts to the five derived tables and publish them as one snapshot."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -37,6 +35,12 @@ from mailtally.workspace import materialize
 
 RECOMPUTED_DAYS = Table("recomputed_days", schema_of(metric_date=DATE))
 
+_ROLL_UPS = {
+    DAILY: metrics.daily_metrics,
+    DOMAINS: metrics.domain_counts,
+    HISTORY: metrics.address_history,
+}
+
 
 @dataclass(frozen=True)
 class RefreshOptions:
@@ -87,42 +91,32 @@ def stage_refresh(source: DataFrame, store: SnapshotStore, options: RefreshOptio
     draft = store.draft()
 
     def stage_merges() -> None:
-        with recomputed_metrics(contacts, options) as fresh:
-            merges = [partial(_stage_merge, draft, *item, options) for item in fresh.items()]
-            run_together(store.spark, merges)
+        fresh = recomputed_metrics(contacts, options)
+        merges = [partial(_stage_merge, draft, *item, options) for item in fresh.items()]
+        run_together(store.spark, merges)
 
     run_together(store.spark, [partial(stage_exports, draft, contacts, options), stage_merges])
     return draft
 
 
-@contextmanager
-def recomputed_metrics(
-    contacts: DataFrame, options: RefreshOptions
-) -> Iterator[dict[Table, DataFrame]]:
-    """The fresh rows of each wanted metric table. Within the block they share one source scan."""
+def recomputed_metrics(contacts: DataFrame, options: RefreshOptions) -> dict[Table, DataFrame]:
+    """The fresh rows of each wanted metric table.
+
+    Several tables roll up one written grain. The source is then scanned once, and the tables agree
+    with each other even if it changes meanwhile.
+    """
+    wanted = [table for table in options.tables if table in _ROLL_UPS]
     in_range = created_within(contacts, options.days)
-    has_daily = DAILY in options.tables
-    if has_daily:
+    if len(wanted) > 1:
+        grain = materialize(metrics.daily_grain(in_range, options.null_is_empty))
+    elif DAILY in wanted:
         grain = metrics.daily_grain(in_range, options.null_is_empty)
     else:
         grain = metrics.address_days(in_range)
-    roll_ups = {
-        DAILY: metrics.daily_metrics,
-        DOMAINS: metrics.domain_counts,
-        HISTORY: metrics.address_history,
-    }
-    fresh = {table: roll_ups[table](grain) for table in options.tables if table in roll_ups}
+    fresh = {table: _ROLL_UPS[table](grain) for table in wanted}
     if options.lifetime_history and HISTORY in fresh:
         fresh[HISTORY] = metrics.address_history(metrics.address_days(contacts))
-    if not has_daily or len(fresh) == 1:
-        yield fresh
-        return
-    try:
-        # Filled here, or the concurrent roll-ups would each set out to fill it.
-        grain.persist().count()
-        yield fresh
-    finally:
-        grain.unpersist()
+    return fresh
 
 
 def recomputed_keys(contacts: DataFrame) -> dict[Table, DataFrame]:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtally.functions.dates import DateRange
-from mailtally.operators.metrics import email_counts
+from mailtally.operators import metrics
 from mailtally.operators.slices import SliceFilter
 from mailtally.presets import REPORT_SLICE
 from mailtally.reports import history, requests
@@ -36,7 +36,7 @@ def detail_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_email_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each address occurs in the report's slice."""
-    return email_counts(_report_rows(spark, data_dir))
+    return metrics.email_counts(_report_rows(spark, data_dir))
 
 
 def range_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,18 +81,18 @@ def history_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five headline sums over all stored days."""
-    return _stored_report(spark, data_dir).totals()
+    """The five headline sums over all days of the contacts."""
+    return _rebuilt_report(spark, data_dir).totals()
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first and last stored day, which are the dashboard's default date range."""
-    return history.date_bounds(read_stored(spark, data_dir, DAILY))
+    """The first and last day of the contacts: the dashboard's default range after a rebuild."""
+    return history.date_bounds(metrics.daily_totals(read_table(spark, data_dir, "contacts")))
 
 
 def daily_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine stored daily measures in long form, for a line chart."""
-    return _stored_report(spark, data_dir).series()
+    """The nine daily measures of the contacts in long form, for a line chart."""
+    return _rebuilt_report(spark, data_dir).series()
 
 
 def top_domains_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,3 +133,10 @@ def _report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_report(spark: SparkSession, data_dir: str) -> history.HistoryReport:
     return history.HistoryReport(*(read_stored(spark, data_dir, table) for table in METRIC_TABLES))
+
+
+def _rebuilt_report(spark: SparkSession, data_dir: str) -> history.HistoryReport:
+    grain = metrics.daily_grain(read_table(spark, data_dir, "contacts"))
+    return history.HistoryReport(
+        metrics.daily_metrics(grain), metrics.domain_counts(grain), metrics.address_history(grain)
+    )

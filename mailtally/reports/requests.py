@@ -1,13 +1,11 @@
 """Answering a whole table of submitted dashboard filters in one job.
 
-Requests are parameters, so they are compiled into the plan instead of being joined to the rows: a
-join would pair every row with every request and compile each pattern once per pair. One scan tests
-up to ``REQUESTS_PER_SCAN`` requests, and a longer table simply takes more scans.
+Up to ``MAX_COMPILED_REQUESTS`` requests are compiled into the plan as values, so that one scan
+tests them all and each pattern is compiled once per task. A longer table is never fetched; it is
+joined to the rows by month instead.
 """
 
-from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
@@ -16,15 +14,17 @@ from pyspark.sql import functions as F
 from mailtally.functions import emails
 from mailtally.functions.dates import DateRange
 from mailtally.functions.numbers import or_zero
-from mailtally.functions.patterns import is_malformed
+from mailtally.functions.patterns import contains_pattern, is_malformed
 from mailtally.operators.contacts import classify
-from mailtally.operators.joins import union_all
+from mailtally.operators.joins import join_null_safe
 from mailtally.operators.ranking import top_per_group
 from mailtally.operators.slices import SliceFilter
 from mailtally.reports.filtered import KPI_COLUMNS, TOP_DOMAINS, TOP_DUPLICATES, summarise
 from mailtally.schemas import DIMENSIONS
 
-REQUESTS_PER_SCAN = 100
+MAX_COMPILED_REQUESTS = 100
+
+_JOIN_LANES = 64
 
 
 def is_rejected() -> Column:
@@ -33,16 +33,16 @@ def is_rejected() -> Column:
 
 
 def with_matches(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows in the slice of some well-formed request, with those requests in ``matches``.
+    """The rows in the slice of some well-formed request, with such requests in ``matches``.
 
-    Use ``each_request`` to unpack them. With several scans a row appears once for each.
+    A row may appear several times, but with each of its requests once. ``each_request`` unpacks it.
     """
+    well_formed = requests.where(~is_rejected())
+    fetched = well_formed.take(MAX_COMPILED_REQUESTS + 1)
+    if len(fetched) > MAX_COMPILED_REQUESTS:
+        return _match_by_join(rows, well_formed)
     # The ids are joined into text, as dropping nulls from an array would stop code generation.
-    scans = [
-        rows.withColumn("matches", F.concat_ws(" ", *map(_id_if_matched, batch)))
-        for batch in _batches(requests.where(~is_rejected()))
-    ]
-    matched = union_all(scans or [rows.withColumn("matches", F.lit(""))])
+    matched = rows.withColumn("matches", F.concat_ws(" ", *map(_id_if_matched, fetched)))
     # Unlike a filter, this drops the unmatched rows without testing every request a second time.
     unless_empty = F.explode(F.when(F.col("matches") != "", F.array("matches")))
     return matched.withColumn("matches", unless_empty)
@@ -54,18 +54,45 @@ def each_request(rows: DataFrame) -> DataFrame:
     return rows.withColumn("request_id", F.explode(ids)).drop("matches")
 
 
-def _batches(requests: DataFrame) -> Iterator[list[Row]]:
-    remaining = requests.toLocalIterator()
-    while batch := list(islice(remaining, REQUESTS_PER_SCAN)):
-        yield batch
-
-
 def _id_if_matched(request: Row) -> Column:
     patterns = {name: request[f"{name}_pattern"] for name in DIMENSIONS}
     chosen = SliceFilter(DateRange(request.start_date, request.end_date), **patterns)
     return F.when(chosen.condition(), str(request.request_id))
 
 
+def _match_by_join(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Test each row against the requests that cover its month. Months are salted into lanes."""
+
+    def overlaps(first: Column, last: Column) -> Column:
+        start, end = F.col("start_date"), F.col("end_date")
+        return (start.isNull() | (start <= last)) & (end.isNull() | (first <= end))
+
+    placed = rows.withColumns(
+        {
+            "month_start": F.trunc("created_at", "month"),
+            "lane": F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(_JOIN_LANES)),
+        }
+    )
+    month = F.col("month_start")
+    # The calendar bounds this list. Its null stands for the undated rows.
+    months = placed.agg(F.array_append(F.collect_set(month), F.lit(None).cast("date"))).scalar()
+    offers = (
+        requests.withColumn("months", months)
+        .withColumn("month_start", F.explode("months"))
+        .where(overlaps(month, F.last_day(month)))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_LANES - 1))))
+    )
+    passes = overlaps(F.col("created_at"), F.col("created_at"))
+    for name in DIMENSIONS:
+        pattern = F.col(f"{name}_pattern")
+        passes &= F.when(pattern != "", contains_pattern(name, pattern)).otherwise(True)
+    return (
+        join_null_safe(placed, offers.hint("shuffle_merge"), ["month_start", "lane"])
+        .where(passes)
+        .select(*rows.columns, F.col("request_id").cast("string").alias("matches"))
+    )
+
+
 def _counts_per_request(rows: DataFrame, *columns: str) -> DataFrame:
     """``row_count`` per request, address and further columns, partitioned by address.
 

@@ -1,7 +1,2 @@
-SELECT metric_date, variable, value::DOUBLE AS value
-FROM stored_daily UNPIVOT INCLUDE NULLS (
-    value FOR variable IN (
-        total_rows, with_email, valid_emails, invalid_emails, duplicates_extra_rows,
-        unique_valid_emails, sendable_emails, total_opens, total_clicks
-    )
-)
+WITH stored_daily AS ${metrics_daily}
+SELECT * FROM ${stored_series}

@@ -6,5 +6,5 @@ SELECT
     count(address) AS valid,
     count(address) AS sendable,
     count(DISTINCT address) AS unique_sendable
-FROM ${date_bounds} LEFT JOIN ${contact_rows} ON metric_date BETWEEN date_min AND date_max
+FROM ${stored_bounds} LEFT JOIN ${contact_rows} ON metric_date BETWEEN date_min AND date_max
 GROUP BY ALL

@@ -13,7 +13,6 @@ Result = TypeVar("Result")
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python line behind every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,7 +14,7 @@ from mailtally.workspace import materialize
 _SKETCHED_PARTS = 1_024
 
 # Percentiles are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 10_000
 
 
 def heavy_addresses(contacts: DataFrame, share: float = 0.001) -> DataFrame:

@@ -57,8 +57,9 @@ def answer_requests(summaries: DataFrame, requests: DataFrame) -> DataFrame:
     """
     has_locator = F.coalesce(F.col("locator_pattern") != "", F.lit(False))
     answerable = requests.where(~has_locator & ~is_rejected())
+    rows = summaries.withColumn("locator", F.lit(None).cast("string"))
     answers = (
-        each_request(with_matches(summaries, answerable))
+        each_request(with_matches(rows, answerable))
         .groupBy("request_id")
         .agg(F.sum("valid").alias("valid"), _estimate())
     )

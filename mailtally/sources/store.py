@@ -8,8 +8,8 @@ file that names the current folders::
     ROOT/snapshots/0000000007.json
 
 Readers therefore see all of a run or none of it, and a failed run needs no clean-up. Nothing is
-ever changed or deleted here; ``unused_folders`` lists what a retention job may remove. A store has
-one writer at a time.
+ever changed or deleted here; ``unused_folders`` lists what a retention job may remove, and of the
+snapshot files only the latest is needed. A store has one writer at a time.
 """
 
 import json

@@ -52,6 +52,7 @@ class Corrections(StreamJob):
         return self.output.read()
 
     def _rematch(self, batch: DataFrame, batch_id: int) -> None:
+        # The calendar bounds this set.
         days = {day for (day,) in batch.select("day").distinct().collect()}
         if not days:
             return

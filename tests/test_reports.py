@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from mailtally import catalog
+from mailtally.analytics.agencies import valid_share_shift
 from mailtally.audits import rejects, stored
 from mailtally.functions.dates import DateRange
 from mailtally.operators.contacts import map_columns
@@ -63,12 +64,19 @@ def test_a_single_page_agrees_with_the_whole_paging(spark, odd_dir):
 
 
 @pytest.mark.parametrize("name", ["request_kpis", "request_top_lists"])
-def test_requests_beyond_one_scan_are_all_answered(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(requests, "REQUESTS_PER_SCAN", 4)
+def test_too_many_requests_to_compile_are_joined(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(requests, "MAX_COMPILED_REQUESTS", 4)
     result = catalog.all_queries()[name](spark, odd_dir)
     assert_matches_sql(result, catalog.sql_definitions()[name], odd_dir)
 
 
+def test_the_agencies_account_for_the_whole_change_of_the_valid_share(spark):
+    shifts = valid_share_shift(map_columns(worked_source(spark))).collect()
+    assert {row.month_start for row in shifts} == {date(2025, 10, 1)}
+    explained = sum(row.quality_points + row.mix_points for row in shifts)
+    assert explained == pytest.approx(100 * (1 / 3 - 6 / 9))
+
+
 def test_undated_and_invalid_rows_are_quarantined_whole(spark, store):
     source = worked_source(spark)
     undated = rejects.quarantine_undated(rejects.parse_dates(source, "created_at"), store)
