@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mailtally.operators.contacts import MAX_PERSONAL_BOOKINGS, booked_rows, valid_rows
 from mailtally.operators.graph import connected_components
-from mailtally.operators.joins import with_group_totals
+from mailtally.operators.joins import with_group_totals, without_keys
 from mailtally.workspace import materialize
 
 # A booking code with more addresses than this is a dummy code or a large group.
@@ -23,7 +23,7 @@ def guest_clusters(
     would join strangers. Such addresses form parties of one.
     """
     pairs = materialize(valid_rows(contacts).select("address", "locator").distinct())
-    telling = flag_links(pairs, max_bookings, max_addresses).where("is_link")
+    telling = telling_pairs(pairs, overused_keys(pairs, max_bookings, max_addresses))
     # Linking each address to one member of its booking connects as much as all pairs would.
     first = F.min("address").over(Window.partitionBy("locator"))
     links = telling.select(first.alias("a"), F.col("address").alias("b")).where("a != b")
@@ -41,25 +41,23 @@ def guest_clusters(
     )
 
 
-def flag_links(
+def overused_keys(
     pairs: DataFrame,
     max_bookings: int = MAX_PERSONAL_BOOKINGS,
     max_addresses: int = MAX_PARTY_ADDRESSES,
 ) -> DataFrame:
-    """Add two flags to distinct pairs of ``address`` and ``locator``.
+    """In distinct pairs, the addresses with too many codes and the codes with too many addresses.
 
-    ``is_shared`` marks the addresses with too many booking codes. ``is_link`` marks the pairs that
-    say something about a guest: there is a code, and neither it nor the address is overused.
+    Each row has either an ``address`` or a ``locator``, and the ``count`` of its pairs.
     """
     limit = F.when(F.isnull("locator"), max_bookings).otherwise(max_addresses)
     sides = booked_rows(pairs).groupingSets([["address"], ["locator"]], "address", "locator")
-    # Once written, the list has a known size: Spark broadcasts it if it is small, and otherwise
-    # splits the hot keys of the two joins.
-    overused = materialize(sides.count().where(F.col("count") > limit))
+    return materialize(sides.count().where(F.col("count") > limit))
+
+
+def telling_pairs(pairs: DataFrame, overused: DataFrame) -> DataFrame:
+    """The pairs that say something about a guest: there is a code, and neither side is overused."""
+    pairs = booked_rows(pairs)
     for side in ("address", "locator"):
-        uses = overused.select(side, F.col("count").alias(f"{side}_uses"))
-        pairs = pairs.join(uses, side, "left")
-    is_shared = F.isnotnull("address_uses")
-    has_real_code = F.coalesce(F.col("locator") != "", F.lit(False)) & F.isnull("locator_uses")
-    flagged = pairs.withColumns({"is_shared": is_shared, "is_link": has_real_code & ~is_shared})
-    return flagged.drop("address_uses", "locator_uses")
+        pairs = without_keys(pairs, overused.select(side, "count").dropna(), side, weight="count")
+    return pairs

@@ -9,7 +9,7 @@ beyond doubt, is the share of true pairs of that kind (Elkan and Noto, KDD 2008)
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mailtally.cleanup.parties import flag_links
+from mailtally.cleanup.parties import overused_keys, telling_pairs
 from mailtally.functions import emails
 from mailtally.models.rates import chance, log_odds
 from mailtally.operators.contacts import valid_rows
@@ -36,7 +36,9 @@ def match_guests(contacts: DataFrame, store: SnapshotStore, threshold: float = 0
     profiles = _profiles(contacts)
     pairs = materialize(_compare(_candidates(profiles.where(~F.col("is_shared")))))
     model = store.replace("guest_model", _fit(pairs))
-    links = pairs.join(model.where(F.col("probability") > threshold), _EVIDENCE, "left_semi")
+    # The model has one row per combination of evidence, whatever the number of pairs.
+    convincing = F.broadcast(model.where(F.col("probability") > threshold))
+    links = pairs.join(convincing, _EVIDENCE, "left_semi")
     guests = with_group_totals(
         profiles.select("node", "email").join(connected_components(links), "node"),
         "component",
@@ -58,19 +60,25 @@ def _profiles(contacts: DataFrame) -> DataFrame:
         .groupBy("address", "locator")
         .agg(F.min(F.to_date("created_at")).alias("first_day"))
     )
+    overused = overused_keys(stays)
     email = F.col("email")
     mailbox = emails.untagged_mailbox(email)
-    # Only addresses with few bookings have links, so every collected list is short.
+    # An address with many bookings has no telling pair, so every collected list is short.
+    bookings = (
+        telling_pairs(stays, overused)
+        .groupBy("address")
+        .agg(F.collect_list("locator").alias("bookings"))
+    )
     addresses = (
-        flag_links(stays)
-        .groupBy(F.col("address").alias("email"), "is_shared")
-        .agg(
-            F.min("first_day").alias("first_day"),
-            F.collect_list(F.when(F.col("is_link"), F.col("locator"))).alias("bookings"),
-        )
+        stays.groupBy("address")
+        .agg(F.min("first_day").alias("first_day"))
+        .join(bookings, "address", "left")
+        .join(overused.select("address", F.lit(True).alias("is_shared")), "address", "left")
+        .withColumnRenamed("address", "email")
         .withColumns(
             {
-                "is_shared": F.col("is_shared") | emails.is_role(email),
+                "bookings": F.coalesce("bookings", F.array()),
+                "is_shared": F.isnotnull("is_shared") | emails.is_role(email),
                 "name": F.regexp_replace(mailbox, "[^a-z]", ""),
                 "digits": F.regexp_replace(mailbox, "[^0-9]", ""),
                 "domain": emails.domain(email),
@@ -91,18 +99,17 @@ def _candidates(people: DataFrame) -> DataFrame:
         F.array(*[F.xxhash64("name", *columns) for columns in agreements]),
         F.transform("bookings", lambda booking: F.xxhash64("name", booking)),
     )
-    members = people.where(F.col("namesakes") > 1).select("email", F.explode(blocks).alias("block"))
-    profile = F.struct(*people.columns)
+    members = people.where(F.col("namesakes") > 1).select(
+        F.struct(*people.columns).alias("b"), F.explode(blocks).alias("block")
+    )
     same_name = (
-        with_group_totals(members, "block", size="size", first=F.min("email"))
-        .where(F.col("first") != F.col("email"))
-        .select("first", "email")
+        with_group_totals(members, "block", size="size", a=F.min_by("b", "b.email"))
+        .where(F.col("a.email") != F.col("b.email"))
+        .select("a", "b")
         .distinct()
-        .join(people.select("email", profile.alias("b")), "email")
-        .join(people.select(F.col("email").alias("first"), profile.alias("a")), "first")
     )
     misspelt = one_edit_pairs(people, "email").where(F.col("a.name") != F.col("b.name"))
-    return same_name.select("a", "b").unionByName(misspelt)
+    return same_name.unionByName(misspelt)
 
 
 def _compare(pairs: DataFrame) -> DataFrame:

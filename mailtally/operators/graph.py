@@ -1,7 +1,7 @@
 """Following chains of any length in a number of passes that grows with their logarithm.
 
 Every pass is written to a working table. That keeps plans short, survives lost executors and
-leaves each join between two plain scans, where adaptive execution splits a node with many links.
+gives the joins a shape in which adaptive execution can split a node with many links.
 """
 
 from pyspark.sql import DataFrame
@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from mailtally.functions.numbers import or_zero
 from mailtally.workspace import materialize
 
+# Nodes with more links than this rank alike, so that chance decides along any long path.
+_TOP_DEGREE = 8
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected links ``a``, ``b`` with a ``component``.
 
     The label is some node of the component. The method is randomised contraction (Bögeholz, Brand
-    and Todor, ICDE 2020): every node takes the name of its neighbour with the lowest hash, itself
-    included, and links within a name vanish. No component is ever gathered in one task.
+    and Todor, ICDE 2020): every node takes the name of a nearby one, and links within a name
+    vanish. No component is ever gathered in one task.
     """
     renamings = []
     links = materialize(links.select("a", "b"))
     while not renamings or not links.isEmpty():
-        names = materialize(_lowest_neighbour(links, seed=len(renamings)))
+        names = _nearby_names(links, seed=len(renamings))
         renamings.append(names)
         links = materialize(_rename_ends(links, names))
 
@@ -34,14 +37,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
-    a_is_lower = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
-    return (
-        links.withColumn("lower", F.when(a_is_lower, F.col("a")).otherwise(F.col("b")))
-        .select(F.explode(F.array("a", "b")).alias("node"), "lower")
+def _nearby_names(links: DataFrame, seed: int) -> DataFrame:
+    """Each node with the one reached by twice moving to the best-ranked neighbour, or staying.
+
+    Nodes rank by their number of links and then at random, so a star collapses in one pass.
+    """
+    both_ends = F.explode(F.array("a", "b"))
+    degree = F.least(F.count("*"), F.lit(_TOP_DEGREE))
+    ranks = materialize(
+        links.select(both_ends.alias("near"))
+        .groupBy("near")
+        .agg((F.shiftleft(degree, 32) + F.hash("near", F.lit(seed))).alias("rank"))
+    )
+    moves = materialize(
+        links.withColumn("near", both_ends)
+        .join(ranks, "near")
+        .withColumn("node", both_ends)
         .groupBy("node")
-        .agg(F.min_by("lower", F.xxhash64("lower", F.lit(seed))).alias("component"))
+        .agg(F.max_by("near", "rank").alias("near"))
     )
+    return moves.join(moves.toDF("near", "component"), "near").select("node", "component")
 
 
 def _rename_ends(links: DataFrame, names: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mailtally.workspace import materialize
 
-# Together these bound what ``lookup`` broadcasts to 10 MB.
+# Together these bound the broadcast of hot keys to 10 MB.
 HOT_KEYS = 5_000
 MAX_HOT_ROW_BYTES = 2_000
 
@@ -42,17 +42,24 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFram
     aggregated by the same key.
     """
     values = [name for name in table.columns if name != key]
-    hot = (
+    tried = rows.join(_hot_part(table, key, weight).withColumn("_is_hot", F.lit(True)), key, "left")
+    is_settled = F.coalesce("_is_hot", F.isnull(key))
+    others = tried.where(~is_settled).select(rows.columns).join(table, key, "left")
+    return union_all([tried.where(is_settled), others]).select(*rows.columns, *values)
+
+
+def without_keys(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFrame:
+    """The anti-join counterpart of ``lookup``: rows of hot keys are dropped before any shuffle."""
+    return rows.join(_hot_part(table, key, weight), key, "left_anti").join(table, key, "left_anti")
+
+
+def _hot_part(table: DataFrame, key: str, weight: str) -> DataFrame:
+    return F.broadcast(
         table.where(F.col(weight) >= MIN_HOT_ROWS)
         .orderBy(F.desc(weight), key)
         .limit(HOT_KEYS)
         .where(F.octet_length(F.struct(*table.columns).cast("string")) <= MAX_HOT_ROW_BYTES)
-        .withColumn("_is_hot", F.lit(True))
     )
-    tried = rows.join(F.broadcast(hot), key, "left")
-    is_settled = F.coalesce("_is_hot", F.isnull(key))
-    others = tried.where(~is_settled).select(rows.columns).join(table, key, "left")
-    return union_all([tried.where(is_settled), others]).select(*rows.columns, *values)
 
 
 def with_group_totals(rows: DataFrame, key: str, size: str, **aggregates: Column) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mailtally import catalog
 from mailtally.analytics import agencies
+from mailtally.cleanup.parties import overused_keys, telling_pairs
 from mailtally.operators import joins
 from mailtally.operators.contacts import flag_duplicates
 from mailtally.operators.ranking import number_rows
@@ -93,6 +94,17 @@ def test_a_hot_address_and_null_keys_are_spread(spark, as_on_a_cluster):
     assert largest_partition_share(flagged) < 0.15
 
 
+def test_default_addresses_and_dummy_codes_are_dropped_by_broadcast(spark, as_on_a_cluster):
+    pairs = spark.range(0, 60_000, 1, 16).selectExpr(
+        "IF(id % 4 = 0, 'desk@a.ex', concat('g', id, '@a.ex')) AS address",
+        "CASE id % 4 WHEN 1 THEN 'WALKIN' WHEN 2 THEN '' ELSE string(id) END AS locator",
+    )
+    telling = telling_pairs(pairs, overused_keys(pairs))
+    assert_same_rows(telling.select("locator"), [(str(n),) for n in range(3, 60_000, 4)])
+    assert largest_partition_share(telling) < 0.1
+    assert plan_of(telling).count("BroadcastHashJoin LeftAnti") == 2
+
+
 def test_copies_of_one_row_are_spread_in_an_as_of_join(spark, as_on_a_cluster):
     rows = spark.range(0, 30_000, 1, 64).selectExpr(
         "'WALKIN' AS key",
