@@ -134,7 +134,7 @@ def _stream(arguments: argparse.Namespace, settings: Settings, session: SessionF
         job = kind(history.sparkSession, arguments.folder, history)
     else:
         job = kind(session(), arguments.folder)
-    feed = read_inbox(job.spark, arguments.inbox, INPUT_SCHEMAS["contact_feed"])
+    feed = read_inbox(job.spark, arguments.inbox, INPUT_SCHEMAS[job.reads])
     layout = StateLayout(arguments.state_partitions)
     if arguments.every:
         job.start(feed, layout, processingTime=arguments.every)

@@ -143,12 +143,8 @@ def booked_rows(contacts: DataFrame) -> DataFrame:
 
 
 def distinct_messages(feed: DataFrame, *columns: str) -> DataFrame:
-    """One row per message of a feed, in which repeated deliveries are exact copies.
-
-    On a stream the ids are remembered for good, so a copy is caught however late it comes.
-    """
-    messages = feed.select("message_id", *columns)
-    return messages.dropDuplicates(["message_id"]) if feed.isStreaming else messages.distinct()
+    """One row per message of a stored feed, in which repeated deliveries are exact copies."""
+    return feed.select("message_id", *columns).distinct()
 
 
 def flag_duplicates(contacts: DataFrame) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from mailtally.functions import emails
 from mailtally.functions.numbers import percent
-from mailtally.operators.contacts import distinct_messages, valid_rows
+from mailtally.operators.contacts import valid_rows
 from mailtally.operators.joins import union_all
 from mailtally.operators.metrics import address_days, domain_counts
 from mailtally.operators.ranking import top_per_group
 from mailtally.schemas import DATE, DOMAINS, DOUBLE, HISTORY, LONG, TEXT, TIME, Table, schema_of
 from mailtally.sources.store import SnapshotStore
+from mailtally.streaming.deliveries import first_deliveries
 from mailtally.streaming.runner import StreamJob
 from mailtally.streaming.upserts import UpsertTable
 
@@ -50,7 +51,7 @@ class TopDomains(AggregateStream):
     places = 10
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
-        return domain_counts(address_days(distinct_messages(feed, "email", "created_at")))
+        return domain_counts(address_days(first_deliveries(feed, "email", "created_at")))
 
     def result(self) -> DataFrame:
         order = [F.desc("cnt"), "domain"]
@@ -81,7 +82,7 @@ class AgencyWindows(AggregateStream):
         counts = [F.count_if(F.col("status") == s).alias(f"{s}_emails") for s in self.statuses]
         with_email = F.col("valid_emails") + F.col("invalid_emails")
         return (
-            distinct_messages(with_status, "received_at", "agency", "status")
+            first_deliveries(with_status, "received_at", "agency", "status")
             .groupBy(F.window("received_at", self.length, self.slide), "agency")
             .agg(F.count("*").alias("messages"), *counts)
             .withColumn("window_start", F.col("window.start"))
@@ -108,7 +109,7 @@ class RepeatBursts(AggregateStream):
     def aggregate(self, feed: DataFrame) -> DataFrame:
         slot = F.window("received_at", f"{self.gap.total_seconds():.0f} seconds")
         return (
-            valid_rows(distinct_messages(feed, "email", "received_at"))
+            valid_rows(first_deliveries(feed, "email", "received_at"))
             .groupBy(F.col("address").alias("email"), slot)
             .agg(
                 F.min("received_at").alias("first_at"),
@@ -157,7 +158,7 @@ class AddressHistory(HistoryStream):
     )
 
     def aggregate(self, feed: DataFrame) -> DataFrame:
-        sightings = address_days(distinct_messages(feed, "email", "created_at")).select(
+        sightings = address_days(first_deliveries(feed, "email", "created_at")).select(
             F.col("address").alias("email"),
             F.col("row_count").alias("occurrences"),
             F.col("metric_date").alias("first_seen"),

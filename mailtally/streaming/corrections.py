@@ -22,6 +22,9 @@ _LOG_SCHEMA = schema_of(
     message_id=LONG, locator=TEXT, agency=TEXT, address=TEXT, received=LONG, day=LONG
 )
 
+# Up to this size, a batch has only its own bookings matched again; a larger one, its whole days.
+MAX_BROADCAST_MESSAGES = 1_000_000
+
 
 class Corrections(StreamJob):
     """Keeps, for each unusable message, its booking's first valid message of the next 24 hours.
@@ -52,16 +55,19 @@ class Corrections(StreamJob):
         return self.output.read()
 
     def _rematch(self, batch: DataFrame, batch_id: int) -> None:
-        # The calendar bounds this set.
-        days = {day for (day,) in batch.select("day").distinct().collect()}
+        # The calendar bounds these counts.
+        messages_by_day = dict(batch.groupBy("day").count().collect())
+        days = set(messages_by_day)
         if not days:
             return
         batch.write.mode("append").partitionBy("day").parquet(self._log)
         # A new message can correct one of the day before, and be corrected on the day after.
         affected = days | {day - 1 for day in days}
         nearby = self._read_days(affected | {day + 1 for day in days})
-        touched = nearby.join(batch.select("locator").distinct(), "locator", "left_semi")
-        answers = match_corrections(touched).where(F.col("day").isin(affected))
+        if sum(messages_by_day.values()) <= MAX_BROADCAST_MESSAGES:
+            codes = F.broadcast(batch.select(F.xxhash64("locator").alias("code")))
+            nearby = nearby.join(codes, F.xxhash64("locator") == F.col("code"), "left_semi")
+        answers = match_corrections(nearby).where(F.col("day").isin(affected))
         self.output.upsert(answers, batch_id)
 
     def _read_days(self, days: set[int]) -> DataFrame:

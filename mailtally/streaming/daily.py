@@ -23,8 +23,12 @@ class DailyMetrics(StreamJob):
     default address to one task. So a single aggregation keeps two kinds of entry: the running
     totals of each day, and a marker for each address on each day. The markers that a batch creates
     are the day's additional unique addresses.
+
+    As in a batch refresh, every row counts, repeated ones too.
     """
 
+    reads = "contacts"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.store = SnapshotStore(spark, folder)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from mailtally.operators.contacts import distinct_messages
 from mailtally.schemas import DETAIL, LONG, schema_of
 from mailtally.sources.detail import with_month_folders
 from mailtally.sources.tables import INPUT_SCHEMAS
+from mailtally.streaming.deliveries import first_deliveries
 from mailtally.streaming.runner import StreamJob
 
 _DETAIL_SCHEMA = StructType([*schema_of(message_id=LONG), *DETAIL.schema])
@@ -21,8 +21,9 @@ class DetailIngest(StreamJob):
     """
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        dated = distinct_messages(with_month_folders(stream), *DETAIL.schema.names)
-        undated = stream.where(F.isnull("created_at")).dropDuplicates(["message_id"])
+        dated = first_deliveries(with_month_folders(stream), *DETAIL.schema.names)
+        content = stream.drop("message_id").columns
+        undated = first_deliveries(stream.where(F.isnull("created_at")), *content)
         writers = {
             "detail": dated.writeStream.partitionBy(*DETAIL.partition_by),
             "quarantine": undated.writeStream,
@@ -37,5 +38,5 @@ class DetailIngest(StreamJob):
 
     def quarantined(self) -> DataFrame:
         """The undated messages, whole."""
-        reader = self.spark.read.schema(INPUT_SCHEMAS["contact_feed"])
+        reader = self.spark.read.schema(INPUT_SCHEMAS[self.reads])
         return reader.parquet(f"{self.folder}/quarantine")

@@ -53,6 +53,9 @@ class StreamJob(ABC):
     A job that is started on the folder of an earlier one resumes it, losing and doubling nothing.
     """
 
+    # The input table whose schema the stream has.
+    reads = "contact_feed"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

@@ -11,6 +11,7 @@ from mailtally.operators.contacts import flag_duplicates
 from mailtally.operators.ranking import number_rows
 from mailtally.operators.timeline import fill_from_earlier
 from mailtally.session import session_settings
+from mailtally.streaming import corrections
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 
 QUERIES = catalog.all_queries()
@@ -123,6 +124,7 @@ def test_results_do_not_depend_on_which_keys_count_as_hot(spark, odd_dir, monkey
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
     monkeypatch.setattr(joins, "HOT_KEYS", 8)
     monkeypatch.setattr(agencies, "_TILE_SIDE", 3)
+    monkeypatch.setattr(corrections, "MAX_BROADCAST_MESSAGES", 0)
     assert_matches_sql(QUERIES[name](spark, odd_dir), catalog.sql_definitions()[name], odd_dir)
 
 

@@ -36,9 +36,9 @@ def deliver(spark, tmp_path):
     """Drops rows into an inbox as one file, and lets a job catch up."""
     inbox = tmp_path / "inbox"
 
-    def deliver_rows(job, rows, table="contact_feed", layout=SMALL):
-        write_rows(inbox / f"{len(list(inbox.glob('*')))}.parquet", table, rows)
-        job.catch_up(read_inbox(spark, str(inbox), INPUT_SCHEMAS[table]), layout)
+    def deliver_rows(job, rows, layout=SMALL):
+        write_rows(inbox / f"{len(list(inbox.glob('*')))}.parquet", job.reads, rows)
+        job.catch_up(read_inbox(spark, str(inbox), INPUT_SCHEMAS[job.reads]), layout)
         return job.result()
 
     return deliver_rows
@@ -56,16 +56,15 @@ def test_a_crash_between_output_and_commit_doubles_nothing(spark, deliver, odd_d
         history = [read_table(spark, odd_dir, "stored_history")] if needs_history else []
         return JOBS[name](spark, str(tmp_path / "job"), *history)
 
-    table = "contacts" if JOBS[name] is DailyMetrics else "contact_feed"
-    rows = odd_tables()[table]
-    deliver(new_job(), rows[:150], table)
-    deliver(new_job(), rows[150:400], table)
+    rows = odd_tables()[JOBS[name].reads]
+    deliver(new_job(), rows[:150])
+    deliver(new_job(), rows[150:400])
     # Without its commit record, Spark runs the second batch again although its output exists.
     commits = list(tmp_path.glob("job/checkpoints/*/commits/*1*"))
     assert commits
     for record in commits:
         record.unlink()
-    result = deliver(new_job(), rows[400:], table)
+    result = deliver(new_job(), rows[400:])
     assert_matches_sql(result, catalog.sql_definitions()[name], odd_dir)
 
 
@@ -74,7 +73,7 @@ def test_daily_table_is_current_after_every_batch_with_state_on_disk(spark, deli
 
     def counts_after(*contacts):
         rows = [{"email": email, "created_at": time} for email, time in contacts]
-        daily = deliver(job, rows, "contacts", StateLayout(partitions=2))
+        daily = deliver(job, rows, StateLayout(partitions=2))
         return rows_of(daily.selectExpr("year(metric_date)", "total_rows", "unique_valid_emails"))
 
     future = datetime(2052, 6, 15)
