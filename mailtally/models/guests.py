@@ -63,6 +63,7 @@ def _profiles(contacts: DataFrame) -> DataFrame:
     overused = overused_keys(stays)
     email = F.col("email")
     mailbox = emails.untagged_mailbox(email)
+    letters = F.regexp_replace(mailbox, "[^a-z]", "")
     # An address with many bookings has no telling pair, so every collected list is short.
     bookings = (
         telling_pairs(stays, overused)
@@ -79,7 +80,7 @@ def _profiles(contacts: DataFrame) -> DataFrame:
             {
                 "bookings": F.coalesce("bookings", F.array()),
                 "is_shared": F.isnotnull("is_shared") | emails.is_role(email),
-                "name": F.regexp_replace(mailbox, "[^a-z]", ""),
+                "name": F.when(letters != "", letters).otherwise(emails.mailbox(email)),
                 "digits": F.regexp_replace(mailbox, "[^0-9]", ""),
                 "domain": emails.domain(email),
             }

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from mailtally.functions.dates import utc_now
-from mailtally.functions.numbers import coerce_number, or_zero, total
+from mailtally.functions.numbers import coerce_number, total
 from mailtally.operators.contacts import classify, dated_rows
+from mailtally.operators.joins import union_all
 from mailtally.operators.merge import merge_daily
 from mailtally.operators.metrics import daily_measures
 from mailtally.schemas import DAILY
@@ -48,14 +49,13 @@ class DailyMetrics(StreamJob):
             return
         stored = draft.read(DAILY)
         is_day = F.isnull("marked")
+        totals = [total(name, is_day).alias(name) for name in _TOTALS]
+        unique = total("unique_valid_emails") + F.count_if(~is_day & F.col("is_new"))
         days = (
-            entries.groupBy("metric_date")
-            .agg(
-                *[total(name, is_day).alias(name) for name in _TOTALS],
-                F.count_if(~is_day & F.col("is_new")).alias("additional"),
-            )
-            .join(stored.select("metric_date", "unique_valid_emails"), "metric_date", "left")
-            .withColumn("unique_valid", or_zero("unique_valid_emails") + F.col("additional"))
+            union_all([entries, stored.select("metric_date", "unique_valid_emails")])
+            .groupBy("metric_date")
+            .agg(*totals, unique.alias("unique_valid"))
+            .where(F.col("total") > 0)
         )
         draft.write(DAILY, merge_daily(stored, daily_measures(days), utc_now()))
         draft.publish(batch_id=batch_id)

@@ -194,10 +194,12 @@ def test_guests_are_matched_but_namesakes_and_companions_are_not(spark, store):
             locator = booking if rng.random() < 0.8 else "WALKIN"
             rows.append(dict(email=email, locator=locator, created_at=time))
             time += timedelta(days=rng.randrange(20))
+    rows += [dict(email=f"{number}@numbers.ex", locator="N1") for number in (10203040, 98765)]
 
     result = guests.match_guests(frame(spark, "contacts", rows), store)
     matched = {row.email: row for row in result.collect()}
     assert matched["desk@default.ex"][1:] == ("desk@default.ex", 1, True)
+    assert matched["98765@numbers.ex"].guest_addresses == 1
 
     def pairs(group_of):
         groups = defaultdict(list)
