@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import os
 import sys
 from collections.abc import Callable, Mapping, Sequence
@@ -60,6 +61,9 @@ def main(
     except (ValueError, AnalysisException) as error:
         print(f"mailtally: error: {error}", file=sys.stderr)
         return 1
+    except KeyboardInterrupt:
+        print("mailtally: interrupted; the same command can be run again", file=sys.stderr)
+        return 130
     return 0
 
 
@@ -141,7 +145,11 @@ def _stream(arguments: argparse.Namespace, settings: Settings, session: SessionF
         job.spark.streams.awaitAnyTermination()
     else:
         job.catch_up(feed, layout)
-        job.result().show(truncate=60)
+        _deliver(job.result(), arguments.output)
+
+
+def _folders(_: argparse.Namespace, settings: Settings, session: SessionFactory) -> None:
+    print(json.dumps(_published(settings, session).folders, indent=1))
 
 
 def _unused(_: argparse.Namespace, settings: Settings, session: SessionFactory) -> None:
@@ -159,9 +167,12 @@ def _query(arguments: argparse.Namespace, _: Settings, session: SessionFactory)
     query = catalog.all_queries().get(arguments.name)
     if query is None:
         raise SettingsError(f"There is no query {arguments.name!r}; see the command 'list'")
-    rows = query(session(), arguments.data_dir)
-    if arguments.output:
-        rows.write.parquet(arguments.output)
+    _deliver(query(session(), arguments.data_dir), arguments.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         rows.show(truncate=60)
 
@@ -241,9 +252,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("inbox", help="the folder in which the feed's files land")
     command.add_argument("folder", help="the job's checkpoints and output; reuse it to resume")
-    command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
+    manner = command.add_mutually_exclusive_group()
+    manner.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'")
+    manner.add_argument("--output", help="a new folder for the result after catching up")
     command.add_argument("--state-partitions", type=int, metavar="N", help="for the first start")
 
+    add("folders", _folders, "print where the current tables lie, for readers without this library")
     add("unused", _unused, "list the store's folders that the current snapshot does not use")
     add("list", _list, "list the named queries")
 

@@ -47,7 +47,7 @@ class AggregateStream(StreamJob):
 class TopDomains(AggregateStream):
     """Each day's leading domains. All domains are counted, so a late riser has its full count."""
 
-    table = DOMAINS
+    table = Table("live_domains", DOMAINS.schema, DOMAINS.keys)
     places = 10
 
     def aggregate(self, feed: DataFrame) -> DataFrame:

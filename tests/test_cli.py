@@ -54,6 +54,8 @@ def test_refresh_then_report_and_export(run, store, tmp_path):
     assert json.loads(run("history", "--page", "0")[0])["email"] == "ana@a.example"
     assert len(run("export-csv", str(tmp_path / "csv"))) == 3
 
+    detail_folders = json.loads("".join(run("folders")))["detail"]
+    assert [folder.rpartition("/")[2] for folder in detail_folders] == ["month=10", "month=9"]
     assert run("unused") == []
     run("refresh", "--full-rebuild", "--end", "2025-09-30")
     assert store.current().read(DAILY).agg(F.max("metric_date")).first()[0] == date(2025, 10, 1)
