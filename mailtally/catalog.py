@@ -8,6 +8,7 @@ possible and with no thought for scale. The tests hold the Spark code to these d
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,19 +41,22 @@ def all_queries() -> dict[str, Query]:
 
 
 def sql_definitions() -> dict[str, str]:
-    """The SQL of each query that has any, as one statement over views of the input tables.
+    """The SQL of each query that has any, as one statement over views of the input tables."""
+    texts = _sql_files()
+    return {name: expand_sql(texts[name]) for name in all_queries() if name in texts}
 
-    In a file, ``${other}`` stands for the result of ``other.sql``.
-    """
+
+def expand_sql(sql: str) -> str:
+    """Replace each ``${other}`` with the text of ``other.sql``, as a subquery."""
+    return re.sub(r"\$\{(\w+)\}", lambda part: f"(\n{expand_sql(_sql_files()[part[1]])})", sql)
+
+
+@cache
+def _sql_files() -> dict[str, str]:
     folders = [resources.files(f"mailtally.{topic}") / "sql" for topic in TOPICS]
-    texts = {
+    return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for folder in folders
         if folder.is_dir()
         for file in folder.iterdir()
     }
-
-    def expand(name: str) -> str:
-        return re.sub(r"\$\{(\w+)\}", lambda part: f"(\n{expand(part[1])})", texts[name])
-
-    return {name: expand(name) for name in all_queries() if name in texts}

@@ -40,11 +40,13 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -
     assert len(got) == len(wanted), f"got {len(got)} rows, wanted {len(wanted)}"
 
 
-def run_sql(sql: str, data_dir: Path | str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a statement over the input tables of a data folder."""
+def run_sql(sql: str, data_dir: Path | str, **frames: DataFrame) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a statement over a data folder and some Spark results."""
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for name, frame in frames.items():
+            connection.register(name, frame.toArrow())
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
