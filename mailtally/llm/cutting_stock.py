@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# The linear program has at most this many rows. Lengths are rounded up to fit them.
-LENGTH_CLASSES = 512
+# The linear program has at most this many rows. With a larger capacity, lengths are rounded up.
+LENGTH_CLASSES = 2048
 
-# Pricing ends when the dual bound proves the solution this close to the optimum.
+# Pricing ends when the dual bound proves the solution within one sequence or this share of the
+# optimum, or after so many pivots. Every solution on the way places all pieces.
 _GAP = 2e-4
-_MAX_PRICINGS = 2_000
+_MAX_PIVOTS = 4_000
 _TINY = 1e-9
 
 
@@ -62,12 +63,12 @@ def solve_relaxation(
     """
     columns, uses = _first_fit(sizes, demands, capacity)
     inverse = np.linalg.inv(columns)
-    least = sizes @ demands / capacity
-    for _ in range(_MAX_PRICINGS if len(sizes) else 0):
+    least, pivots = sizes @ demands / capacity, 0
+    while len(sizes) and pivots < _MAX_PIVOTS:
         prices = inverse.sum(axis=0)
         fillings = _best_fillings(sizes, prices, capacity)
         least = max(least, uses.sum() / prices[fillings[0]].sum())
-        if uses.sum() <= least * (1 + _GAP):
+        if uses.sum() <= least * (1 + _GAP) + 1:
             break
         for filling in fillings:
             gain = prices[filling].sum() - 1
@@ -83,6 +84,7 @@ def solve_relaxation(
             inverse[leaving], uses[leaving] = row, step
             columns[:, leaving] = np.bincount(filling, minlength=len(sizes))
             prices -= gain * row
+            pivots += 1
     return columns, uses
 
 

@@ -70,8 +70,8 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 def _equal_sets(sketches: DataFrame) -> DataFrame:
     """Links from each document ``a`` to the first one, ``b``, that has the same ``digest``."""
     sets = sketches.select("digest", F.col("doc_id").alias("a"))
-    grouped = with_group(sets, "digest", "a", F.col("rows") > 1, rows=F.count("*"), b=F.min("a"))
-    return grouped.where("a != b").drop("rows")
+    grouped = with_group(sets, "digest", "a", F.col("size") > 1, size=F.count("*"), b=F.min("a"))
+    return grouped.where("a != b").drop("size")
 
 
 def _similar_sets(docs: DataFrame, sketches: DataFrame, settings: MinHash) -> DataFrame:
