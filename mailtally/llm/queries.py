@@ -8,14 +8,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally.llm.decontamination import contamination
+from mailtally.llm.html_extraction import extract_pages, fit_page_model
 from mailtally.llm.inverted_index import build_index
+from mailtally.llm.language_id import fit_languages, identify_languages
+from mailtally.llm.licence_scan import scan_licences
 from mailtally.llm.minhash import MinHash
 from mailtally.llm.near_duplicates import duplicate_groups
 from mailtally.llm.packing import cut_pieces, place_pieces
 from mailtally.llm.personal_data import KINDS, find_personal_data
+from mailtally.llm.quality_classifier import fit_quality_model, score_documents
 from mailtally.llm.quality_rules import fit_line_model, judge_documents
+from mailtally.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
 from mailtally.sources.tables import read_source
 
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a scorer that the corpus's own weak labels have trained."""
+    docs = read_source(spark, data_dir, "documents")
+    return score_documents(docs, fit_quality_model(docs))
+
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word and repeat counts, its share of content lines, and its verdict."""
@@ -25,6 +43,45 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.drop("boilerplate_lines")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page is allowed or blocked, by ``URL_RULES`` or else by its URL's words."""
+    pages = read_source(spark, data_dir, "pages")
+    return judge_urls(pages, fit_url_model(pages), URL_RULES)
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licences: where it names one, and all that names and notices show."""
+
+    def listed(labels: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    scanned = scan_licences(read_source(spark, data_dir, "documents"))
+    return scanned.withColumn("names", F.filter("finds", lambda find: find["is_name"])).select(
+        "doc_id",
+        "n_words",
+        _count("names").alias("n_base"),
+        F.array_min("names.start").alias("first_word"),
+        F.array_max("names.start").alias("last_word"),
+        listed("names.label").alias("base_labels"),
+        listed("finds.label").alias("labels"),
+        F.coalesce(F.array_max("finds.coverage"), F.lit(0.0)).alias("score"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text."""
+    pages = read_source(spark, data_dir, "pages")
+    return extract_pages(pages, fit_page_model(pages))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language. A fifth is held out of training, to judge it by."""
+    docs = read_source(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
+    identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out, "lang_pred", "score")
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document, with a checksum of its ids and its place in a sequence."""
     pieces = cut_pieces(read_source(spark, data_dir, "documents"))
