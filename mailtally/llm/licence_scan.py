@@ -116,19 +116,23 @@ class _Scanner:
                         matches[template, end - size, template_end - size] = size
 
     def _finds(self, matches: dict[tuple, int]) -> list[_Find]:
-        names, by_notice = [], defaultdict(list)
+        finds, by_notice = [], defaultdict(list)
         for (template, start, template_start), size in sorted(matches.items()):
             if template < self.names:
-                names.append(_Find(self.templates[template].label, True, start, start + size, 1.0))
+                finds.append(_Find(self.templates[template].label, True, start, start + size, 1.0))
             else:
                 by_notice[template].append(_Chain(size, start, start + size, template_start + size))
-        notices = [
-            _Find(self.templates[template].label, False, chain.start, chain.end, coverage)
+        chains = [
+            (chain.covered / self.sizes[template], chain, self.templates[template].label)
             for template, pieces in by_notice.items()
             for chain in _chains(pieces)
-            if (coverage := chain.covered / self.sizes[template]) >= MIN_COVERAGE
         ]
-        return sorted(names + _without_overlaps(notices), key=lambda find: (find.start, find))
+        taken = set()
+        for coverage, chain, label in sorted(chains, reverse=True):
+            if coverage >= MIN_COVERAGE and taken.isdisjoint(words := range(chain.start, chain.end)):
+                taken.update(words)
+                finds.append(_Find(label, False, chain.start, chain.end, coverage))
+        return sorted(finds, key=lambda find: (find.start, find))
 
 
 def _chains(matches: list[_Chain]) -> Iterator[_Chain]:
@@ -144,12 +148,3 @@ def _chains(matches: list[_Chain]) -> Iterator[_Chain]:
                 best = max(best, match._replace(covered=chain.covered + gain, start=chain.start))
         within_reach.append(best)
         yield best
-
-
-def _without_overlaps(finds: list[_Find]) -> list[_Find]:
-    kept, taken = [], set()
-    for find in sorted(finds, key=lambda find: (-find.coverage, find.start - find.end, find)):
-        if taken.isdisjoint(words := range(find.start, find.end)):
-            taken.update(words)
-            kept.append(find)
-    return kept

@@ -53,10 +53,10 @@ _PRIOR_WEIGHTS = {
     "function_words": 1.0,
     "capitalised": -1.0,
     "letterless": -4.0,
-    "symbols": -6.0,
+    "symbols": -12.0,
     "shouted": -3.0,
-    "exclaimed": -4.0,
-    "echoes": -6.0,
+    "exclaimed": -6.0,
+    "echoes": -12.0,
     "repeated_windows": -2.0,
     "repeated_line": -4.0,
     "notice": -4.0,
