@@ -1,12 +1,11 @@
 """Forecasting each agency's daily number of valid emails.
 
-A forecast is the recent daily volume of all agencies, times a weekday factor, times the agency's
-share. Volume moves within weeks and is measured on many rows. A small agency's share is measured on
-few rows but moves slowly, so it is taken from a longer, gently discounted history.
+A forecast starts from the agency's own recent daily mean, and two corrections are learned. If its
+last days clearly differ from that mean, as after growth, a stop or a bulk import, the level moves
+part of the way there. And the level is dealt to the weekdays as in the agency's whole history,
+shrunken towards the pattern of all agencies. No row is clipped or left out.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,65 +17,78 @@ from mailtally.operators.contacts import dated_rows
 from mailtally.operators.joins import join_null_safe
 from mailtally.workspace import materialize
 
-HISTORY_DAYS = 364
-VOLUME_DAYS = 56
-SHARE_HALF_LIFE_DAYS = 45
-WEEKDAY_PRIOR_ROWS = 100
+LEVEL_DAYS = 56
 
-# A day above this multiple of its agency's median is a bulk import, and counts only up to there.
-SPIKE_FACTOR = 10
+# A shift of the level must exceed this many standard errors, and is followed this far at most.
+SHIFT_ERRORS = 3
+SHIFT_WEIGHT = 0.7
 
+# Days vary by about this share of their level, beyond the chance of single rows.
+DAY_VARIATION = 0.3
 
-def forecast_valid_emails(contacts: DataFrame, start: date, horizon: int = 28) -> DataFrame:
+# The weekday pattern of all agencies counts like this many rows of an agency's own.
+WEEKDAY_PRIOR_ROWS = 300
+
+_WEEK = range(7)
+
+
+def forecast_valid_emails(
+    contacts: DataFrame, start: date, horizon: int = 28, level_days: int = LEVEL_DAYS
+) -> DataFrame:
     """The ``forecast`` and the ``actual`` valid rows per agency, for the days from ``start``.
 
     Only rows before ``start`` inform the forecast, and only agencies with such a row get one.
     """
-    age = F.col("age")
-    counts = (
+    counts = materialize(
         dated_rows(contacts.where(emails.is_valid(F.col("email"))))
         .groupBy("agency", "metric_date")
         .agg(F.count("*").alias("actual"))
-        .withColumn("age", F.datediff(F.lit(start), "metric_date"))
-    )
-    in_history = age.between(1, HISTORY_DAYS)
-    usual = F.median(F.when(in_history, F.col("actual"))).over(Window.partitionBy("agency"))
-    counts = materialize(
-        counts.withColumn("seen", F.when(in_history, F.least("actual", usual * SPIKE_FACTOR)))
     )
-
-    volume_by_age = dict(counts.where(in_history).groupBy("age").sum("seen").collect())
-    all_discounted = sum(rows * _discount(days) for days, rows in sorted(volume_by_age.items()))
-    share = total(F.col("seen") * _discount(age)) / (all_discounted or 1)
-    volumes = F.lit(_expected_volumes(volume_by_age, horizon))
+    past = counts.withColumn("age", F.datediff(F.lit(start), "metric_date")).where("age > 0")
     forecasts = (
-        counts.where(age > 0)
-        .groupBy("agency")
-        .agg(share.alias("share"))
-        .select("*", F.posexplode(volumes).alias("ahead", "volume"))
-        .withColumn("metric_date", F.date_add(F.lit(start), F.col("ahead")))
+        _with_weekday_factors(_agency_habits(past, level_days))
+        .withColumn("ahead", F.explode(F.lit(list(range(horizon)))))
+        .select(
+            "agency",
+            F.date_add(F.lit(start), F.col("ahead")).alias("metric_date"),
+            (_level() * F.col("factors")[F.col("ahead") % 7]).alias("forecast"),
+        )
     )
     return join_null_safe(forecasts, counts, ["agency", "metric_date"], "left").select(
-        "agency",
-        "metric_date",
-        or_zero("actual").alias("actual"),
-        (F.col("share") * F.col("volume")).alias("forecast"),
+        "agency", "metric_date", or_zero("actual").alias("actual"), "forecast"
     )
 
 
-def _discount(age: float | Column) -> float | Column:
-    return 0.5 ** (age / SHARE_HALF_LIFE_DAYS)
+def _agency_habits(past: DataFrame, level_days: int) -> DataFrame:
+    """Each agency's daily ``mean``, its ``latest`` week's median and its rows by ``weekdays``.
+
+    Since whole days vary, a week's rows tell less and less about weekdays the more of them there
+    are. They are weighted down to that effective number, so that no single week sets the pattern.
+    """
+    age = F.col("age")
+    week_rows = F.sum("actual").over(Window.partitionBy("agency", F.floor((age - 1) / 7)))
+    weighted = past.withColumn("evidence", F.col("actual") / (1 + week_rows * DAY_VARIATION**2 / 7))
+    last_week = F.array(*(total("actual", age == day + 1) for day in _WEEK))
+    weekdays = F.array(*(total("evidence", F.pmod(-age, F.lit(7)) == day) for day in _WEEK))
+    return weighted.groupBy("agency").agg(
+        (total("actual", age <= level_days) / level_days).alias("mean"),
+        F.sort_array(last_week)[3].alias("latest"),
+        weekdays.alias("weekdays"),
+    )
+
 
+def _with_weekday_factors(habits: DataFrame) -> DataFrame:
+    own = [F.col("weekdays")[day] for day in _WEEK]
+    pooled = [rows + WEEKDAY_PRIOR_ROWS / 7 for rows in habits.agg(*map(total, own)).first()]
+    shrunken = [own[day] + WEEKDAY_PRIOR_ROWS * pooled[day] / sum(pooled) for day in _WEEK]
+    daily = (sum(own) + WEEKDAY_PRIOR_ROWS) / 7
+    return habits.withColumn("factors", F.array(*(rows / daily for rows in shrunken)))
 
-def _expected_volumes(volume_by_age: Mapping[int, float], horizon: int) -> list[float]:
-    """The expected rows of all agencies on each coming day, from the totals of the past days."""
-    ages = range(1, max(volume_by_age, default=1) + 1)
-    recent = [volume_by_age.get(age, 0.0) for age in ages[:VOLUME_DAYS]]
-    level = sum(recent) / len(recent)
 
-    daily_mean = sum(volume_by_age.values()) / len(ages)
-    observed, expected = (defaultdict(lambda: WEEKDAY_PRIOR_ROWS) for _ in range(2))
-    for age in ages:
-        observed[-age % 7] += volume_by_age.get(age, 0.0)
-        expected[-age % 7] += daily_mean
-    return [level * observed[ahead % 7] / expected[ahead % 7] for ahead in range(horizon)]
+def _level() -> Column:
+    """The mean, moved towards the latest median by the part of their gap that is not chance."""
+    mean = F.col("mean")
+    gap = F.col("latest") - mean
+    # The median of seven days has a little over a fifth of the variance of one.
+    chance = SHIFT_ERRORS**2 * 0.21 * (mean + (DAY_VARIATION * mean) ** 2 / 2 + 0.5)
+    return mean + F.when(gap**2 > chance, SHIFT_WEIGHT * (gap - chance / gap)).otherwise(0)

@@ -119,6 +119,37 @@ def test_the_forecast_beats_the_recent_mean_despite_a_bulk_import(spark):
     assert_same_rows(blinded.drop("actual"), result.drop("actual"))
 
 
+@pytest.mark.parametrize(
+    "rows_by_age",
+    [
+        lambda age: 40 if age <= 120 else 1,
+        lambda age: 30 * (age <= 60),
+        lambda age: 30 * (age <= 20),
+        lambda age: 30 * (age > 20),
+        lambda age: 15_000 if age == 30 else 1,
+        lambda age: 15_000 if age == 2 else 0,
+    ],
+    ids=["grown", "new", "very new", "stopped", "bulk import", "nothing but an import"],
+)
+def test_the_forecast_keeps_up_with_an_agency_that_changes(spark, rows_by_age):
+    rng = random.Random(1)
+    start = date(2025, 10, 1)
+    ages = range(-27, 330)
+    days = [("changing", age, rows_by_age(age)) for age in ages]
+    days += [(str(n), age, rng.randrange(5 if age % 7 else 8)) for n in range(20) for age in ages]
+    contacts = spark.createDataFrame(days, "agency string, age int, n int").selectExpr(
+        "agency",
+        f"date_sub('{start}', age) AS created_at",
+        "explode(array_repeat('a@a.ex', n)) email",
+    )
+    recent = Counter()
+    for agency, age, rows in days:
+        recent[agency] += rows * (0 < age <= 56)
+    result = forecast.forecast_valid_emails(contacts, start).collect()
+    error = sum((day.forecast - day.actual) ** 2 for day in result)
+    assert error <= 1.05 * sum((recent[day.agency] / 56 - day.actual) ** 2 for day in result)
+
+
 def habit_rows(habits):
     """Twenty rows per agency, with the given numbers of empty, invalid and repeated emails."""
     return [
