@@ -12,6 +12,7 @@ from mailtally.schemas import LONG, TEXT, Table, schema_of
 from mailtally.sources.store import SnapshotStore
 from mailtally.streaming.runner import StreamJob
 from mailtally.streaming.upserts import UpsertTable
+from mailtally.workspace import materialize
 
 CORRECTIONS = Table(
     "corrections",
@@ -22,9 +23,6 @@ _LOG_SCHEMA = schema_of(
     message_id=LONG, locator=TEXT, agency=TEXT, address=TEXT, received=LONG, day=LONG
 )
 
-# Up to this size, a batch has only its own bookings matched again; a larger one, its whole days.
-MAX_BROADCAST_MESSAGES = 1_000_000
-
 
 class Corrections(StreamJob):
     """Keeps, for each unusable message, its booking's first valid message of the next 24 hours.
@@ -55,18 +53,17 @@ class Corrections(StreamJob):
         return self.output.read()
 
     def _rematch(self, batch: DataFrame, batch_id: int) -> None:
-        # The calendar bounds these counts.
-        messages_by_day = dict(batch.groupBy("day").count().collect())
-        days = set(messages_by_day)
+        # The calendar bounds this set.
+        days = {row.day for row in batch.select("day").distinct().collect()}
         if not days:
             return
         batch.write.mode("append").partitionBy("day").parquet(self._log)
         # A new message can correct one of the day before, and be corrected on the day after.
         affected = days | {day - 1 for day in days}
         nearby = self._read_days(affected | {day + 1 for day in days})
-        if sum(messages_by_day.values()) <= MAX_BROADCAST_MESSAGES:
-            codes = F.broadcast(batch.select(F.xxhash64("locator").alias("code")))
-            nearby = nearby.join(codes, F.xxhash64("locator") == F.col("code"), "left_semi")
+        # Once written, the codes have a known size, and Spark can split a dummy code's rows.
+        codes = materialize(batch.select("locator").distinct())
+        nearby = nearby.join(codes, "locator", "left_semi")
         answers = match_corrections(nearby).where(F.col("day").isin(affected))
         self.output.upsert(answers, batch_id)
 

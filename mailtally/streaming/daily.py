@@ -3,27 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import DecimalType
 
 from mailtally.functions.dates import utc_now
 from mailtally.functions.numbers import coerce_number, total
-from mailtally.operators.contacts import classify, dated_rows
+from mailtally.operators.contacts import classify, dated_rows, valid_rows
 from mailtally.operators.joins import union_all
 from mailtally.operators.merge import merge_daily
 from mailtally.operators.metrics import daily_measures
-from mailtally.schemas import DAILY
+from mailtally.schemas import DAILY, DATE, LONG, Table, schema_of
 from mailtally.sources.store import SnapshotStore
+from mailtally.streaming.deliveries import first_sightings
 from mailtally.streaming.runner import StreamJob
 
-_TOTALS = ("total", "with_email", "valid", "opens", "clicks")
+# The daily table has its sums as doubles, which could not be carried on exactly.
+RUNNING_TOTALS = Table(
+    "running_totals",
+    schema_of(
+        metric_date=DATE,
+        **dict.fromkeys(("total", "with_email", "valid", "unique_valid"), LONG),
+        **dict.fromkeys(("opens", "clicks"), DecimalType(38, 6)),
+    ),
+    keys=("metric_date",),
+)
 
 
 class DailyMetrics(StreamJob):
     """Upserts the changed days after every batch, with unique counts that are exact across batches.
 
-    A stream cannot count distinct values, and dropping duplicates first would send all rows of a
-    default address to one task. So a single aggregation keeps two kinds of entry: the running
-    totals of each day, and a marker for each address on each day. The markers that a batch creates
-    are the day's additional unique addresses.
+    The stream's state is a bare marker for each address on each day, and the markers that a batch
+    creates are its additional unique addresses. Everything else simply adds up, so a batch is added
+    to running totals in the store. They are published together with the batch's number, by which a
+    batch that Spark runs again is recognised.
 
     As in a batch refresh, every row counts, repeated ones too.
     """
@@ -35,49 +46,35 @@ class DailyMetrics(StreamJob):
         self.store = SnapshotStore(spark, folder)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        writer = _changed_entries(stream).writeStream.outputMode("update")
+        writer = _additions(stream).writeStream
         return {DAILY.name: writer.foreachBatch(self._upsert_days)}
 
     def result(self) -> DataFrame:
         return self.store.current().read(DAILY).drop(*DAILY.stamps)
 
-    def _upsert_days(self, entries: DataFrame, batch_id: int) -> None:
+    def _upsert_days(self, additions: DataFrame, batch_id: int) -> None:
         draft = self.store.draft()
         if batch_id <= draft.base.notes.get("batch_id", -1):
             # Published before the stop. The batch must still run, or its state would be missing.
-            entries.write.format("noop").mode("append").save()
+            additions.write.format("noop").mode("append").save()
             return
-        stored = draft.read(DAILY)
-        is_day = F.isnull("marked")
-        totals = [total(name, is_day).alias(name) for name in _TOTALS]
-        unique = total("unique_valid_emails") + F.count_if(~is_day & F.col("is_new"))
-        days = (
-            union_all([entries, stored.select("metric_date", "unique_valid_emails")])
-            .groupBy("metric_date")
-            .agg(*totals, unique.alias("unique_valid"))
-            .where(F.col("total") > 0)
-        )
-        draft.write(DAILY, merge_daily(stored, daily_measures(days), utc_now()))
+        both = union_all([additions, draft.read(RUNNING_TOTALS)])
+        sums = [total(name).alias(name) for name in RUNNING_TOTALS.values]
+        draft.write(RUNNING_TOTALS, both.groupBy("metric_date").agg(*sums))
+        fresh = daily_measures(draft.read(RUNNING_TOTALS))
+        draft.write(DAILY, merge_daily(draft.read(DAILY), fresh, utc_now()))
         draft.publish(batch_id=batch_id)
 
 
-def _changed_entries(contacts: DataFrame) -> DataFrame:
-    # In a stream this is the time of the batch, which Spark records and reuses in a replay.
-    batch_time = F.current_timestamp()
-    entry_keys = F.array_distinct(F.array(F.lit(None), "address"))
-    return (
-        classify(dated_rows(contacts))
-        .withColumns({name: coerce_number(F.col(name)) for name in ("opens", "clicks")})
-        .withColumn("batch_time", batch_time)
-        .withColumn("marked", F.explode(entry_keys))
-        .groupBy("metric_date", "marked")
-        .agg(
-            F.count("*").alias("total"),
-            F.count_if("has_email").alias("with_email"),
-            F.count("address").alias("valid"),
-            F.sum("opens").alias("opens"),
-            F.sum("clicks").alias("clicks"),
-            F.min("batch_time").alias("first_batch"),
-        )
-        .withColumn("is_new", F.col("first_batch") == batch_time)
+def _additions(contacts: DataFrame) -> DataFrame:
+    """What each row, and each first sighting of an address on a day, adds to its day's totals."""
+    rows = classify(dated_rows(contacts)).select(
+        "metric_date",
+        F.lit(1).alias("total"),
+        F.col("has_email").cast("int").alias("with_email"),
+        F.isnotnull("address").cast("int").alias("valid"),
+        *(coerce_number(F.col(name)).alias(name) for name in ("opens", "clicks")),
     )
+    sightings = valid_rows(dated_rows(contacts)).select("metric_date", "address")
+    firsts = first_sightings(sightings, *sightings.columns)
+    return union_all([rows, firsts.select("metric_date", F.lit(1).alias("unique_valid"))])

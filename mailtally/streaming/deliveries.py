@@ -1,4 +1,4 @@
-"""Counting each message of a live feed once."""
+"""Letting each message of a live feed, or each value of some other key, pass once."""
 
 from collections.abc import Iterator
 
@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame
 
 
 def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
-    """The ``message_id`` and the given columns of each message, the first time that it arrives.
+    """The ``message_id`` and the given columns of each message, the first time that it arrives."""
+    return first_sightings(feed.select("message_id", *columns), "message_id")
 
-    Ids are remembered for good, so a copy is caught however late it comes. Spark's streaming
-    deduplication shuffles every row, so a sender stuck on one message would swamp a single task.
+
+def first_sightings(stream: DataFrame, *keys: str) -> DataFrame:
+    """The first row of each key.
+
+    Keys are remembered for good, so a copy is caught however late it comes. Spark's streaming
+    deduplication shuffles every row, so a key that floods the stream would swamp a single task.
     Copies are therefore thinned out first, where they are read.
     """
 
     # Defined here, it is sent to the executors whole and they need not have this package.
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, first_rows = np.unique(batch["message_id"], return_index=True)
-            yield batch.take(first_rows)
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
 
-    messages = feed.select("message_id", *columns)
-    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["message_id"])
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))

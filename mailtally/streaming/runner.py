@@ -20,10 +20,6 @@ _ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A table of at most this many input splits is small enough to keep its state on the heap.
-_SMALL_TABLE_SPLITS = 8
-_MIN_STATE_PARTITIONS = 4
-
 _STARTING = threading.Lock()
 
 
@@ -32,16 +28,16 @@ class StateLayout:
     """How a stream keeps its state. Spark fixes this at the first start of a checkpoint.
 
     No job here drops a row for being late, so none has a watermark and state grows with the number
-    of distinct keys. By default it therefore lives in RocksDB, on the executors' disks.
+    of distinct keys. It therefore always lives in RocksDB, on the executors' disks. Without
+    ``partitions``, it is divided like the session's shuffles.
     """
 
     partitions: int | None = None
-    on_disk: bool = True
 
     def settings(self) -> dict[str, str]:
         """The session settings that bring the layout about."""
         sizing = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
-        return sizing | (_ROCKSDB if self.on_disk else {})
+        return sizing | _ROCKSDB
 
 
 DEFAULT_LAYOUT = StateLayout()
@@ -101,14 +97,14 @@ def read_inbox(
     return reader.options(maxFileAge="36500d", recursiveFileLookup=True).parquet(folder)
 
 
-def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> DataFrame:
+def replay(
+    job: StreamJob, rows: DataFrame, deliveries: int = 3, layout: StateLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Feed a stored table through a job, e.g. to backfill it, and return the job's result.
 
     Each row goes to one delivery at random, so repeated messages are parted and time runs out of
     order. The job stops after every delivery and resumes from its checkpoint for the next.
     """
-    splits = rows.rdd.getNumPartitions()
-    layout = StateLayout(max(splits, _MIN_STATE_PARTITIONS), on_disk=splits > _SMALL_TABLE_SPLITS)
     folder = new_folder(job.spark, "replay")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
     dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))

@@ -1,5 +1,6 @@
 """Stream jobs under stops, replays and awkward orders of arrival. All messages are made up."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,12 +12,12 @@ from mailtally.streaming import aggregates
 from mailtally.streaming.corrections import Corrections
 from mailtally.streaming.daily import DailyMetrics
 from mailtally.streaming.ingest import DetailIngest
-from mailtally.streaming.runner import StateLayout, read_inbox
+from mailtally.streaming.runner import StateLayout, read_inbox, replay
 from mailtally.streaming.upserts import UpsertTable
 from tests.compare import assert_matches_sql, rows_of
 from tests.samples import frame, odd_tables, write_rows
 
-SMALL = StateLayout(partitions=2, on_disk=False)
+SMALL = StateLayout(partitions=2)
 NOON = datetime(2025, 11, 1, 12)
 
 JOBS = {
@@ -83,6 +84,29 @@ def test_daily_table_is_current_after_every_batch_with_state_on_disk(spark, deli
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_unique_counts_do_not_depend_on_the_clock(spark, deliver, tmp_path):
+    job = DailyMetrics(spark, str(tmp_path / "job"))
+    contact = {"email": "a@a.ex", "created_at": NOON}
+    deliver(job, [contact])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="division by zero"):
+        patch.setattr(job, "_upsert_days", lambda *_: 1 / 0)
+        deliver(job, [contact])
+    # The batch that failed is planned already, and is now given a time long before the first.
+    offsets = tmp_path / "job/checkpoints/daily/offsets"
+    planned = (offsets / "1").read_text()
+    (offsets / "1").write_text(re.sub(r'"batchTimestampMs":\d+', '"batchTimestampMs":1', planned))
+    (offsets / ".1.crc").unlink()
+    assert rows_of(deliver(job, []).select("total_rows", "unique_valid_emails")) == [(2, 1)]
+
+
+def test_a_tiny_feed_keeps_the_history_on_disk_in_all_partitions(spark, odd_dir, tmp_path):
+    history = read_table(spark, odd_dir, "stored_history")
+    job = aggregates.NewAddresses(spark, str(tmp_path / "job"), history)
+    replay(job, frame(spark, "contact_feed", [message(1, 0)]), deliveries=1)
+    logs = tmp_path.glob("job/checkpoints/*/state/0/*/*.changelog")
+    assert len({log.parent for log in logs}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_late_message_bridges_two_bursts(spark, deliver, tmp_path):
     job = aggregates.RepeatBursts(spark, str(tmp_path / "job"))
     apart = deliver(job, [message(1, 0), message(2, 10), message(3, 70), message(4, 100)])
