@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 _IGNORE_CASE = "(?iu)"
 
 
-def contains_pattern(text: Column | str, pattern: Column | str, literal: bool = False) -> Column:
+def contains_pattern(text: Column | str, pattern: str, literal: bool = False) -> Column:
     """Whether the text holds a match, ignoring case but not accents. Null never matches.
 
-    The pattern is a column of Java regular expressions or a single one, which ``literal`` turns
-    into plain text. It enters the plan as a value and so cannot alter the query.
+    The pattern is a Java regular expression, which ``literal`` turns into plain text. It enters
+    the plan as a value and so cannot alter the query.
     """
-    if isinstance(pattern, Column):
-        return F.rlike(text, F.concat(F.lit(_IGNORE_CASE), pattern))
     return F.rlike(text, F.lit(_IGNORE_CASE + (re.escape(pattern) if literal else pattern)))
 
 

@@ -1,11 +1,13 @@
 """Answering a whole table of submitted dashboard filters in one job.
 
-Up to ``MAX_COMPILED_REQUESTS`` requests are compiled into the plan as values, so that one scan
-tests them all and each pattern is compiled once per task. A longer table is never fetched; it is
-joined to the rows by month instead.
+Requests are compiled into the plan as values, a page at a time. One scan tests a whole page, with
+each pattern compiled once per task, and reads only the days that the page's requests cover. No
+detail row is ever shuffled to meet a request.
 """
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
@@ -14,17 +16,15 @@ from pyspark.sql import functions as F
 from mailtally.functions import emails
 from mailtally.functions.dates import DateRange
 from mailtally.functions.numbers import or_zero
-from mailtally.functions.patterns import contains_pattern, is_malformed
+from mailtally.functions.patterns import is_malformed
 from mailtally.operators.contacts import classify
-from mailtally.operators.joins import join_null_safe
+from mailtally.operators.joins import union_all
 from mailtally.operators.ranking import top_per_group
 from mailtally.operators.slices import SliceFilter
 from mailtally.reports.filtered import KPI_COLUMNS, TOP_DOMAINS, TOP_DUPLICATES, summarise
 from mailtally.schemas import DIMENSIONS
 
-MAX_COMPILED_REQUESTS = 100
-
-_JOIN_LANES = 64
+PAGE_REQUESTS = 100
 
 
 def is_rejected() -> Column:
@@ -37,12 +37,23 @@ def with_matches(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
     A row may appear several times, but with each of its requests once. ``each_request`` unpacks it.
     """
-    well_formed = requests.where(~is_rejected())
-    fetched = well_formed.take(MAX_COMPILED_REQUESTS + 1)
-    if len(fetched) > MAX_COMPILED_REQUESTS:
-        return _match_by_join(rows, well_formed)
+    pages = [_match_page(rows, page) for page in _pages(requests.where(~is_rejected()))]
+    return union_all(pages or [rows.withColumn("matches", F.lit("")).limit(0)])
+
+
+def _pages(requests: DataFrame) -> Iterator[list[Row]]:
+    """Requests with similar dates share a page, so that its scan is narrow."""
+    in_order = requests.sortWithinPartitions("start_date", "end_date").toLocalIterator()
+    while page := list(islice(in_order, PAGE_REQUESTS)):
+        yield page
+
+
+def _match_page(rows: DataFrame, page: list[Row]) -> DataFrame:
+    starts, ends = ([request[bound] for request in page] for bound in ("start_date", "end_date"))
+    days = DateRange(min(starts) if all(starts) else None, max(ends) if all(ends) else None)
+    rows = rows.where(days.covers(F.col("created_at")))
     # The ids are joined into text, as dropping nulls from an array would stop code generation.
-    matched = rows.withColumn("matches", F.concat_ws(" ", *map(_id_if_matched, fetched)))
+    matched = rows.withColumn("matches", F.concat_ws(" ", *map(_id_if_matched, page)))
     # Unlike a filter, this drops the unmatched rows without testing every request a second time.
     unless_empty = F.explode(F.when(F.col("matches") != "", F.array("matches")))
     return matched.withColumn("matches", unless_empty)
@@ -60,39 +71,6 @@ def _id_if_matched(request: Row) -> Column:
     return F.when(chosen.condition(), str(request.request_id))
 
 
-def _match_by_join(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Test each row against the requests that cover its month. Months are salted into lanes."""
-
-    def overlaps(first: Column, last: Column) -> Column:
-        start, end = F.col("start_date"), F.col("end_date")
-        return (start.isNull() | (start <= last)) & (end.isNull() | (first <= end))
-
-    placed = rows.withColumns(
-        {
-            "month_start": F.trunc("created_at", "month"),
-            "lane": F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(_JOIN_LANES)),
-        }
-    )
-    month = F.col("month_start")
-    # The calendar bounds this list. Its null stands for the undated rows.
-    months = placed.agg(F.array_append(F.collect_set(month), F.lit(None).cast("date"))).scalar()
-    offers = (
-        requests.withColumn("months", months)
-        .withColumn("month_start", F.explode("months"))
-        .where(overlaps(month, F.last_day(month)))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_LANES - 1))))
-    )
-    passes = overlaps(F.col("created_at"), F.col("created_at"))
-    for name in DIMENSIONS:
-        pattern = F.col(f"{name}_pattern")
-        passes &= F.when(pattern != "", contains_pattern(name, pattern)).otherwise(True)
-    return (
-        join_null_safe(placed, offers.hint("shuffle_merge"), ["month_start", "lane"])
-        .where(passes)
-        .select(*rows.columns, F.col("request_id").cast("string").alias("matches"))
-    )
-
-
 def _counts_per_request(rows: DataFrame, *columns: str) -> DataFrame:
     """``row_count`` per request, address and further columns, partitioned by address.
 

@@ -15,9 +15,9 @@ from mailtally.reports.filtered import FilteredReport, read_slice
 from mailtally.reports.history import HistoryReport
 from mailtally.schemas import DETAIL, METRIC_TABLES
 from mailtally.sources.detail import export_detail
-from mailtally.sources.tables import empty_store, read_stored
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import worked_source
+from mailtally.sources.tables import empty_store, read_stored, read_table
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.samples import frame, worked_source
 
 
 @pytest.fixture(scope="module")
@@ -64,12 +64,21 @@ def test_a_single_page_agrees_with_the_whole_paging(spark, odd_dir):
 
 
 @pytest.mark.parametrize("name", ["request_kpis", "request_top_lists"])
-def test_too_many_requests_to_compile_are_joined(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(requests, "MAX_COMPILED_REQUESTS", 4)
+def test_results_do_not_depend_on_the_page_size(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(requests, "PAGE_REQUESTS", 4)
     result = catalog.all_queries()[name](spark, odd_dir)
     assert_matches_sql(result, catalog.sql_definitions()[name], odd_dir)
 
 
+@pytest.mark.parametrize("count", [40, 1_000])
+def test_any_number_of_requests_is_matched_without_a_shuffle(spark, odd_dir, count):
+    days = {"start_date": date(2024, 3, 1), "end_date": date(2024, 3, 31)}
+    wanted = frame(spark, "report_requests", [{"request_id": n, **days} for n in range(count)])
+    plan = plan_of(requests.with_matches(read_table(spark, odd_dir, "detail_archive"), wanted))
+    assert "Exchange" not in plan
+    assert plan.count("GreaterThanOrEqual(created_at,2024-03-01)") == -(-count // 100)
+
+
 def test_the_agencies_account_for_the_whole_change_of_the_valid_share(spark):
     shifts = valid_share_shift(map_columns(worked_source(spark))).collect()
     assert {row.month_start for row in shifts} == {date(2025, 10, 1)}

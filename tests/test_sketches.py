@@ -46,9 +46,9 @@ def test_rolled_up_uniques_are_within_five_percent(spark, store, odd_dir):
         assert is_close(estimate.approx_unique, row.unique_addresses)
 
 
-@pytest.mark.parametrize("compiled", [0, 100])
-def test_request_uniques_are_close_to_the_exact_report(spark, odd_dir, monkeypatch, compiled):
-    monkeypatch.setattr("mailtally.reports.requests.MAX_COMPILED_REQUESTS", compiled)
+@pytest.mark.parametrize("page", [3, 100])
+def test_request_uniques_are_close_to_the_exact_report(spark, odd_dir, monkeypatch, page):
+    monkeypatch.setattr("mailtally.reports.requests.PAGE_REQUESTS", page)
     requests = read_table(spark, odd_dir, "report_requests").collect()
     by_locator = {row.request_id for row in requests if row.locator_pattern}
     answered = request_kpis(spark, odd_dir).where("NOT rejected")
