@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtally.functions import emails
@@ -75,28 +75,50 @@ def sendable_list(contacts: DataFrame, role_names: Iterable[str] = emails.ROLE_N
 def repeat_gaps(contacts: DataFrame) -> DataFrame:
     """Per repeated address, the gaps between its captures by length, with their exact median.
 
-    The median is read from a histogram of the distinct gaps. Those add up to no more than the
-    address's time span t, so there are fewer than sqrt(2t) + 1 of them however many rows it has.
+    The median is read from a histogram of the distinct gaps, in bands by their square root. The
+    gaps add up to no more than the address's time span t, so neither a band nor the list of bands
+    has over twice the cube root of t entries, however many rows there are: 64,000 for a year.
     """
     captures = valid_rows(drop_undated(contacts)).select(
         F.col("address").alias("email"), clock_micros(F.col("created_at")).alias("instant")
     )
-    gap, seen, count = F.col("gap"), F.col("seen"), F.col("count")
-    by_length = Window.partitionBy("email").orderBy(gap)
+    gap = F.col("gap")
+    classes = {
+        "within_hour": gap <= MICROS_PER_HOUR,
+        "within_day": (gap > MICROS_PER_HOUR) & (gap <= MICROS_PER_DAY),
+        "later": gap > MICROS_PER_DAY,
+    }
+    in_band = sum(map(F.col, classes))
+    by_length = Window.partitionBy("email").orderBy("band")
     everything = by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    histogram = gap_counts(captures, "email").withColumns(
-        {"seen": F.sum("gaps").over(by_length), "count": F.sum("gaps").over(everything)}
+    bands = (
+        gap_counts(captures, "email")
+        .groupBy("email", F.floor(F.sqrt(gap)).alias("band"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("gap", "gaps"))).alias("entries"),
+            *(total("gaps", test).alias(name) for name, test in classes.items()),
+        )
+        .withColumn("before", F.sum(in_band).over(by_length) - in_band)
+        .withColumn("count", F.sum(in_band).over(everything))
     )
-    middle_two = F.min(F.when(seen * 2 >= count, gap)) + F.min(F.when(seen * 2 > count, gap))
-    return histogram.groupBy("email").agg(
-        total("gaps", gap <= MICROS_PER_HOUR).alias("within_hour"),
-        total("gaps", (gap > MICROS_PER_HOUR) & (gap <= MICROS_PER_DAY)).alias("within_day"),
-        total("gaps", gap > MICROS_PER_DAY).alias("later"),
+    middle_two = sum(F.max(_gap_at(F.expr(f"(count + {up}) DIV 2 - before"))) for up in (1, 2))
+    return bands.groupBy("email").agg(
+        *(F.sum(name).alias(name) for name in classes),
         (middle_two / (2 * MICROS_PER_SECOND)).alias("median_gap_seconds"),
-        (F.max(gap) / MICROS_PER_SECOND).alias("max_gap_seconds"),
+        (F.max(F.array_max("entries.gap")) / MICROS_PER_SECOND).alias("max_gap_seconds"),
     )
 
 
+def _gap_at(place: Column) -> Column:
+    """The gap at a place, from 1, among a band's ``entries``; null if it has no such place."""
+
+    def step(state: Column, entry: Column) -> Column:
+        is_here = state[0].between(1, entry["gaps"])
+        return F.array(state[0] - entry["gaps"], F.when(is_here, entry["gap"]).otherwise(state[1]))
+
+    return F.aggregate("entries", F.array(place, F.lit(None)), step)[1]
+
+
 def shared_addresses(contacts: DataFrame, max_bookings: int = MAX_PERSONAL_BOOKINGS) -> DataFrame:
     """The addresses entered on more than ``max_bookings`` booking codes, and who enters them."""
     by_locator = email_counts(contacts, "locator")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtally.operators.contacts import MAX_PERSONAL_BOOKINGS, booked_rows, valid_rows
+from mailtally.operators.edits import with_node_ids
 from mailtally.operators.graph import connected_components
 from mailtally.operators.joins import with_group_totals, without_keys
 from mailtally.workspace import materialize
@@ -24,11 +25,18 @@ def guest_clusters(
     """
     pairs = materialize(valid_rows(contacts).select("address", "locator").distinct())
     telling = telling_pairs(pairs, overused_keys(pairs, max_bookings, max_addresses))
+    # Both limits hold from here on, so these lists and the window below are small.
+    codes = F.collect_list("locator").alias("codes")
+    guests = with_node_ids(telling.groupBy(F.col("address").alias("email")).agg(codes))
     # Linking each address to one member of its booking connects as much as all pairs would.
-    first = F.min("address").over(Window.partitionBy("locator"))
-    links = telling.select(first.alias("a"), F.col("address").alias("b")).where("a != b")
+    hub = F.max_by("node", F.struct("stays", "node")).over(Window.partitionBy("locator"))
+    links = (
+        guests.select("node", F.size("codes").alias("stays"), F.explode("codes").alias("locator"))
+        .select(hub.alias("a"), F.col("node").alias("b"))
+        .where("a != b")
+    )
     parties = with_group_totals(
-        connected_components(links).withColumnRenamed("node", "email"),
+        guests.select("node", "email").join(connected_components(links), "node"),
         "component",
         size="cluster_size",
         cluster_id=F.min("email"),

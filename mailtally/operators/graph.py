@@ -1,7 +1,7 @@
 """Following chains of any length in a number of passes that grows with their logarithm.
 
-Every pass is written to a working table. That keeps plans short, survives lost executors and
-gives the joins a shape in which adaptive execution can split a node with many links.
+Every pass is written to a working table, which keeps plans short and survives lost executors. The
+joins have a shape in which adaptive execution can split a node with many links.
 """
 
 from pyspark.sql import DataFrame
@@ -44,19 +44,29 @@ def _nearby_names(links: DataFrame, seed: int) -> DataFrame:
     """
     both_ends = F.explode(F.array("a", "b"))
     degree = F.least(F.count("*"), F.lit(_TOP_DEGREE))
-    ranks = materialize(
+    ranks = (
         links.select(both_ends.alias("near"))
         .groupBy("near")
         .agg((F.shiftleft(degree, 32) + F.hash("near", F.lit(seed))).alias("rank"))
     )
-    moves = materialize(
+    moves = _splittable(
         links.withColumn("near", both_ends)
-        .join(ranks, "near")
+        .join(_splittable(ranks), "near")
         .withColumn("node", both_ends)
         .groupBy("node")
         .agg(F.max_by("near", "rank").alias("near"))
     )
-    return moves.join(moves.toDF("near", "component"), "near").select("node", "component")
+    twice = moves.join(moves.toDF("near", "component"), "near")
+    return materialize(twice.select("node", "component"))
+
+
+def _splittable(aggregated: DataFrame) -> DataFrame:
+    """The same rows, in a form that a join shuffles anew.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and a side
+    that was just aggregated by the key would be joined where it lies.
+    """
+    return aggregated.select(F.inline(F.array(F.struct("*"))))
 
 
 def _rename_ends(links: DataFrame, names: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtally.workspace import materialize
 
-# Together these bound the broadcast of hot keys to 10 MB.
+# The most hot keys that are treated apart, and the most bytes of their rows that are broadcast.
 HOT_KEYS = 5_000
-MAX_HOT_ROW_BYTES = 2_000
+HOT_BYTES = 64 << 20
 
 # A key with fewer rows than this troubles no task.
 MIN_HOT_ROWS = 1_000
@@ -54,12 +54,12 @@ def without_keys(rows: DataFrame, table: DataFrame, key: str, weight: str) -> Da
 
 
 def _hot_part(table: DataFrame, key: str, weight: str) -> DataFrame:
-    return F.broadcast(
-        table.where(F.col(weight) >= MIN_HOT_ROWS)
-        .orderBy(F.desc(weight), key)
-        .limit(HOT_KEYS)
-        .where(F.octet_length(F.struct(*table.columns).cast("string")) <= MAX_HOT_ROW_BYTES)
-    )
+    """The heaviest keys' rows, of any length, for as long as they fit the broadcast together."""
+    order = [F.desc(weight), key]
+    heaviest = table.where(F.col(weight) >= MIN_HOT_ROWS).orderBy(order).limit(HOT_KEYS)
+    size = F.octet_length(F.struct(*table.columns).cast("string"))
+    fitting = heaviest.withColumn("_bytes", F.sum(size).over(Window.orderBy(*order)))
+    return F.broadcast(fitting.where(F.col("_bytes") <= HOT_BYTES).drop("_bytes"))
 
 
 def with_group_totals(rows: DataFrame, key: str, size: str, **aggregates: Column) -> DataFrame:

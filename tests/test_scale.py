@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from mailtally import catalog
 from mailtally.analytics import agencies
 from mailtally.cleanup.parties import overused_keys, telling_pairs
-from mailtally.operators import joins
+from mailtally.operators import graph, joins
 from mailtally.operators.contacts import flag_duplicates
 from mailtally.operators.ranking import number_rows
 from mailtally.operators.timeline import fill_from_earlier
 from mailtally.session import session_settings
-from mailtally.streaming import corrections
+from mailtally.workspace import materialize
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 
 QUERIES = catalog.all_queries()
@@ -87,8 +87,9 @@ def test_branches_share_one_scan(spark, odd_dir, name):
         assert plan_of(result).count("ReadSchema") == 1
 
 
-def test_a_hot_address_and_null_keys_are_spread(spark, as_on_a_cluster):
-    email = "CASE id % 3 WHEN 0 THEN 'desk@a.ex' WHEN 1 THEN concat('g', id DIV 6, '@a.ex') END"
+@pytest.mark.parametrize("hot", ["desk@a.ex", "d" * 3_000 + "@a.ex"], ids=["short", "long"])
+def test_a_hot_address_and_null_keys_are_spread(spark, as_on_a_cluster, hot):
+    email = f"CASE id % 3 WHEN 0 THEN '{hot}' WHEN 1 THEN concat('g', id DIV 6, '@a.ex') END"
     flagged = flag_duplicates(spark.range(0, 60_000, 1, 64).selectExpr(f"{email} AS email"))
     counts = flagged.groupBy("address_rows").count()
     assert_same_rows(counts, [(0, 20_000), (2, 20_000), (20_000, 20_000)])
@@ -124,7 +125,6 @@ def test_results_do_not_depend_on_which_keys_count_as_hot(spark, odd_dir, monkey
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
     monkeypatch.setattr(joins, "HOT_KEYS", 8)
     monkeypatch.setattr(agencies, "_TILE_SIDE", 3)
-    monkeypatch.setattr(corrections, "MAX_BROADCAST_MESSAGES", 0)
     assert_matches_sql(QUERIES[name](spark, odd_dir), catalog.sql_definitions()[name], odd_dir)
 
 
@@ -132,3 +132,26 @@ def test_rows_are_numbered_across_many_partitions(spark, as_on_a_cluster):
     numbered = number_rows(spark.range(20_000).repartition(5), [F.desc("id")])
     assert_same_rows(numbered, [(20_000 - place, place) for place in range(1, 20_001)])
     assert largest_partition_share(numbered) < 0.3
+
+
+def test_a_hub_is_split_in_the_graph_joins(spark, as_on_a_cluster, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        rows.toArrow()
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(graph, "materialize", recording)
+    links = spark.range(1, 60_000, 1, 16).selectExpr("IF(id % 2 = 0, 0, id - 2) AS a", "id AS b")
+    links = links.where("a = 0 OR b % 40 != 1")
+    small_means_large = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, small_means_large):
+        sizes = graph.connected_components(links).groupBy("component").count()
+        assert_same_rows(sizes.select("count").distinct(), [(20,), (30_000,)])
+    _, naming, renaming = (plan.partition("== Initial Plan ==")[0] for plan in plans[:3])
+    assert (naming.count("skew=true"), renaming.count("skew=true")) == (2, 1)
