@@ -27,6 +27,12 @@ def coerce_number(value: Column) -> Column:
     return or_zero(number)
 
 
+def is_positive(value: Column) -> Column:
+    """Whether the value is a decimal numeral above 0, however small or large. Never null."""
+    text = value.cast("string")
+    return F.coalesce(text.rlike(r"\A *\+?[0.]*+[1-9]") & text.rlike(_NUMERAL), F.lit(False))
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.functions import emails
-from mailtally.functions.numbers import coerce_number
+from mailtally.functions.numbers import is_positive
 from mailtally.models.rates import Feature, RateModel, fit_rate_model
 from mailtally.operators.contacts import drop_undated, valid_rows
 from mailtally.sources.store import SnapshotStore
@@ -55,7 +55,7 @@ def predict_opens(contacts: DataFrame, cutoff: date, store: SnapshotStore) -> Da
         .groupBy("address", "agency", "activation", "is_training")
         .agg(
             F.count("*").alias("cases"),
-            F.count_if(coerce_number(F.col("opens")) > 0).alias("hits"),
+            F.count_if(is_positive(F.col("opens"))).alias("hits"),
         )
     )
     cells = _with_capture_features(cells).withColumn("domain", emails.domain(F.col("address")))

@@ -80,6 +80,28 @@ PROMISES = {
         JOIN shares ON rows.agency IS NOT DISTINCT FROM shares.agency
         WHERE metric_date >= '2025-09-01'
     """,
+    "predict_opens": """
+        WITH rows AS (SELECT *, (opens_value > 0)::INT AS hit FROM ${valid_contact_rows}),
+        stages AS (
+            SELECT activation, avg(hit) AS rate FROM rows
+            WHERE metric_date < '2025-09-01' GROUP BY 1
+        ),
+        baseline AS (
+            SELECT address AS email, max(rate) AS rate
+            FROM rows JOIN stages ON rows.activation IS NOT DISTINCT FROM stages.activation
+            WHERE metric_date >= '2025-09-01'
+            GROUP BY address
+        ),
+        ranked AS (
+            SELECT
+                opened,
+                rank() OVER (ORDER BY probability) + count(*) OVER (ORDER BY probability)
+                    AS by_model,
+                rank() OVER (ORDER BY rate) + count(*) OVER (ORDER BY rate) AS by_stage
+            FROM result JOIN baseline USING (email)
+        )
+        SELECT sum(by_model) > sum(by_stage) FROM ranked WHERE opened
+    """,
     "forecast_valid_emails": """
         WITH recent AS (
             SELECT agency, count(address) / 56 AS mean
