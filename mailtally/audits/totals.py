@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from mailtally.functions.numbers import total
 from mailtally.operators.joins import union_all
-from mailtally.schemas import DAILY, DETAIL, DOMAINS, HISTORY, MAIN_MEASURE, TEXT, Table
+from mailtally.schemas import DAILY, DETAIL, DOMAINS, HISTORY, MAIN_MEASURE, SQL_NAMES, TEXT, Table
+from mailtally.sources.names import CatalogNames
 from mailtally.sources.store import Snapshot
 
 
@@ -58,6 +59,18 @@ def snapshot_totals(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def named_totals(names: CatalogNames) -> DataFrame:
+    """Rows and main sum of the metric and detail tables, as a reader by name finds them."""
+    return union_all(
+        names.spark.table(names.of(table)).agg(
+            F.lit(SQL_NAMES[table]).alias("table_name"),
+            F.count("*").alias("row_count"),
+            total(measure).alias("measure_sum"),
+        )
+        for table, measure in {**MAIN_MEASURE, DETAIL: F.lit(1)}.items()
+    )
+
+
 def month_totals(folders: DataFrame) -> DataFrame:
     """Per month folder of the detail table: rows, distinct raw emails, first and last day."""
     return folders.groupBy(*DETAIL.partition_by).agg(

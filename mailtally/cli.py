@@ -17,12 +17,14 @@ from mailtally.operators.contacts import map_columns, require_columns
 from mailtally.operators.slices import SliceFilter
 from mailtally.plans.database import refresh_database
 from mailtally.plans.refresh import RefreshOptions, refresh
+from mailtally.plans.removal import removal_account, remove_addresses
 from mailtally.reports.filtered import FilteredReport, read_slice
 from mailtally.reports.history import HistoryReport
 from mailtally.schemas import DETAIL, DIMENSIONS, HISTORY, METRIC_TABLES
 from mailtally.session import build_session
 from mailtally.settings import Settings, SettingsError
 from mailtally.sources.csv_files import csv_table, export_csv
+from mailtally.sources.detail import TARGET_FILE_BYTES, append_detail, compact_months
 from mailtally.sources.jdbc import Database
 from mailtally.sources.store import Snapshot, SnapshotStore
 from mailtally.sources.tables import INPUT_SCHEMAS
@@ -84,7 +86,7 @@ def _refresh(arguments: argparse.Namespace, settings: Settings, session: Session
         null_is_empty=arguments.null_is_empty,
     )
     spark = session()
-    store = SnapshotStore(spark, root)
+    store = SnapshotStore(spark, root, settings.optional("NAMESPACE"))
     if in_database:
         database = Database(spark, source, settings.jdbc_properties())
         split_column = settings.optional("SPLIT_COLUMN")
@@ -92,6 +94,22 @@ def _refresh(arguments: argparse.Namespace, settings: Settings, session: Session
     else:
         snapshot = refresh(spark.read.parquet(source), store, options)
     print(f"Published snapshot {snapshot.version} in {store.root}", file=sys.stderr)
+    print(f"Dropped {snapshot.notes['undated_rows']} rows as undated", file=sys.stderr)
+
+
+def _append(arguments: argparse.Namespace, settings: Settings, session: SessionFactory) -> None:
+    mapping, store = settings.column_mapping(), _store(settings, session)
+    append_detail(map_columns(store.spark.read.parquet(arguments.contacts), mapping), store)
+
+
+def _compact(arguments: argparse.Namespace, settings: Settings, session: SessionFactory) -> None:
+    compact_months(_store(settings, session), arguments.target_mib << 20)
+
+
+def _remove(arguments: argparse.Namespace, settings: Settings, session: SessionFactory) -> None:
+    before, store = _published(settings, session), _store(settings, session)
+    listed = require_columns(store.spark.read.parquet(arguments.addresses), ["email"])
+    _print_json(removal_account(before, remove_addresses(listed, store)).where("removed_rows > 0"))
 
 
 def _report(arguments: argparse.Namespace, settings: Settings, session: SessionFactory) -> None:
@@ -106,7 +124,7 @@ def _report(arguments: argparse.Namespace, settings: Settings, session: SessionF
         **{dimension: getattr(arguments, dimension) for dimension in DIMENSIONS},
     )
     chosen.require_well_formed(folders.sparkSession)
-    _print_json(FilteredReport(read_slice(folders, chosen)).as_rows())
+    _print_json(FilteredReport(read_slice(folders, chosen), arguments.null_is_empty).as_rows())
 
 
 def _history(arguments: argparse.Namespace, settings: Settings, session: SessionFactory) -> None:
@@ -123,12 +141,11 @@ def _export_csv(arguments: argparse.Namespace, settings: Settings, session: Sess
 
 
 def _import(arguments: argparse.Namespace, settings: Settings, session: SessionFactory) -> None:
-    root, spark = settings.required("STORE"), session()
-    tables = {}
+    store, tables = _store(settings, session), {}
     for table in METRIC_TABLES:
-        rows = spark.read.parquet(getattr(arguments, table.name))
+        rows = store.spark.read.parquet(getattr(arguments, table.name))
         tables[table] = require_columns(rows, [*table.keys, *table.values]).to(table.schema)
-    SnapshotStore(spark, root).publish(tables)
+    store.publish(tables)
 
 
 def _stream(arguments: argparse.Namespace, settings: Settings, session: SessionFactory) -> None:
@@ -177,6 +194,11 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=60)
 
 
+def _store(settings: Settings, session: SessionFactory) -> SnapshotStore:
+    root = settings.required("STORE")
+    return SnapshotStore(session(), root, settings.optional("NAMESPACE"))
+
+
 def _published(settings: Settings, session: SessionFactory) -> Snapshot:
     root = settings.required("STORE")
     snapshot = SnapshotStore(session(), root).current()
@@ -236,6 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     for dimension in DIMENSIONS:
         command.add_argument(f"--{dimension}", metavar="PATTERN")
     add_flag(command, "--literal", "read the patterns as plain text")
+    add_flag(command, "--null-is-empty", "count a null email as empty instead of invalid")
     command.add_argument("--detail", metavar="FOLDER", help="a year=/month= tree outside the store")
 
     command = add("history", _history, "print the historical report from the metric tables")
@@ -248,6 +271,15 @@ def _parser() -> argparse.ArgumentParser:
     for table in METRIC_TABLES:
         command.add_argument(table.name, help=f"the path of the {table.name} table")
 
+    command = add("append", _append, "add a load of contacts to the detail table")
+    command.add_argument("contacts", help="the Parquet path of the load")
+
+    command = add("compact", _compact, "merge the small files of the detail table's months")
+    command.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20, metavar="N")
+
+    command = add("remove", _remove, "take withdrawn addresses out of the published tables")
+    command.add_argument("addresses", help="a Parquet table with the column email")
+
     command = add("stream", _stream, "run a stream job on the Parquet files that land in a folder")
     command.add_argument("job", choices=STREAM_JOBS)
     command.add_argument("inbox", help="the folder in which the feed's files land")

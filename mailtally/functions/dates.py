@@ -2,7 +2,7 @@
 
 import calendar
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from functools import reduce
@@ -32,6 +32,10 @@ _FIELD_PATTERNS = {
 }
 _DAY_FIELDS = ("yyyy", "MM", "dd")
 
+# Any real time after a date: seconds, their fraction and a zone are all optional.
+_CLOCK = f"{_FIELD_PATTERNS['HH']}:{_FIELD_PATTERNS['mm']}"
+_ANY_TIME = rf"([ T]{_CLOCK}(:{_FIELD_PATTERNS['ss']}(\.[0-9]++)?)?(Z|[+-]{_CLOCK})?)?"
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -48,6 +52,12 @@ def parse_day(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
     return F.coalesce(*[_as_iso_day(trimmed, layout) for layout in layouts]).try_cast("date")
 
 
+def parse_day_leniently(text: Column) -> Column:
+    """The day of an ISO or day-first date with any time behind it. A zone never shifts the day."""
+    day = parse_day(F.substring(F.trim(text), 1, 10), ("yyyy-MM-dd", "dd/MM/yyyy"))
+    return F.when(F.trim(text).rlike(rf"\A.{{10}}{_ANY_TIME}\z"), day)
+
+
 def _as_iso_day(text: Column, layout: str) -> Column:
     if not all(field in layout for field in _DAY_FIELDS):
         raise ValueError(f"Date layout {layout!r} must contain yyyy, MM and dd")
@@ -122,6 +132,12 @@ class DateRange:
         days = self.whole_days()
         return bool(days.start and days.end and days.end < days.start)
 
+    def touches_month(self, year: int, month: int) -> bool:
+        """Whether a month lies neither wholly before the start nor wholly after the end."""
+        is_before = self.start and (year, month) < (self.start.year, self.start.month)
+        is_after = self.end and (year, month) > (self.end.year, self.end.month)
+        return not (is_before or is_after)
+
     def covers(self, time: Column) -> Column:
         """Whether a date or time lies in the range. Null passes only if both bounds are open.
 
@@ -140,3 +156,12 @@ class DateRange:
 
 
 ALL_DAYS = DateRange()
+
+
+def covering_ranges(days: Iterable[date], most: int = 64) -> list[DateRange]:
+    """At most so many ranges that hold all the days, leaving out the widest gaps between them."""
+    days = sorted(set(days))
+    gaps = [(after - before, before, after) for before, after in zip(days, days[1:])]
+    widest = sorted(gap[1:] for gap in sorted(gaps, reverse=True)[: most - 1] if gap[0].days > 1)
+    bounds = [*days[:1], *(day for gap in widest for day in gap), *days[-1:]]
+    return list(map(DateRange, bounds[::2], bounds[1::2]))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from mailtally.functions import emails
-from mailtally.functions.dates import DATE_LAYOUTS, DateRange, parse_day
+from mailtally.functions.dates import DATE_LAYOUTS, DateRange, parse_day, parse_day_leniently
 from mailtally.functions.numbers import or_zero
 from mailtally.operators.joins import lookup
 from mailtally.schemas import DIMENSIONS, quoted
@@ -37,7 +37,8 @@ class MissingColumnsError(ValueError):
 class ColumnMapping:
     """What a source calls each standard column; ``None`` where it has no such column.
 
-    ``date_layouts`` apply if the source holds ``created_at`` as text.
+    ``date_layouts`` apply if the source holds ``created_at`` as text. With ``lenient_dates``,
+    text that fits none of them may also be an ISO or day-first date with any form of time.
     """
 
     email: str = "email"
@@ -49,6 +50,7 @@ class ColumnMapping:
     opens: str | None = "opens"
     clicks: str | None = "clicks"
     date_layouts: tuple[str, ...] = DATE_LAYOUTS
+    lenient_dates: bool = False
 
 
 STANDARD_MAPPING = ColumnMapping()
@@ -84,7 +86,10 @@ def map_columns(
     contacts = source.select(*carry, *mapped).toDF(*carry, *CONTACT_COLUMNS)
     typed = {name: F.col(name).cast("string") for name in ("email", *DIMENSIONS)}
     if isinstance(contacts.schema["created_at"].dataType, StringType):
-        typed["created_at"] = parse_day(F.col("created_at"), mapping.date_layouts)
+        readings = [parse_day(F.col("created_at"), mapping.date_layouts)]
+        if mapping.lenient_dates:
+            readings.append(parse_day_leniently(F.col("created_at")))
+        typed["created_at"] = F.coalesce(*readings)
     return contacts.withColumns(typed)
 
 

@@ -78,3 +78,13 @@ def merge_domains(stored: DataFrame, fresh: DataFrame, days: DateRange = ALL_DAY
 def merge_history(stored: DataFrame, fresh: DataFrame, run_at: datetime) -> DataFrame:
     """Replace the count of each recomputed address and widen its first and last day."""
     return merge_rows(HISTORY, stored, fresh, run_at, WIDEN_DATES)
+
+
+def patch_history(stored: DataFrame, fresh: DataFrame, run_at: datetime) -> DataFrame:
+    """``merge_history`` for a range run, which recomputes few of the stored addresses.
+
+    A full outer join always shuffles both sides. Here the stored rows only meet the fresh keys,
+    which Spark broadcasts if it finds them small, so only the recomputed addresses are shuffled.
+    """
+    kept = stored.join(fresh, "email", "left_anti").withColumn("outcome", F.lit("kept"))
+    return kept.unionByName(merge_history(stored.join(fresh, "email", "left_semi"), fresh, run_at))

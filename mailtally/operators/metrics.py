@@ -23,14 +23,13 @@ def email_counts(contacts: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def class_counts(contacts: DataFrame, *by: str) -> DataFrame:
+def class_counts(contacts: DataFrame, *by: str, null_is_empty: bool = False) -> DataFrame:
     """``row_count`` per group and address, over all rows.
 
     A group's empty and invalid rows form two rows with a null address, told apart by ``has_email``.
     """
-    return (
-        classify(contacts).groupBy(*by, "address", "has_email").agg(F.count("*").alias("row_count"))
-    )
+    classes = classify(contacts, null_is_empty).groupBy(*by, "address", "has_email")
+    return classes.agg(F.count("*").alias("row_count"))
 
 
 def headline_counts(unique: str = "unique_valid") -> list[Column]:

@@ -1,5 +1,6 @@
 """Named queries that refresh a new store from a data folder and return what was published."""
 
+import uuid
 from datetime import date, datetime
 from functools import partial
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtally import cli
-from mailtally.audits.totals import merge_totals, snapshot_totals
+from mailtally.audits.totals import merge_totals, named_totals, snapshot_totals
 from mailtally.functions.dates import DateRange
 from mailtally.operators.contacts import REFERRAL_MAPPING
 from mailtally.operators.joins import union_all
@@ -20,10 +21,21 @@ from mailtally.plans.refresh import (
     restore_lifetime_counts,
     stage_refresh,
 )
+from mailtally.plans.removal import removal_account, remove_addresses
 from mailtally.presets import REFRESH_DAYS, REFRESH_TIME
 from mailtally.reports.history import HistoryReport
-from mailtally.schemas import DAILY, DERIVED_TABLES, DOMAINS, HISTORY, METRIC_TABLES, Table
+from mailtally.schemas import (
+    DAILY,
+    DERIVED_TABLES,
+    DETAIL,
+    DOMAINS,
+    HISTORY,
+    METRIC_TABLES,
+    OCCURRENCES,
+    Table,
+)
 from mailtally.session import run_together
+from mailtally.sources.detail import replace_months
 from mailtally.sources.jdbc import embedded_database
 from mailtally.sources.store import Snapshot
 from mailtally.sources.tables import (
@@ -34,6 +46,7 @@ from mailtally.sources.tables import (
     seeded_store,
     table_path,
 )
+from mailtally.workspace import materialize
 
 OVERLAPPING_RUNS = (
     (DateRange(date(2025, 9, 1), date(2025, 9, 20)), datetime(2025, 9, 21, 3)),
@@ -146,6 +159,38 @@ def refresh_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.read(HISTORY).drop(*HISTORY.stamps)
 
 
+def refresh_named_tables(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
+    """What the fixed catalog names give after each of two refreshes and a month replacement.
+
+    Unless a namespace is given, the names are created in a new one.
+    """
+    store = seeded_store(spark, data_dir, namespace=namespace or f"mailtally_{uuid.uuid4().hex}")
+    contacts = read_table(spark, data_dir, "contacts")
+    archive = read_table(spark, data_dir, "detail_archive")
+    stages = [
+        partial(refresh, contacts, store, RefreshOptions(REFRESH_DAYS)),
+        partial(refresh, contacts, store, RefreshOptions(DateRange.month_of(date(2025, 10, 1)))),
+        partial(replace_months, archive, store, [date(2024, 12, 1)]),
+    ]
+    readings = []
+    for number, stage in enumerate(stages, start=1):
+        stage()
+        totals = named_totals(store.names)
+        readings.append(materialize(totals.select(F.lit(number).alias("stage"), "*")))
+    return union_all(readings)
+
+
+def remove_listed_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the referrals' addresses out of the published tables, and account for the rows."""
+    store = seeded_store(spark, data_dir, (HISTORY,))
+    options = RefreshOptions(tables=(DETAIL, OCCURRENCES))
+    before = refresh(read_source(spark, data_dir, "contacts"), store, options)
+    listed = read_table(spark, data_dir, "referrals").select(F.col("mail").alias("email"))
+    return removal_account(before, remove_addresses(listed, store))
+
+
 def _refresh_month(spark: SparkSession, data_dir: str, tables: tuple[Table, ...]) -> Snapshot:
     store = seeded_store(spark, data_dir, tuple(t for t in tables if t in METRIC_TABLES))
     options = RefreshOptions(REFRESH_DAYS, tables=tables, run_at=REFRESH_TIME)

@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.functions.dates import ALL_DAYS, DateRange, utc_now
+from mailtally.functions.dates import ALL_DAYS, DateRange, calendar_day, covering_ranges, utc_now
 from mailtally.operators import merge, metrics
 from mailtally.operators.contacts import (
     STANDARD_MAPPING,
@@ -80,7 +81,7 @@ def refresh(
     A source without its email or date column fails before any write. A table that the store lacks
     is created with its declared schema, even if no row is dated. Repeating a refresh changes no
     figure. After a failure, readers still see the earlier snapshot, and the same call can simply
-    be made again.
+    be made again. The snapshot's note ``undated_rows`` tells how many source rows had no day.
     """
     return stage_refresh(source, store, options or RefreshOptions()).publish()
 
@@ -95,10 +96,25 @@ def stage_refresh(source: DataFrame, store: SnapshotStore, options: RefreshOptio
         merges = [partial(_stage_merge, draft, *item, options) for item in fresh.items()]
         run_together(store.spark, merges)
 
-    run_together(store.spark, [partial(stage_exports, draft, contacts, options), stage_merges])
+    exports = partial(stage_exports, draft, contacts, options)
+    run_together(store.spark, [exports, stage_merges, partial(note_undated, draft, contacts)])
     return draft
 
 
+def note_undated(draft: Draft, contacts: DataFrame) -> None:
+    """Record how many rows every table leaves out because their date is missing or unreadable."""
+    draft.notes["undated_rows"] = contacts.where(F.isnull("created_at")).count()
+
+
+def row_account(contacts: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Where a rebuild's rows went: each published day's counts, and the undated under null."""
+    undated = contacts.where(F.isnull("created_at")).withColumn("metric_date", calendar_day(None))
+    counts = metrics.class_counts(undated, "metric_date").groupBy("metric_date")
+    dropped = counts.agg(*metrics.headline_counts()).drop("with_email")
+    columns = ["metric_date", "total_rows", "valid_emails", "unique_valid_emails"]
+    return snapshot.read(DAILY).select(columns).union(dropped)
+
+
 def recomputed_metrics(contacts: DataFrame, options: RefreshOptions) -> dict[Table, DataFrame]:
     """The fresh rows of each wanted metric table.
 
@@ -139,14 +155,17 @@ def stage_exports(draft: Draft, contacts: DataFrame, options: RefreshOptions) ->
 
 
 def _stage_merge(draft: Draft, table: Table, fresh: DataFrame, options: RefreshOptions) -> None:
-    stored = table.empty(fresh.sparkSession) if options.replace else draft.base.read(table)
+    earlier = Snapshot(fresh.sparkSession) if options.replace else draft.base
+    stored, untouched = earlier.read_months(table, options.days)
     if table == DAILY:
         merged = merge.merge_daily(stored, fresh, options.run_at).orderBy("metric_date")
     elif table == DOMAINS:
         merged = merge.merge_domains(stored, fresh, options.days)
-    else:
+    elif options.days == ALL_DAYS or options.lifetime_history:
         merged = merge.merge_history(stored, fresh, options.run_at)
-    draft.write(table, merged)
+    else:
+        merged = merge.patch_history(stored, materialize(fresh), options.run_at)
+    draft.write(table, merged, keep=untouched)
 
 
 def restore_lifetime_counts(
@@ -177,9 +196,13 @@ def refresh_touched_days(
     draft.write(RECOMPUTED_DAYS, dated_rows(feed).select("metric_date").distinct())
     columns = ["email", "created_at", "opens", "clicks"]
     messages = distinct_messages(feed, *columns)
-    source = dated_rows(contacts.select(columns).unionByName(messages.select(columns)))
-    # The calendar bounds the list of days, so it is broadcast and the source is not shuffled.
-    touched = source.join(F.broadcast(draft.read(RECOMPUTED_DAYS)), "metric_date", "left_semi")
+    # The calendar bounds the list of days. As ranges it reaches the scan of the contacts, and as a
+    # broadcast it picks the exact days without a shuffle.
+    days = draft.read(RECOMPUTED_DAYS)
+    ranges = covering_ranges(day for (day,) in days.collect())
+    near = reduce(or_, [each.covers(F.col("created_at")) for each in ranges], F.lit(False))
+    source = dated_rows(contacts.where(near).select(columns).unionByName(messages.select(columns)))
+    touched = source.join(F.broadcast(days), "metric_date", "left_semi")
     fresh = metrics.daily_metrics(metrics.daily_grain(touched))
     _stage_merge(draft, DAILY, fresh, RefreshOptions(run_at=run_at or utc_now()))
     return draft.publish()

@@ -52,9 +52,9 @@ def as_section(rows: DataFrame, section: str, label: str, value: str, *others: s
 class FilteredReport:
     """Counts, percentages, quality reasons and top lists of some rows. Each part is lazy."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, null_is_empty: bool = False):
         self._rows = rows
-        self._counts = class_counts(rows)
+        self._counts = class_counts(rows, null_is_empty=null_is_empty)
 
     def kpis(self) -> DataFrame:
         """One row of headline counts, all zero for an empty slice."""

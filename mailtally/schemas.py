@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
+BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
@@ -41,7 +42,8 @@ class Table:
     """The declaration of a stored table.
 
     ``keys`` identify a row in an upsert, and ``stamps`` are its audit columns: ``created_at`` is
-    set on insert, ``updated_at`` on insert and whenever a value changes.
+    set on insert, ``updated_at`` on insert and whenever a value changes. ``monthly_by`` names a
+    date column by whose month the rows are stored, so that months can be replaced one by one.
     """
 
     name: str
@@ -49,6 +51,7 @@ class Table:
     keys: tuple[str, ...] = ()
     stamps: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    monthly_by: str | None = None
 
     @property
     def values(self) -> list[str]:
@@ -83,6 +86,7 @@ DOMAINS = Table(
     "domains",
     schema_of(metric_date=DATE, domain=TEXT, cnt=LONG),
     keys=("metric_date", "domain"),
+    monthly_by="metric_date",
 )
 HISTORY = Table(
     "history",
@@ -104,5 +108,14 @@ DETAIL = Table(
 METRIC_TABLES = (DAILY, DOMAINS, HISTORY)
 DERIVED_TABLES = (*METRIC_TABLES, OCCURRENCES, DETAIL)
 
+# What the tables are called in a database or in Spark's catalog.
+SQL_NAMES = {
+    DAILY: "metrics_daily",
+    DOMAINS: "metrics_top_domains_daily",
+    HISTORY: "metrics_repeated_emails",
+    OCCURRENCES: "metrics_repeated_emails_daily",
+    DETAIL: "data_full",
+}
+
 # The column that control totals add up, per metric table.
 MAIN_MEASURE = {DAILY: "total_rows", DOMAINS: "cnt", HISTORY: "occurrences"}

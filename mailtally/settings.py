@@ -42,13 +42,21 @@ class Settings:
             return value
         raise SettingsError(f"The setting {PREFIX}{name} is missing")
 
+    def flag(self, name: str) -> bool:
+        """A setting of ``true`` or ``false``, and false if it is unset."""
+        value = self.optional(name, "false").lower()
+        if value not in ("true", "false"):
+            raise SettingsError(f"The setting {PREFIX}{name} must be true or false")
+        return value == "true"
+
     def column_mapping(self) -> ColumnMapping:
-        """The source's column names, from ``EMAIL_COLUMN`` and so on, and its ``DATE_LAYOUTS``."""
+        """The source's column names, from ``EMAIL_COLUMN`` and so on, and how to read its dates."""
         given = {
             column: self.values[name]
             for column in CONTACT_COLUMNS
             if (name := f"{column.upper()}_COLUMN") in self.values
         }
+        given["lenient_dates"] = self.flag("LENIENT_DATES")
         if layouts := self.optional("DATE_LAYOUTS"):
             return ColumnMapping(**given, date_layouts=tuple(layouts.split("|")))
         return ColumnMapping(**given)

@@ -1,5 +1,6 @@
 """Detail rows in ``year=/month=`` folders, the layout that the filtered reports read."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import date
 from functools import reduce
@@ -13,6 +14,10 @@ from mailtally.operators.contacts import drop_undated, project_detail
 from mailtally.schemas import DETAIL
 from mailtally.sources.store import Snapshot, SnapshotStore
 
+TARGET_FILE_BYTES = 128 << 20
+
+Month = tuple[int, int]
+
 
 def with_month_folders(rows: DataFrame) -> DataFrame:
     """Keep the dated rows, cut ``created_at`` to its day and add that day's year and month."""
@@ -54,6 +59,87 @@ def replace_months(contacts: DataFrame, store: SnapshotStore, months: Iterable[d
     return draft.publish()
 
 
+def month_folders(snapshot: Snapshot) -> dict[Month, list[str]]:
+    """The folders of each year and month of the detail table: one for every load that it has."""
+    months = defaultdict(list)
+    for folder in snapshot.folders_of(DETAIL):
+        year, month = (int(level.partition("=")[2]) for level in folder.split("/")[-2:])
+        months[year, month].append(folder)
+    return dict(months)
+
+
+def month_files(store: SnapshotStore, snapshot: Snapshot) -> dict[Month, list[int]]:
+    """The sizes of the data files of each year and month of the detail table."""
+    return {
+        month: [size for folder in folders for size in store.files.data_file_sizes(folder)]
+        for month, folders in month_folders(snapshot).items()
+    }
+
+
+def append_detail(contacts: DataFrame, store: SnapshotStore) -> Snapshot:
+    """Add the dated contacts to the detail table as a further load, with files of its own."""
+    draft = store.draft()
+    draft.write(DETAIL, detail_rows(contacts), keep=draft.base.folders_of(DETAIL))
+    return draft.publish()
+
+
+def compact_months(store: SnapshotStore, target_bytes: int = TARGET_FILE_BYTES) -> Snapshot:
+    """Merge the files of every month that has more of them than its bytes call for.
+
+    No row changes, and the files of all other months stay as they are. A month's rows are dealt to
+    its new files in turn, so these are even also where one day or one row makes up much of it.
+    """
+    if target_bytes < 1:
+        raise ValueError("The target size of a file must be positive")
+    draft = store.draft()
+    wanted = {
+        month: files
+        for month, sizes in month_files(store, draft.base).items()
+        if (files := -(-sum(sizes) // target_bytes)) < len(sizes)
+    }
+    if not wanted:
+        return draft.base
+    rows, keep = split_by_month(draft.base, wanted)
+    counts = [(*month, files) for month, files in wanted.items()]
+    # The calendar bounds this table.
+    plan = F.broadcast(store.spark.createDataFrame(counts, "year int, month int, files long"))
+    dealt = (
+        rows.join(plan, list(DETAIL.partition_by))
+        .withColumn("file", F.monotonically_increasing_id() % F.col("files"))
+        .repartitionByRange(sum(wanted.values()), "year", "month", "file")
+    )
+    draft.write(DETAIL, dealt.sortWithinPartitions("year", "month", "created_at"), keep)
+    return draft.publish()
+
+
+def compaction_account(store: SnapshotStore, before: Snapshot, after: Snapshot) -> DataFrame:
+    """Per month: its loads, the rows and distinct rows read back, and files before and after."""
+    earlier, later = month_files(store, before), month_files(store, after)
+    months = [
+        (*month, len(loads), len(earlier[month]), len(later[month]))
+        for month, loads in month_folders(before).items()
+    ]
+    fields = "year int, month int, loads long, files_before long, files_after long"
+    return (
+        after.read(DETAIL)
+        .groupBy(*DETAIL.schema.names)
+        .count()
+        .groupBy("year", "month")
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .join(store.spark.createDataFrame(months, fields), ["year", "month"])
+        .select(
+            "year", "month", "loads", "row_count", "distinct_rows", "files_before", "files_after"
+        )
+    )
+
+
+def split_by_month(snapshot: Snapshot, months: Iterable[Month]) -> tuple[DataFrame, list[str]]:
+    """The detail rows of some months, and the folders of all the others."""
+    folders = month_folders(snapshot)
+    chosen = [folder for month in months for folder in folders.pop(month, [])]
+    return snapshot.read(DETAIL, chosen), [folder for rest in folders.values() for folder in rest]
+
+
 def scan_days(folders: DataFrame, days: DateRange = ALL_DAYS) -> DataFrame:
     """The detail rows of a date range, read from only the month folders that it touches.
 

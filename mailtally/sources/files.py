@@ -26,6 +26,11 @@ class FileSystem:
         found = self._hadoop.globStatus(self._path(pattern))
         return found[-1].getPath().toString() if found else None
 
+    def data_file_sizes(self, folder: str) -> list[int]:
+        """The bytes of each file that Spark would read in a folder."""
+        found = self._hadoop.globStatus(self._path(f"{folder}/[!_.]*"))
+        return [status.getLen() for status in found]
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
         self._hadoop.mkdirs(self._path(path))

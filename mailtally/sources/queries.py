@@ -3,11 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailtally.audits.totals import control_totals, month_totals
 from mailtally.operators import metrics
 from mailtally.operators.contacts import created_within, project_detail
-from mailtally.plans.database import move_into_database
+from mailtally.plans.database import move_into_database, oversized_table, upsert_or_set_aside
 from mailtally.plans.refresh import RefreshOptions, refresh
 from mailtally.presets import REFRESH_DAYS, REPORT_SLICE
 from mailtally.schemas import DAILY, DETAIL, DOMAINS, HISTORY, METRIC_TABLES, OCCURRENCES
@@ -93,13 +94,22 @@ def scan_jdbc_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_jdbc_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The domain table of an embedded database, after an upsert through a staging table."""
+    """The domain table of an embedded database, after an upsert through a staging table.
+
+    Rows whose domain is too long for the database are set aside, and shown as not ``in_database``.
+    """
     fresh = metrics.domain_counts(metrics.address_days(read_table(spark, data_dir, "contacts")))
     stored = read_stored(spark, data_dir, DOMAINS)
+    store = empty_store(spark)
     with jdbc.embedded_database(spark) as database:
-        move_into_database(database, {DOMAINS: stored}, empty_store(spark))
-        database.upsert(DOMAINS, jdbc.split_oversized(DOMAINS, fresh)[0])
-        return materialize(database.read_metrics(DOMAINS))
+        move_into_database(database, {DOMAINS: stored}, store)
+        draft = store.draft()
+        upsert_or_set_aside(database, draft, DOMAINS, fresh, RefreshOptions())
+        loaded = materialize(database.read_metrics(DOMAINS))
+    set_aside = draft.publish().read(oversized_table(DOMAINS))
+    return loaded.withColumn("in_database", F.lit(True)).unionByName(
+        set_aside.withColumn("in_database", F.lit(False))
+    )
 
 
 def _metric_totals(snapshot: Snapshot) -> DataFrame:

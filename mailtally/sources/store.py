@@ -13,6 +13,7 @@ snapshot files only the latest is needed. A store has one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
@@ -21,10 +22,15 @@ from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mailtally.functions.dates import DateRange
 from mailtally.schemas import Table
 from mailtally.session import run_together
 from mailtally.sources.files import FileSystem
+from mailtally.sources.names import CatalogNames
+
+_MONTH = "year_month"
 
 
 @dataclass(frozen=True)
@@ -44,18 +50,38 @@ class Snapshot:
         """The folders with a table's files; for a partitioned table, one per partition."""
         return self.folders.get(table.name, [])
 
-    def read(self, table: Table) -> DataFrame:
-        """A table with its declared schema. One that was never published is empty."""
-        return _read_folders(self.spark, table, self.folders_of(table))
+    def read(self, table: Table, folders: list[str] | None = None) -> DataFrame:
+        """A table, or some folders of it, with its declared schema. If unpublished it is empty."""
+        folders = self.folders_of(table) if folders is None else folders
+        return _read_folders(self.spark, table, folders)
+
+    def read_months(self, table: Table, days: DateRange) -> tuple[DataFrame, list[str]]:
+        """The rows of all folders that may hold some of the days, and the other folders."""
+
+        def is_apart(folder: str) -> bool:
+            month = re.search(rf"/{_MONTH}=(\d+)$", folder)
+            return bool(month) and not days.touches_month(*divmod(int(month[1]), 100))
+
+        near = [folder for folder in self.folders_of(table) if not is_apart(folder)]
+        return self.read(table, near), list(filter(is_apart, self.folders_of(table)))
 
 
 class SnapshotStore:
-    """A folder of published tables."""
+    """A folder of published tables. With a ``namespace``, they also have fixed catalog names."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualify(root)
+        if wildcard := re.search(r"[][{}*?\\]", self.root):
+            raise ValueError(f"Spark would read the {wildcard[0]!r} in {self.root} as a wildcard")
+        self.names = CatalogNames(spark, namespace, self.root) if namespace else None
+
+    def restore_names(self) -> None:
+        """Point the names at the current snapshot, e.g. in a session that has a new catalog."""
+        folders = self.current().folders
+        self.names.register(folders)
+        self.names.show(folders, folders)
 
     def current(self) -> Snapshot:
         """The latest snapshot. It stays readable and unchanged whatever is published later."""
@@ -103,6 +129,7 @@ class Draft:
     def __init__(self, store: SnapshotStore, base: Snapshot):
         self.store = store
         self.base = base
+        self.notes = dict(base.notes)
         self._folders = dict(base.folders)
 
     def new_folder(self, table: Table) -> str:
@@ -116,8 +143,11 @@ class Draft:
     def write(self, table: Table, rows: DataFrame, keep: Iterable[str] = ()) -> None:
         """Let a table consist of these rows, plus the earlier folders named in ``keep``."""
         folder = self.new_folder(table)
-        table.conform(rows).write.partitionBy(*table.partition_by).parquet(folder)
-        partitions = "".join(f"/{column}=*" for column in table.partition_by)
+        rows, levels = table.conform(rows), table.partition_by
+        if day := table.monthly_by:
+            rows, levels = rows.withColumn(_MONTH, F.year(day) * 100 + F.month(day)), (_MONTH,)
+        rows.write.partitionBy(*levels).parquet(folder)
+        partitions = "".join(f"/{column}=*" for column in levels)
         written = self.store.files.glob(folder + partitions) if partitions else [folder]
         self.link(table, [*keep, *written])
 
@@ -127,11 +157,15 @@ class Draft:
 
     def publish(self, **notes: Any) -> Snapshot:
         """Make the draft current. Raises ``FileExistsError`` if another run published first."""
-        root, version, notes = self.store.root, self.base.version + 1, {**self.base.notes, **notes}
+        root, version, notes = self.store.root, self.base.version + 1, self.notes | notes
         # The store's own folders are recorded relative to it, so that it can be moved or copied.
         folders = _with_prefix(self._folders, f"{root}/", "./")
         content = json.dumps({"version": version, "folders": folders, "notes": notes}, indent=1)
+        if names := self.store.names:
+            names.register(self._folders)
         self.store.files.create_text(f"{root}/snapshots/{version:010d}.json", content)
+        if names:
+            names.show(self._folders, earlier=self.base.folders)
         return Snapshot(self.store.spark, version, dict(self._folders), notes)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtally.schemas import (
+    BOOLEAN,
     DAILY_MEASURES,
     DATE,
     DIMENSION_TYPES,
@@ -44,6 +45,9 @@ INPUT_SCHEMAS = {
         start_date=DATE,
         end_date=DATE,
     ),
+    "address_reviews": schema_of(
+        review_id=LONG, email=TEXT, reviewed_on=DATE, guest_no=LONG, is_noise=BOOLEAN
+    ),
 }
 
 
@@ -67,19 +71,22 @@ def read_stored(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return table.conform(read_table(spark, data_dir, f"stored_{table.name}"))
 
 
-def empty_store(spark: SparkSession) -> SnapshotStore:
+def empty_store(spark: SparkSession, namespace: str | None = None) -> SnapshotStore:
     """A new store in the workspace."""
-    return SnapshotStore(spark, new_folder(spark, "store"))
+    return SnapshotStore(spark, new_folder(spark, "store"), namespace)
 
 
 def seeded_store(
-    spark: SparkSession, data_dir: str, tables: tuple[Table, ...] = METRIC_TABLES
+    spark: SparkSession,
+    data_dir: str,
+    tables: tuple[Table, ...] = METRIC_TABLES,
+    namespace: str | None = None,
 ) -> SnapshotStore:
     """A new store whose first snapshot holds the stored metric tables of a data folder.
 
     A store never changes a file, so tables that already have the declared types are not copied.
     """
-    store = empty_store(spark)
+    store = empty_store(spark, namespace)
     draft = store.draft()
     for table in tables:
         name = f"stored_{table.name}"

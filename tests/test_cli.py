@@ -136,3 +136,24 @@ def test_the_environment_overrides_the_settings_file(tmp_path):
     file.write_text("no equals sign\n")
     with pytest.raises(SettingsError, match="Line 1"):
         Settings.load({}, str(file))
+
+
+def test_both_reports_can_count_a_null_email_as_empty(run):
+    run("refresh", "--null-is-empty")
+    assert figures(run("report", "--null-is-empty"))["kpi", "with_email"] == 9
+    assert figures(run("history"))["total", "with_email"] == 9
+
+
+def test_append_compact_and_remove(run, spark, store, environment, tmp_path):
+    environment["MAILTALLY_NAMESPACE"] = "from_settings"
+    run("refresh")
+    run("append", environment["MAILTALLY_SOURCE"])
+    run("compact")
+    assert len(spark.table("from_settings.data_full").inputFiles()) == 2
+    spark.createDataFrame(
+        [("ana@a.example",)], "email string"
+    ).write.parquet(str(tmp_path / "list"))
+    removed = map(json.loads, run("remove", str(tmp_path / "list")))
+    counts = {row["table_name"]: row["removed_rows"] for row in removed}
+    assert counts == {"detail": 8, "history": 1}
+    assert spark.table("from_settings.data_full").count() == 16
