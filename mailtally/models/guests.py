@@ -23,6 +23,9 @@ from mailtally.workspace import materialize
 _KIND = ["name", "digits", "domain", "name_length", "namesakes"]
 _EVIDENCE = [*_KIND, "weeks_apart", "shares_booking"]
 
+# First days up to half this far apart are sure to share a block.
+_PERIOD_DAYS = 42
+
 _PRIOR_PAIRS = 5
 _MOST_CERTAIN = 0.99
 
@@ -93,11 +96,15 @@ def _candidates(people: DataFrame) -> DataFrame:
     """Pairs of profiles ``a`` and ``b`` that have the same name or are one edit apart.
 
     Namesakes are not all paired. They are put into blocks by everything else that they can agree
-    on, and each is compared with the first of its block: a match within a block is transitive.
+    on, and each is compared with the first of its block. Nearness is no agreement, so it has its
+    own ways: overlapping blocks of first days, and the edits, which include those of the domain.
     """
     agreements = [[], ["digits"], ["domain"], ["digits", "domain"]]
+    day = F.unix_date("first_day")
+    periods = [[F.lit(shift), F.floor(day / _PERIOD_DAYS + shift)] for shift in (0.0, 0.5)]
+    keys = [F.xxhash64("name", *same, *when) for same in agreements for when in [[], *periods]]
     blocks = F.concat(
-        F.array(*[F.xxhash64("name", *columns) for columns in agreements]),
+        F.array(*keys),
         F.transform("bookings", lambda booking: F.xxhash64("name", booking)),
     )
     members = people.where(F.col("namesakes") > 1).select(
@@ -107,10 +114,8 @@ def _candidates(people: DataFrame) -> DataFrame:
         with_group_totals(members, "block", size="size", a=F.min_by("b", "b.email"))
         .where(F.col("a.email") != F.col("b.email"))
         .select("a", "b")
-        .distinct()
     )
-    misspelt = one_edit_pairs(people, "email").where(F.col("a.name") != F.col("b.name"))
-    return same_name.unionByName(misspelt)
+    return same_name.union(one_edit_pairs(people, "email")).distinct()
 
 
 def _compare(pairs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailtally.models import forecast, guests, noise, predictions, segments
+from mailtally.models import forecast, guests, noise, predictions, reviews, segments
 from mailtally.sources.tables import empty_store, read_table
 
 TRAINING_CUTOFF = date(2025, 9, 1)
@@ -41,3 +41,15 @@ def guest_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def made_up_address_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each address is keyboard noise instead of a real mailbox name."""
     return noise.score_addresses(read_table(spark, data_dir, "contacts"))
+
+
+def guest_match_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the guest model, over pairs of addresses that clerks reviewed."""
+    reviewed = read_table(spark, data_dir, "address_reviews")
+    return reviews.guest_accuracy(guest_match_model(spark, data_dir), reviewed)
+
+
+def made_up_score_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of each cut on the noise score, by the clerks' reviews."""
+    reviewed = read_table(spark, data_dir, "address_reviews")
+    return reviews.noise_accuracy(made_up_address_score(spark, data_dir), reviewed)
