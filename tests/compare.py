@@ -13,6 +13,13 @@ from mailtally.schemas import DERIVED_TABLES
 from mailtally.sources.store import Snapshot
 from mailtally.sources.tables import INPUT_SCHEMAS
 
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "HUGEINT": "bigint",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in a fixed order."""
@@ -40,20 +47,24 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -
     assert len(got) == len(wanted), f"got {len(got)} rows, wanted {len(wanted)}"
 
 
-def run_sql(sql: str, data_dir: Path | str, **frames: DataFrame) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a statement over a data folder and some Spark results."""
+def run_sql(
+    sql: str, data_dir: Path | str, **frames: DataFrame
+) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with Spark's type names, and rows of a statement over a folder and results."""
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         for name, frame in frames.items():
             connection.register(name, frame.toArrow())
-        result = connection.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()
+        result = connection.sql(sql)
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: Path | str) -> None:
+    """Names, types and rows must all agree."""
     columns, rows = run_sql(sql, data_dir)
-    assert actual.columns == columns, f"got {actual.columns}, wanted {columns}"
+    assert actual.dtypes == columns, f"got {actual.dtypes}, wanted {columns}"
     assert_same_rows(actual, rows)
 
 
