@@ -60,11 +60,12 @@ def _score_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrapping)
         .groupBy("pattern", "kind")
         .agg(F.count("*").alias("support"), F.round(F.sum("confidence"), 9).alias("trust"))
     )
+    top = F.max(F.struct("trust", "kind", "support")).alias("top")
     return (
         by_kind.groupBy("pattern")
-        .agg(F.sum("support").alias("all"), F.max(F.struct("trust", "kind", "support")).alias("top"))
+        .agg(top, (F.max("trust") / (F.sum("support") + 1)).alias("confidence"))
         .where(F.col("top.kind").isNotNull() & (F.col("top.support") >= settings.min_support))
-        .select("pattern", "top.kind", (F.col("top.trust") / (F.col("all") + 1)).alias("confidence"))
+        .select("pattern", "top.kind", "confidence")
         .where(F.col("confidence") >= settings.min_confidence)
     )
 

@@ -89,7 +89,7 @@ def solve_relaxation(
 
 
 def _first_fit(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
-    """A basis: each pattern takes the largest items left, and is used until one of them runs out."""
+    """A basis: each pattern takes the largest items left, and is used until one runs out."""
     columns, uses = np.zeros((len(sizes), len(sizes)), int), np.zeros(len(sizes))
     left, items = demands.astype(float), list(range(len(sizes)))
     for number, column in enumerate(columns.T):
@@ -120,7 +120,7 @@ def _best_fillings(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> list
 
 
 def _with_real_lengths(slots: list[list[int]], sequences: int, left: Counter) -> list[Pattern]:
-    """Fill the slots of so many sequences from the pieces left. A slot lists the lengths it takes."""
+    """Fill so many sequences from the pieces left. Each slot lists the lengths that it takes."""
     patterns = []
     while sequences:
         taken = Counter()

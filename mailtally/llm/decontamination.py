@@ -46,7 +46,9 @@ def contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS
+) -> DataFrame:
     """The rows, with all their columns, whose text holds no window of a benchmark item.
 
     Rows are told apart by a hash of id and text, so null and repeated ids are judged one by one.

@@ -97,7 +97,9 @@ class Trees:
                 page.add_text(text)
         page.finish_text()
 
-    def add_node(self, parent: int, depth: int, marks: int = 0, text: str = "", links: int = 0) -> int:
+    def add_node(
+        self, parent: int, depth: int, marks: int = 0, text: str = "", links: int = 0
+    ) -> int:
         self.parents.append(parent)
         self.depths.append(depth)
         self.marks.append(marks)

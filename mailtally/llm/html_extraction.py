@@ -61,7 +61,7 @@ def fit_page_model(
 
 
 def main_text(html: Column | str, model: Field) -> Column:
-    """A struct of a page's main ``text``, its ``n_chars`` and the mean ``confidence`` of its blocks.
+    """A struct of a page's main ``text``, its ``n_chars`` and its blocks' mean ``confidence``.
 
     Blocks that are likelier content than not are joined in page order by single spaces. A null or
     empty page, or one without content, has an empty text and confidence 0. Broken markup and any
@@ -85,7 +85,7 @@ def main_text(html: Column | str, model: Field) -> Column:
 
 
 def extract_pages(pages: DataFrame, model: Field) -> DataFrame:
-    """``page_id``, ``url`` and the fields of ``main_text`` for every row, repeated ones included."""
+    """``page_id``, ``url`` and the fields of ``main_text`` for every row, also a repeated one."""
     extracted = pages.select("page_id", "url", main_text("html", model).alias("main"))
     return extracted.select("page_id", "url", "main.*")
 
@@ -139,7 +139,7 @@ class _Pages:
         return np.column_stack([features[name] for name in _PRIOR_WEIGHTS])
 
     def labels(self, truths: list[str | None]) -> np.ndarray:
-        """A text is content if it is part of its page's true text, or else if the markup says so."""
+        """A text is content if its page's true text has it, or else if the markup says so."""
         is_apart = self.in_furniture | self.outside_article
         labels = np.select([is_apart, self.in_article & (self.prose > 0)], [0, 1], UNLABELLED)
         for page, truth in enumerate(truths):
@@ -162,23 +162,25 @@ class _Pages:
     def _furniture(self) -> np.ndarray:
         """Nodes in marked furniture. A form or layout box around the article itself is none."""
         is_furniture = self._marked(dom.FURNITURE)
-        is_lead = self._marked(dom.TITLE) | self._marked(dom.ARTICLE | dom.MAIN) & ~is_furniture
+        is_title = self._marked(dom.TITLE)
+        is_lead = is_title | self._marked(dom.ARTICLE | dom.MAIN) & ~is_furniture
         is_wrapper = (
             ~self._marked(dom.LANDMARK)
             & (self._share_of_page(self.chars - self.link_chars) > 0.5)
-            & ((self._share_of_page(is_lead) == 1) | (self._share_of_page(self._marked(dom.TITLE)) > 0))
+            & ((self._share_of_page(is_lead) == 1) | (self._share_of_page(is_title) > 0))
             & (self.forest.sum_below(self.is_text) > 1)
         )
         in_furniture = self.forest.any_above(is_furniture & ~is_wrapper)
         in_article = self.forest.any_above(self._marked(dom.ARTICLE) & ~in_furniture)
-        return in_furniture & ~self.forest.any_above(self._marked(dom.TITLE) & in_article)
+        return in_furniture & ~self.forest.any_above(is_title & in_article)
 
     def _article(self) -> np.ndarray:
         """Nodes in marked articles, or in the marked main part where those hold little prose."""
         inside = np.zeros(len(self.marks), bool)
         for mark in (dom.MAIN, dom.ARTICLE):
             marked = self.forest.any_above(self._marked(mark) & ~self.in_furniture)
-            is_ample = 3 * row_sums(self.prose * marked, self.bounds) > row_sums(self.prose, self.bounds)
+            held = row_sums(self.prose * marked, self.bounds)
+            is_ample = 3 * held > row_sums(self.prose, self.bounds)
             is_titled = self._on_page(marked & self._marked(dom.TITLE))
             inside = np.where(is_ample[self.pages] | is_titled, marked, inside)
         return inside

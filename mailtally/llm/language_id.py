@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtally.llm.arrays import bounds_of, row_sums
+from mailtally.llm.arrays import bounds_of, owners, row_sums
 from mailtally.llm.batches import Columns, flat_bytes, map_slices, per_text
 from mailtally.llm.groups import key_set
 from mailtally.llm.suffix_automaton import ROOT, SuffixAutomaton
@@ -48,7 +48,9 @@ class Language:
         automaton = SuffixAutomaton()
         for passage in passages:
             automaton.add(passage)
-        moves = [(state, *move) for state, own in enumerate(automaton.moves) for move in own.items()]
+        moves = [
+            (state, *move) for state, own in enumerate(automaton.moves) for move in own.items()
+        ]
         return cls(name, np.array(moves, np.int32), sum(map(len, passages)))
 
     @property
@@ -86,14 +88,14 @@ def fit_languages(
 
     Rows with a null label or without letters are left out, and copies count once.
     """
-    usable = labelled.select(F.col("lang").cast("string"), "text").where(_has_letter("text")).dropna()
-    keyed = usable.withColumn("key", F.xxhash64("lang", "text"))
+    usable = labelled.select(F.col("lang").cast("string"), "text").dropna()
+    keyed = usable.where(_has_letter("text")).withColumn("key", F.xxhash64("lang", "text"))
     chosen = top_per_group(keyed.select("lang", "key").distinct(), documents, ["lang"], ["key"])
 
     def cut(batch: pa.RecordBatch) -> list[Columns]:
         rows, bounds = _passages(batch["text"])
-        texts = np.repeat(np.arange(len(batch)), np.diff(bounds))
-        return [{"lang": batch["lang"].take(texts), "passage": rows.view(f"S{PASSAGE_BYTES}")[:, 0]}]
+        trimmed = rows.view(f"S{PASSAGE_BYTES}")[:, 0]
+        return [{"lang": batch["lang"].take(owners(bounds)), "passage": trimmed}]
 
     sample = keyed.join(key_set(chosen.select("key")), "key", "semi")
     pieces = map_slices(sample, cut, "lang string, passage binary").distinct()
@@ -117,9 +119,8 @@ def identify_text(text: Column | str, languages: Sequence[Language]) -> Column:
         rows, bounds = _passages(texts)
         sizes = row_sums(np.count_nonzero(rows, axis=1), bounds)
         columns = np.ascontiguousarray(rows.T)
-        bits = np.array(
-            [row_sums(each.count_phrases(columns), bounds) * each.bits_per_phrase for each in languages]
-        )
+        phrases = np.array([row_sums(each.count_phrases(columns), bounds) for each in languages])
+        bits = phrases * [[each.bits_per_phrase] for each in languages]
         shares = np.exp2((bits.min(axis=0) - bits) / np.sqrt(np.maximum(sizes, 1)))
         names = pa.array([language.name for language in languages])
         return {"lang_pred": names.take(bits.argmin(axis=0)), "score": 1 / shares.sum(axis=0)}

@@ -33,10 +33,10 @@ def scan_licences(
     """Each row's ``doc_id``, ``n_words`` and ``finds``, in the order of the text.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A
-    find has a ``label``, the span of words from ``start`` up to ``end``, and the ``coverage`` of its
-    template. Names (``is_name``) must occur whole. Of notices that overlap, the best covered stays,
-    and the longer in a tie. A null or empty text has no finds. Repeated rows are scanned alike, and
-    other columns are ignored.
+    find has a ``label``, the span of words from ``start`` up to ``end``, and the ``coverage`` of
+    its template. Names (``is_name``) must occur whole. Of notices that overlap, the best covered
+    stays, and the longer in a tie. A null or empty text has no finds. Repeated rows are scanned
+    alike, and other columns are ignored.
     """
     scanned = per_text("text", _Scanner(names, notices).scan, f"n_words long, {_FIELDS}")
     return docs.select("doc_id", scanned.alias("scan")).select("doc_id", "scan.*")
@@ -91,7 +91,9 @@ class _Scanner:
         for start, end in self._stretches(symbols, words.texts):
             text = words.texts[start]
             self._match(symbols[start:end].tolist(), int(start - words.bounds[text]), matches[text])
-        finds = [self._finds(matches[text]) if text in matches else [] for text in range(len(texts))]
+        finds = [
+            self._finds(matches[text]) if text in matches else [] for text in range(len(texts))
+        ]
         return {"n_words": words.counts, "finds": finds}
 
     def _pair_keys(self, symbols: np.ndarray) -> np.ndarray:
@@ -105,8 +107,9 @@ class _Scanner:
         return zip(cuts[long], cuts[long + 1])
 
     def _match(self, symbols: list[int], first: int, matches: dict[tuple, int]) -> None:
-        """Note the length of each long match by its template, its start and its template's start."""
-        for end, (state, length) in enumerate(self.automaton.matching_statistics(symbols), first + 1):
+        """Note each long match's length by its template and its starts in text and template."""
+        statistics = self.automaton.matching_statistics(symbols)
+        for end, (state, length) in enumerate(statistics, first + 1):
             seen = set()
             for suffix in self.automaton.suffix_states(state):
                 size = min(length, self.automaton.lengths[suffix])
@@ -129,7 +132,8 @@ class _Scanner:
         ]
         taken = set()
         for coverage, chain, label in sorted(chains, reverse=True):
-            if coverage >= MIN_COVERAGE and taken.isdisjoint(words := range(chain.start, chain.end)):
+            words = range(chain.start, chain.end)
+            if coverage >= MIN_COVERAGE and taken.isdisjoint(words):
                 taken.update(words)
                 finds.append(_Find(label, False, chain.start, chain.end, coverage))
         return sorted(finds, key=lambda find: (find.start, find))

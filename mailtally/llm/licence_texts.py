@@ -19,7 +19,9 @@ NAMES = (
 )
 
 # The Creative Commons conditions, by their abbreviations.
-_CONDITIONS = {"by": "Attribution", "nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"}
+_CONDITIONS = {
+    "by": "Attribution", "nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"
+}
 _COMMONS = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
 
 _GNU_NAMES = {
@@ -74,7 +76,9 @@ NOTICES = (
     Template("cc0", "CC0 1.0 Universal"),
     *(Template(f"cc-{short}", f"CC {short}") for short in _COMMONS[1:]),
     *(
-        Template(f"cc-{short}", "Creative Commons " + "-".join(map(_CONDITIONS.get, short.split("-"))))
+        Template(
+            f"cc-{short}", "Creative Commons " + "-".join(map(_CONDITIONS.get, short.split("-")))
+        )
         for short in _COMMONS
     ),
     Template("all-rights-reserved", "All rights reserved"),

@@ -50,7 +50,8 @@ class MinHash:
         """The number of equal minima below which a pair is all but surely not similar."""
         share, tail = self.percent / 100, 0.0
         for equal in range(self.hashes):
-            tail += math.comb(self.hashes, equal) * share**equal * (1 - share) ** (self.hashes - equal)
+            ways = math.comb(self.hashes, equal)
+            tail += ways * share**equal * (1 - share) ** (self.hashes - equal)
             if tail > _VERIFICATION_RISK:
                 return equal
         return self.hashes
@@ -98,7 +99,8 @@ def confirm(pairs: DataFrame, settings: MinHash) -> DataFrame:
 
     def shingles(text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
-        return set(zip(*(words[start:] for start in range(min(settings.shingle_words, len(words))))))
+        width = min(settings.shingle_words, len(words))
+        return set(zip(*(words[start:] for start in range(width))))
 
     def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
         recent = lru_cache(maxsize=4)(shingles)

@@ -53,7 +53,9 @@ KINDS = {
     "ip": Kind(_IP, r"\.[0-9]++\.[0-9]", lambda value: value.rlike(_OCTETS)),
     "card": Kind(r"[0-9](?:[ -]?[0-9])++", "[0-9][0-9 -]{12}", _is_card),
     "phone": Kind(
-        r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        r"\+[0-9]",
+        lambda value: F.length(_digits(value)).between(9, 15),
     ),
 }
 
@@ -76,7 +78,9 @@ MIN_IDENTIFIER_CHARS = 6
 _SECRET_CUE = r"^\w*(password|passwd|secret|token|api_?key|access_?key) [=:] _\z"
 _CUE_CONFIDENCE = 0.9
 
-_CANDIDATES_TYPE = "array<struct<kind:string,start:int,end:int,value:string,patterns:array<string>>>"
+_CANDIDATES_TYPE = (
+    "array<struct<kind:string,start:int,end:int,value:string,patterns:array<string>>>"
+)
 
 
 def find_personal_data(
@@ -124,7 +128,9 @@ def _spans_by_row(docs: DataFrame, known: DataFrame | None, settings: Bootstrapp
     finds = F.struct(base_spans(text).alias("base"), _candidates(text).alias("candidates"))
     scanned = materialize(
         docs.select(
-            "doc_id", _row_key(docs).alias("row_key"), F.when(text.rlike(_TRACE), finds).alias("finds")
+            "doc_id",
+            _row_key(docs).alias("row_key"),
+            F.when(text.rlike(_TRACE), finds).alias("finds"),
         )
     )
     mentions = scanned.select("row_key", F.inline("finds.candidates"))
@@ -178,7 +184,7 @@ def _candidates(text: Column) -> Column:
 
 
 def _patterns(before: Column, after: Column) -> Column:
-    """The two tokens before a mention, the two around it and the two after it, as in ``me at _``."""
+    """The two tokens before, around and after a mention, as in ``me at _``."""
 
     def tokens(context: Column) -> Column:
         return F.regexp_extract_all(F.lower(context), F.lit(r"[\p{L}\p{N}_]++|[=:#]"), 0)

@@ -47,7 +47,8 @@ class Labeller:
 
     def votes(self, words: Words) -> np.ndarray:
         """``GOOD``, ``BAD`` or ``ABSTAIN`` for each text."""
-        position = (words.share(self.flags(words)) - self.bad_from) / (self.good_from - self.bad_from)
+        share = words.share(self.flags(words))
+        position = (share - self.bad_from) / (self.good_from - self.bad_from)
         cases = [words.counts < self.min_words, position >= 1, position <= 0]
         return np.select(cases, [ABSTAIN, GOOD, BAD], ABSTAIN)
 
@@ -79,7 +80,7 @@ LABELLERS = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``vote_chances[labeller, label, vote]``, with label 1 for good, and the share of good texts."""
+    """``vote_chances[labeller, label, vote]``, with label 1 for good, and that label's share."""
 
     vote_chances: np.ndarray
     good_share: float
@@ -121,7 +122,8 @@ def fit_quality_model(docs: DataFrame, bound: SampleBound = TRAINING_BOUND) -> Q
     counts = np.array([count for _, count in tallies]) * (votes != ABSTAIN).any(axis=1)
     labels = estimate_labellers(votes, counts)
 
-    words = split_words(training_sample(docs.select("text"), "text", bound)["text"].combine_chunks())
+    sample = training_sample(docs.select("text"), "text", bound)
+    words = split_words(sample["text"].combine_chunks())
     return QualityModel(labels, _train_scorer(words, labels.posterior(_votes(words))))
 
 

@@ -116,7 +116,9 @@ def judge_text(text: Column | str, model: Field, min_share: float = MIN_CONTENT_
     return per_text(text, compute, _FIELDS)
 
 
-def judge_documents(docs: DataFrame, model: Field, min_share: float = MIN_CONTENT_SHARE) -> DataFrame:
+def judge_documents(
+    docs: DataFrame, model: Field, min_share: float = MIN_CONTENT_SHARE
+) -> DataFrame:
     """``doc_id`` and the fields of ``judge_text`` for every row, repeated ones included."""
     judged = docs.select("doc_id", judge_text("text", model, min_share).alias("verdict"))
     return judged.select("doc_id", "verdict.*")

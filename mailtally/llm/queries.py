@@ -85,7 +85,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document, with a checksum of its ids and its place in a sequence."""
     pieces = cut_pieces(read_source(spark, data_dir, "documents"))
-    return place_pieces(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))
+    summed = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return place_pieces(summed)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

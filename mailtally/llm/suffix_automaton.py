@@ -25,7 +25,7 @@ class SuffixAutomaton:
         return states[1:]
 
     def matching_statistics(self, symbols: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """After each symbol, the state and length of the longest known substring that ends there."""
+        """After each symbol, the state and length of the longest known substring ending there."""
         state, length = ROOT, 0
         for symbol in symbols:
             while state != ROOT and symbol not in self.moves[state]:
@@ -54,10 +54,10 @@ class SuffixAutomaton:
 
     def _exact_target(self, source: int, symbol: int) -> int:
         """The target of a move, split off first if it also stands for longer substrings."""
-        target = self.moves[source][symbol]
-        if self.lengths[target] == self.lengths[source] + 1:
+        target, length = self.moves[source][symbol], self.lengths[source] + 1
+        if self.lengths[target] == length:
             return target
-        part = self._new_state(dict(self.moves[target]), self.links[target], self.lengths[source] + 1)
+        part = self._new_state(dict(self.moves[target]), self.links[target], length)
         self.links[target] = part
         while source >= ROOT and self.moves[source].get(symbol) == target:
             self.moves[source][symbol] = part

@@ -97,7 +97,8 @@ def _splits_at_words(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(map(definition["model"].get, ("continuing_subword_prefix", "end_of_word_suffix")))
+        and not definition["model"].get("continuing_subword_prefix")
+        and not definition["model"].get("end_of_word_suffix")
         and all(
             token["content"].isascii()
             and not any(map(token.get, ("lstrip", "rstrip", "single_word")))

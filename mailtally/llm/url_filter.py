@@ -120,7 +120,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
 
     The longest fitting rule decides, the first given in a tie. Without one, a ``block_score`` over
     one half blocks. ``host_words`` is the segmented host. A URL that is null or lacks ``://`` has
-    an empty host and path and is allowed. Repeated rows are judged alike, and other columns ignored.
+    an empty host and path and is allowed. Repeated rows are judged alike, and other columns are
+    ignored.
     """
 
     def compute(locations: pa.Array) -> Columns:
@@ -154,7 +155,9 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     rulings = (
         F.when(
             dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     )
@@ -181,7 +184,7 @@ def _cells(host_words: list[str], path_words: list[str]) -> list[int]:
 
 
 def _naive_bayes(segmenter: Segmenter, hosts: np.ndarray, counts: np.ndarray) -> UrlModel:
-    """Both classes are scaled to one size before smoothing, so that an unseen token says nothing."""
+    """Both classes are scaled to one size before smoothing, so an unseen token says nothing."""
     totals = counts.sum(axis=1, keepdims=True)
     if totals.all():
         counts = counts * (totals.sum() / totals)

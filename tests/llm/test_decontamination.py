@@ -53,7 +53,8 @@ def test_sample_documents(spark, sample, sample_dir):
 
 def test_dense_overlapping_and_odd_matches(spark, data_folder):
     rng = random.Random(0)
-    texts = ["".join(rng.choices(["a ", "B,"], k=rng.randrange(40))) for _ in range(300)] + ODD_TEXTS
+    texts = ["".join(rng.choices(["a ", "B,"], k=rng.randrange(40))) for _ in range(300)]
+    texts += ODD_TEXTS
     items = [(n, " ".join(rng.choices("ab", k=rng.randrange(6, 16)))) for n in range(14)]
     items += [items[0], (2, "ONE"), (20, None), (21, "?!"), (100, "ab " * 12), (9, "é\u00a0x")]
     folder = data_folder(documents=documents(spark, texts), benchmark=benchmark(spark, items))
@@ -103,8 +104,11 @@ def test_proximity_matches_are_all_tightest_spans_within_the_slop(spark):
 
 
 def test_rows_with_null_or_repeated_ids_are_judged_one_by_one(spark):
-    docs = keyed_documents(spark, [(1, "a quoted line"), (1, "own"), (None, "quoted line"), (None, None)])
+    docs = keyed_documents(
+        spark, [(1, "a quoted line"), (1, "own"), (None, "quoted line"), (None, None)]
+    )
     items = benchmark(spark, [(None, "Quoted line.")])
     assert set(map(tuple, drop_contaminated(docs, items).collect())) == {(1, "own"), (None, None)}
-    assert sorted(row.n_hit for row in contamination(build_index(docs), items).collect()) == [0, 0, 2, 2]
+    rows = contamination(build_index(docs), items).collect()
+    assert sorted(row.n_hit for row in rows) == [0, 0, 2, 2]
     assert drop_contaminated(docs, items.limit(0)).count() == 4

@@ -13,7 +13,8 @@ def log_scores(field, forest, features):
     children = np.flatnonzero(forest.depths)
     labellings = np.array(list(product([0, 1], repeat=len(odds))))
     edges = forest.edge_kinds[children], labellings[:, forest.parents[children]]
-    return labellings, labellings @ odds + field.potentials[(*edges, labellings[:, children])].sum(1)
+    pairs = field.potentials[(*edges, labellings[:, children])]
+    return labellings, labellings @ odds + pairs.sum(axis=1)
 
 
 @pytest.mark.parametrize("seed", range(10))
@@ -34,7 +35,8 @@ def test_marginals_equal_enumeration(seed):
 def test_viterbi_finds_the_best_labelling_of_each_chain(seed):
     rng = np.random.default_rng(seed)
     chains = Forest(np.arange(10) - 1, np.array([0, 0, 1, 2, 3, 4, 5, 0, 1, 2]), np.zeros(10, int))
-    field, features = Field(rng.normal(size=3), rng.normal(size=(1, 2, 2))), rng.normal(size=(10, 3))
+    field = Field(rng.normal(size=3), rng.normal(size=(1, 2, 2)))
+    features = rng.normal(size=(10, 3))
     labellings, scores = log_scores(field, chains, features)
     decoded = field.viterbi(features, np.array([0, 1, 1, 7, 10]))
     assert decoded.tolist() == labellings[scores.argmax()].tolist()

@@ -44,7 +44,7 @@ def laid_out(rng, layout):
         "menu": lambda: "<ul>" + f"<li><a href='/x'>{prose(rng, 2)}</a>" * 5 + "</ul>",
         "other": lambda: prose(rng, 25),
         "short": lambda: prose(rng, 7),
-        "thread": lambda: f"<div class=comment><div class=content>{prose(rng, 40)}</div></div>" * 12,
+        "thread": lambda: f"<div class=comment><p class=content>{prose(rng, 40)}</div>" * 12,
     }
     page = re.sub(r"\{(\w+)\}", lambda slot: parts[slot[1]](), layout)
     return page, " ".join(" ".join([title, *blocks]).split())
@@ -84,7 +84,9 @@ def test_a_corpus_of_mixed_layouts_labels_itself(spark):
 def test_given_labels_overrule_what_is_believed_beforehand(spark):
     rng = random.Random(2)
     body = [prose(rng, 40).replace("\n", " ") for _ in range(301)]
-    markups = [f"<article><h1>Heading {n}</h1><p>{text}</p></article>" for n, text in enumerate(body)]
+    markups = [
+        f"<article><h1>Heading {n}</h1><p>{text}</p></article>" for n, text in enumerate(body)
+    ]
     labelled = pages(spark, list(zip(body, markups))[1:]).withColumn("truth", F.col("url"))
     assert texts_of(spark, PRIOR, markups[:1]) == [f"Heading 0 {body[0]}"]
     assert texts_of(spark, fit_page_model(labelled, "truth"), markups[:1]) == body[:1]
@@ -96,7 +98,7 @@ def test_odd_markup(spark, model):
         "": "",
         "<nav>Only a menu</nav><!-- open comment <p>text": "",
         "Just text, 1 < 2.": "Just text, 1 < 2.",
-        "<article><p>a&amp;b &lt;i&gt; &#x1F600;&#233;\n\t c<br>d<P>e</article>": "a&b <i> 😀é c d e",
+        "<article><p>a&amp;b &lt;i&gt; &#x1F600;&#233;\n\t c<br>d<P>e": "a&b <i> 😀é c d e",
         "<article><p title='a>b'>un<b>bro</b>ken <a href=x>link</a> here.": "unbroken link here.",
         "<article><header><h1>Title</h1><nav>Menu</nav></header>Body.</div>": "Title Body.",
         "<article><p>Text.<span class=ad>Buy <span>it</span> now</span></p><style>p{": "Text.",

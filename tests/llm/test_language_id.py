@@ -47,7 +47,9 @@ def test_held_out_labels_are_never_learned(spark, data_folder):
 def test_whole_texts_decide_and_a_tiny_language_wins_only_its_own(spark):
     rng = random.Random(1)
     rows = [(name, prose(rng, 200, own)) for name, own in SYLLABLES.items() for _ in range(10)]
-    languages = fit_languages(spark.createDataFrame([*rows, ("dd", "ωω")], "lang string, text string"))
+    languages = fit_languages(
+        spark.createDataFrame([*rows, ("dd", "ωω")], "lang string, text string")
+    )
     late_majority = prose(rng, 3_000, SYLLABLES["aa"]) + prose(rng, 30_000, SYLLABLES["bb"])
     texts = [late_majority, prose(rng, 20, SYLLABLES["cc"]).upper(), "ΩΩ", None, "", "12 ... €"]
     rows = in_order(identify_languages(documents(spark, texts), languages))

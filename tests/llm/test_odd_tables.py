@@ -12,7 +12,8 @@ from mailtally.llm import queries
 from tests.llm.corpus import ODD_TEXTS, keyed_documents, prose, table, with_clashes
 
 SCHEMAS = {
-    queries.quality_scores: "doc_id long, n_words long, weak_label double, score double, kept boolean",
+    queries.quality_scores: "doc_id long, n_words long, weak_label double, score double,"
+    " kept boolean",
     queries.quality_rules: "doc_id long, n_words long, word_chars long, n_symbols long,"
     " n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean,"
     " content_share double, n_boilerplate_lines long",
@@ -47,7 +48,9 @@ def folder(spark, rows, data_folder):
     url = F.concat(F.lit("http://"), "text").alias("url")
     return data_folder(
         documents=with_clashes(docs.withColumn("lang", F.when(F.col("doc_id") != 4, "en"))),
-        pages=with_clashes(docs.select(F.col("doc_id").alias("page_id"), url, F.col("text").alias("html"))),
+        pages=with_clashes(
+            docs.select(F.col("doc_id").alias("page_id"), url, F.col("text").alias("html"))
+        ),
         benchmark=with_clashes(table(spark, rows[:6], item_id=pa.int64(), text=pa.string())),
     )
 

@@ -32,7 +32,9 @@ def plain_ids(texts, name=packing.TOKENIZER_FILE):
 def test_remembered_words_give_the_tokenizers_own_ids(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 20_000)
     rng = random.Random(0)
-    pieces = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\x00.,!?:'1aZé日😀", "  ", "'s", "the", "<|endoftext|>"]
+    pieces = [
+        *" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\x00.,!?:'1aZé日😀", "  ", "'s", "the", "<|endoftext|>"
+    ]
     encoder = tokenizing.Encoder(definition_of(name))
     texts = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(6_000)]
     found = []
@@ -45,7 +47,9 @@ def test_remembered_words_give_the_tokenizers_own_ids(monkeypatch, name):
 @settings(deadline=None)
 @given(st.data(), st.sampled_from([1, 7, 64, 5_001]))
 def test_patterns_hold_every_piece_once(data, capacity):
-    histogram = data.draw(st.dictionaries(st.integers(1, capacity), st.integers(1, 10**9), max_size=12))
+    histogram = data.draw(
+        st.dictionaries(st.integers(1, capacity), st.integers(1, 10**9), max_size=12)
+    )
     placed = Counter()
     for pattern in plan_patterns(histogram, capacity):
         assert 0 < sum(pattern.lengths) <= capacity and pattern.sequences > 0
@@ -101,7 +105,9 @@ def test_sequences_decode_to_the_documents_whatever_the_partitioning(spark):
     sequences = {row[0]: row for row in packing.assemble_sequences(placed, 48, pad_id=-1).collect()}
     rebuilt = [[] for _ in texts]
     for piece in pieces:
-        rebuilt[piece.doc_id] += sequences[piece.sequence_id].input_ids[piece.offset :][: piece.length]
+        rebuilt[piece.doc_id] += sequences[
+            piece.sequence_id
+        ].input_ids[piece.offset :][: piece.length]
     assert rebuilt == [[*ids, 1] for ids in plain_ids(texts)]
     for row in sequences.values():
         used = sum(row.lengths)

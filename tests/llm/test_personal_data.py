@@ -45,7 +45,9 @@ def masked(spark, texts, **options):
 
 def test_strict_spans_equal_plain_regular_expressions(spark, sample, data_folder):
     rng = random.Random(0)
-    pieces = [*"a_@.-+ (\né😀", "1.2.", "0255", "256", "7", "b@c.d", "4111 1111 1111 1111", "+49 30 1234"]
+    pieces = [
+        *"a_@.-+ (\né😀", "1.2.", "0255", "256", "7", "b@c.d", "4111 1111 1111 1111", "+49 30 1234"
+    ]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(3_000)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "1.2.3." + "0" * 30]
     texts += [row["text"] for row in sample("documents")]
@@ -79,7 +81,7 @@ def test_masking_replaces_every_span_and_nothing_else(spark):
 def test_patterns_spread_from_seeds_to_unseen_forms_step_by_step(spark):
     seeds = [f"please ring +1 202 555 01{n:02d}" for n in range(40)]
     one_step = [f"please ring 555-02{n:02d}" for n in range(8)]
-    bridge = [f"desk line 555-02{n:02d}" for n in range(8)] + [s.replace("please ring", "desk line") for s in seeds[:4]]
+    bridge = [text.replace("please ring", "desk line") for text in one_step + seeds[:4]]
     unrelated = [f"order number 77-000{n}" for n in range(20)]
     texts = ["desk line 555-0999", *seeds, *one_step, *bridge, *unrelated]
     result = masked(spark, texts)
@@ -89,8 +91,11 @@ def test_patterns_spread_from_seeds_to_unseen_forms_step_by_step(spark):
 
 
 def test_known_entities_seed_a_new_kind_and_copies_lend_no_trust(spark):
-    known = spark.createDataFrame([(f"E-100{n}", "staff") for n in range(9)], "value string, kind string")
-    texts = [f"badge no E-100{n}" for n in range(10)] + ["see also 10.0.0.1"] * 50 + ["see also X-12345"]
+    known = spark.createDataFrame(
+        [(f"E-100{n}", "staff") for n in range(9)], "value string, kind string"
+    )
+    texts = [f"badge no E-100{n}" for n in range(10)]
+    texts += ["see also 10.0.0.1"] * 50 + ["see also X-12345"]
     result = masked(spark, texts, known=known)
     assert result[:10] == ["badge no [STAFF]"] * 10 and result[-1] == texts[-1]
 
@@ -106,4 +111,6 @@ def test_no_python_runs_on_the_executors(spark, monkeypatch):
 
     monkeypatch.setattr(type(docs.write), "parquet", recording)
     plans += [plan_of(operator(docs)) for operator in (find_personal_data, mask_personal_data)]
-    assert len(plans) > 10 and not re.search("EvalPython|InPandas|InArrow|Cartesian", "".join(plans))
+    assert len(plans) > 10 and not re.search(
+        "EvalPython|InPandas|InArrow|Cartesian", "".join(plans)
+    )

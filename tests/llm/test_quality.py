@@ -91,7 +91,8 @@ def test_the_scorer_judges_unseen_texts(spark):
 def test_a_corpus_without_junk_is_kept_whole(spark):
     rng = random.Random(3)
     docs = documents(spark, [prose(rng, rng.choice([5, 12, 30, 200])) for _ in range(600)])
-    assert all(r.kept for r in classifier.score_documents(docs, classifier.fit_quality_model(docs)).collect())
+    scored = classifier.score_documents(docs, classifier.fit_quality_model(docs))
+    assert all(row.kept for row in scored.collect())
 
 
 def test_training_samples_are_bounded_and_ignore_order_and_copies(spark):

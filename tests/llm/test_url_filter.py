@@ -69,4 +69,5 @@ def test_new_words_are_learned_from_labelled_urls(spark):
     label = F.when(F.col("url").contains("zorbix"), "block").otherwise("allow")
     model = url_filter.fit_url_model(url_pages(spark, urls).withColumn("label", label), "label")
     unseen = url_pages(spark, ["http://myzorbixshop.com/", "http://mymelnutshop.com/"])
-    assert [row.verdict for row in in_order(url_filter.judge_urls(unseen, model))] == ["block", "allow"]
+    rows = in_order(url_filter.judge_urls(unseen, model))
+    assert [row.verdict for row in rows] == ["block", "allow"]
