@@ -35,6 +35,10 @@ class FileSystem:
         """Create a folder and its parents."""
         self._hadoop.mkdirs(self._path(path))
 
+    def remove_own_folder(self, path: str) -> None:
+        """Remove a working folder that this run made itself. Never pass it any other path."""
+        self._hadoop.delete(self._path(path), True)
+
     def move(self, path: str, target: str) -> None:
         """Rename a file or folder. An existing target is an error."""
         if self._hadoop.exists(self._path(target)):

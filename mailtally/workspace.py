@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailtally.sources.files import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_passing_folders: ContextVar[list[str]] = ContextVar("passing_folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors see. Only a local session may do without the setting."""
@@ -22,7 +28,9 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a working folder that no other run uses."""
-    return f"{shared_root(spark)}/mailtally/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/mailtally/{purpose}-{uuid.uuid4().hex}"
+    _passing_folders.get([]).append(folder)
+    return folder
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -37,3 +45,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def result_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, then remove the working folders that it made on the way.
+
+    Only the new, randomly named folders of this very call are removed, so no other DataFrame that
+    ``build`` made may be used afterwards.
+    """
+    folders: list[str] = []
+    token = _passing_folders.set(folders)
+    try:
+        rows = build()
+    finally:
+        _passing_folders.reset(token)
+    result = materialize(rows)
+    for folder in folders:
+        FileSystem(rows.sparkSession, folder).remove_own_folder(folder)
+    return result

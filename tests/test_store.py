@@ -117,3 +117,16 @@ def test_csv_is_an_exact_round_trip(spark, store):
     (file,) = local(folder).glob("*.csv")
     with file.open(encoding="utf-8", newline="") as lines:
         assert [row["email"] for row in csv.DictReader(lines)] == [text or "" for text in texts]
+
+
+def test_only_the_working_tables_made_on_the_way_are_removed(spark):
+    earlier, passing = workspace.materialize(spark.range(3)), []
+
+    def build():
+        doubled = workspace.materialize(earlier.selectExpr("id * 2 AS id"))
+        passing.extend(doubled.inputFiles())
+        return doubled
+
+    assert rows_of(workspace.result_only(build)) == [(0,), (2,), (4,)]
+    assert passing and not any(local(path).exists() for path in passing)
+    assert rows_of(earlier) == [(0,), (1,), (2,)]
