@@ -15,7 +15,7 @@ LENGTH_CLASSES = 2048
 
 # Pricing ends when the dual bound proves the solution within one sequence or this share of the
 # optimum, or after so many pivots. Every solution on the way places all pieces.
-_GAP = 2e-4
+_GAP = 1e-4
 _MAX_PIVOTS = 4_000
 _TINY = 1e-9
 
@@ -57,50 +57,59 @@ def solve_relaxation(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns as columns, and their fractional uses that meet the demands in fewest sequences.
 
-    The revised simplex method starts from first-fit patterns. Its dual prices are the values of a
-    knapsack problem, and any filling worth more than one sequence enters the basis. ``sizes`` must
-    ascend.
+    The revised simplex method first takes in first-fit patterns. From then on its dual prices are
+    the values of a knapsack problem, and any filling worth more than one sequence enters the basis.
+    ``sizes`` must ascend.
     """
-    columns, uses = _first_fit(sizes, demands, capacity)
-    inverse = np.linalg.inv(columns)
+    basis, unpacked = _Basis(demands), list(range(len(sizes)))
+    while unpacked:
+        unpacked.remove(basis.enter(_first_fit(unpacked, sizes, capacity)))
+
     least, pivots = sizes @ demands / capacity, 0
     while len(sizes) and pivots < _MAX_PIVOTS:
-        prices = inverse.sum(axis=0)
-        fillings = _best_fillings(sizes, prices, capacity)
-        least = max(least, uses.sum() / prices[fillings[0]].sum())
-        if uses.sum() <= least * (1 + _GAP) + 1:
+        fillings = _best_fillings(sizes, basis.prices, capacity)
+        least = max(least, basis.uses.sum() / basis.prices[fillings[0]].sum())
+        if basis.uses.sum() <= least * (1 + _GAP) + 1:
             break
         for filling in fillings:
-            gain = prices[filling].sum() - 1
-            if gain <= _GAP:
-                continue
-            direction = inverse[:, filling].sum(axis=1)
-            shrinking = np.flatnonzero(direction > 1e-7)
-            leaving = shrinking[np.argmin((uses[shrinking] + _TINY) / direction[shrinking])]
-            step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            touched = np.flatnonzero(np.abs(direction) > 1e-12)
-            inverse[touched] -= direction[touched, None] * row
-            uses = np.maximum(uses - step * direction, 0)
-            inverse[leaving], uses[leaving] = row, step
-            columns[:, leaving] = np.bincount(filling, minlength=len(sizes))
-            prices -= gain * row
-            pivots += 1
-    return columns, uses
-
-
-def _first_fit(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
-    """A basis: each pattern takes the largest items left, and is used until one runs out."""
-    columns, uses = np.zeros((len(sizes), len(sizes)), int), np.zeros(len(sizes))
-    left, items = demands.astype(float), list(range(len(sizes)))
-    for number, column in enumerate(columns.T):
-        room = capacity
-        while fitting := bisect_right(items, room, key=sizes.item):
-            column[items[fitting - 1]], room = divmod(room, sizes[items[fitting - 1]])
-        scarcest = min(np.flatnonzero(column), key=lambda item: left[item] / column[item])
-        uses[number] = left[scarcest] / column[scarcest]
-        left = np.maximum(left - uses[number] * column, 0)
-        items.remove(scarcest)
-    return columns, uses
+            if pivots < _MAX_PIVOTS and basis.prices[filling].sum() > 1 + _GAP:
+                basis.enter(filling)
+                pivots += 1
+    return basis.columns, basis.uses
+
+
+class _Basis:
+    """As many patterns as there are items. At first every piece has a sequence to itself."""
+
+    def __init__(self, demands: np.ndarray) -> None:
+        self.columns = np.eye(len(demands), dtype=np.int16)
+        self.inverse = np.eye(len(demands))
+        self.uses = demands.astype(float)
+        self.prices = np.ones(len(demands))
+
+    def enter(self, filling: list[int]) -> int:
+        """Use a pattern as often as possible, and return the place of the one that it displaces."""
+        direction = self.inverse[:, filling].sum(axis=1)
+        shrinking = np.flatnonzero(direction > 1e-7)
+        leaving = shrinking[np.argmin((self.uses[shrinking] + _TINY) / direction[shrinking])]
+        step = self.uses[leaving] / direction[leaving]
+        row = self.inverse[leaving] / direction[leaving]
+        for place in np.flatnonzero(np.abs(direction) > 1e-12):
+            self.inverse[place] -= direction[place] * row
+        self.uses = np.maximum(self.uses - step * direction, 0)
+        self.inverse[leaving], self.uses[leaving] = row, step
+        self.columns[:, leaving] = np.bincount(filling, minlength=len(row))
+        self.prices -= (self.prices[filling].sum() - 1) * row
+        return leaving
+
+
+def _first_fit(items: list[int], sizes: np.ndarray, room: int) -> list[int]:
+    """The largest of the ascending items that still fits, again and again."""
+    filling = []
+    while fitting := bisect_right(items, room, key=sizes.item):
+        filling.append(items[fitting - 1])
+        room -= sizes[filling[-1]]
+    return filling
 
 
 def _best_fillings(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> list[list[int]]:
