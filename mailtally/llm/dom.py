@@ -141,6 +141,9 @@ class _Page:
         if attributes == "/" or attributes.endswith((" /", '"/', "'/")):
             return
         marks = _attribute_marks(attributes) if _TELLING.search(attributes) else 0
+        if tag in _HEADINGS or self.open_tags["pre"]:
+            # Such names are anchors of sections or colours of code, e.g. "discussion" or "comment".
+            marks &= HIDDEN
         if tag in _INLINE:
             if tag == "a" and "href" in attributes.lower():
                 self.link_depth = len(self.open)

@@ -103,6 +103,7 @@ def test_odd_markup(spark, model):
         "<article><header><h1>Title</h1><nav>Menu</nav></header>Body.</div>": "Title Body.",
         "<article><p>Text.<span class=ad>Buy <span>it</span> now</span></p><style>p{": "Text.",
         "<article><ul><li>One<li>Two</ul><pre> x  = 1 </pre></article>": "One Two x = 1",
+        "<article><h2 id=discussion>Why</h2><pre>x <i class=comment># y</i></pre>": "Why x # y",
         "<p>Big &#" + "9" * 5_000 + ";": "Big \ufffd",
         "<div>" * 5_000 + "<p>Deep down.": "Deep down.",
         "<p>Open tags." + "<a " * 100_000: "Open tags.",
