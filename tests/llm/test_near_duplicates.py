@@ -4,10 +4,12 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from mailtally.llm import groups, near_duplicates, queries
+from mailtally.llm.catalog import sql_definition
 from mailtally.llm.components import smallest_reachable
 from mailtally.llm.crowds import possible_pairs
 from mailtally.llm.minhash import MinHash
@@ -62,8 +64,10 @@ def hard_texts(rng):
     return texts
 
 
-def test_sample_documents(spark, sample, sample_dir):
-    expected = plain_groups([row["text"] for row in sample("documents")], 2)
+def test_sample_documents_match_the_sql_definition(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
+        expected = sorted(connection.sql(sql_definition("near_duplicate_groups")).fetchall())
     assert list(map(tuple, in_order(queries.near_duplicates(spark, sample_dir)))) == expected
 
 

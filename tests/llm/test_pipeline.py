@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from mailtally.llm import cli
 from mailtally.llm.packing import TOKENIZER_FILE
 from tests.llm.corpus import documents, junk, prose, table
 
@@ -35,3 +36,8 @@ def test_every_stage_takes_effect_and_clean_documents_come_out_unchanged(spark,
 def test_masking_keeps_the_character_count_true(spark):
     docs = documents(spark, ["to ann@mail.example"]).withColumn("n_chars", F.lit(19).cast("long"))
     assert corpus_pipeline.mask(spark, docs, "").first()[1:] == ("to [EMAIL]", 10)
+
+
+def test_the_command_line_writes_a_query(spark, sample, sample_dir, tmp_path):
+    cli.main(["licence_labels", sample_dir, "--output", str(tmp_path / "labels")])
+    assert spark.read.parquet(str(tmp_path / "labels")).count() == len(sample("documents"))
