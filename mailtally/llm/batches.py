@@ -36,7 +36,8 @@ def per_text(
         empty = pa.array([], pa.struct(schema))
         return pa.concat_arrays([empty, *(part.to_struct_array() for part in parts)])
 
-    return F.arrow_udf(run, StructType.fromDDL(fields))(text)
+    column = F.col(text) if isinstance(text, str) else text
+    return F.arrow_udf(run, StructType.fromDDL(fields))(column.cast("string"))
 
 
 def map_slices(

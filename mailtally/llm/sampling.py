@@ -21,6 +21,7 @@ def training_sample(rows: DataFrame, text: str, bound: SampleBound) -> pa.Table:
     The choice depends on content alone, not on the order or partitioning of the rows, and copies
     count once. Rows with a null or empty text teach nothing and are left out.
     """
+    rows = rows.withColumn(text, F.col(text).cast("string"))
     keyed = rows.select(F.xxhash64(*rows.columns).alias("key"), F.struct("*").alias("row"))
     sizes = keyed.select("key", F.octet_length(F.col("row")[text]).alias("size"))
     usable = sizes.where(F.col("size").between(1, bound.text_bytes)).distinct()
