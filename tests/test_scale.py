@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from mailtally import catalog
 from mailtally.analytics import agencies
 from mailtally.cleanup.parties import overused_keys, telling_pairs
-from mailtally.operators import graph, joins
+from mailtally.models.rates import Feature, RateModel, fit_rate_model
+from mailtally.operators import edits, graph, joins
 from mailtally.operators.contacts import flag_duplicates
 from mailtally.operators.ranking import number_rows
 from mailtally.operators.timeline import fill_from_earlier
@@ -134,24 +135,47 @@ def test_rows_are_numbered_across_many_partitions(spark, as_on_a_cluster):
     assert largest_partition_share(numbered) < 0.3
 
 
-def test_a_hub_is_split_in_the_graph_joins(spark, as_on_a_cluster, monkeypatch):
-    plans = []
+@pytest.fixture
+def split_joins(spark, as_on_a_cluster):
+    """Runs rows and counts the joins in which a hot key was split, as if small tasks were large."""
 
-    def recording(rows):
+    def count(rows):
         rows.toArrow()
-        plans.append(plan_of(rows))
+        return plan_of(rows).partition("== Initial Plan ==")[0].count("skew=true")
+
+    with session_settings(
+        spark,
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        },
+    ):
+        yield count
+
+
+def test_a_hub_is_split_in_the_graph_joins(spark, split_joins, monkeypatch):
+    splits = []
+
+    def recording(rows):
+        splits.append(split_joins(rows))
         return materialize(rows)
 
     monkeypatch.setattr(graph, "materialize", recording)
     links = spark.range(1, 60_000, 1, 16).selectExpr("IF(id % 2 = 0, 0, id - 2) AS a", "id AS b")
-    links = links.where("a = 0 OR b % 40 != 1")
-    small_means_large = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with session_settings(spark, small_means_large):
-        sizes = graph.connected_components(links).groupBy("component").count()
-        assert_same_rows(sizes.select("count").distinct(), [(20,), (30_000,)])
-    _, naming, renaming = (plan.partition("== Initial Plan ==")[0] for plan in plans[:3])
-    assert (naming.count("skew=true"), renaming.count("skew=true")) == (2, 1)
+    sizes = graph.connected_components(links.where("b % 40 != 1")).groupBy("component").count()
+    assert_same_rows(sizes.select("count").distinct(), [(20,), (30_000,)])
+    assert splits[:3] == [0, 2, 1]
+
+
+def test_a_provider_with_most_addresses_is_split_in_the_typo_search(spark, split_joins):
+    email = "concat(left(md5(string(id)), 8), IF(id % 4 = 0, concat('@', id, '.ex'), '@a.ex'))"
+    nodes = edits.with_node_ids(spark.range(0, 40_000, 1, 16).selectExpr(f"{email} AS email"))
+    assert split_joins(edits._shared_pieces(nodes, F.col("email").cast("binary"))) == 1
+
+
+def test_a_hot_level_is_split_when_a_model_scores(spark, store, split_joins):
+    level = "string(IF(id % 3 = 0, 0, id)) AS level"
+    cells = spark.range(0, 60_000, 1, 16).selectExpr(level, "id + 1 AS cases", "id DIV 7 AS hits")
+    fit_rate_model(cells, [Feature("level", 5)], store)
+    assert split_joins(RateModel.load(store).predict(cells)) == 1
