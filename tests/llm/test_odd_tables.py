@@ -35,14 +35,15 @@ SCHEMAS = {
 # The address is made up.
 _GOOD = prose(random.Random(0), 100) + " Write to ann@mail.example."
 ROWS = [*enumerate(ODD_TEXTS), (-1, _GOOD), (-1, _GOOD), (None, _GOOD), (None, None), (3, "twin")]
+NULL_ROWS = [(0, None), (1, None)]
 
 
-@pytest.fixture(params=[ROWS, [(0, None), (1, None)], []], ids=["odd", "null", "empty"])
+@pytest.fixture(scope="module", params=[ROWS, NULL_ROWS, []], ids=["odd", "null", "empty"])
 def rows(request):
     return request.param
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def folder(spark, rows, data_folder):
     docs = keyed_documents(spark, rows)
     url = F.concat(F.lit("http://"), "text").alias("url")
