@@ -8,6 +8,7 @@ as an empty one.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from mailtally.llm.personal_data import mask_personal_data
 from mailtally.llm.quality_rules import fit_line_model, keep_content
 from mailtally.session import build_session
 from mailtally.sources.tables import read_source
-from mailtally.workspace import materialize
+from mailtally.workspace import result_only
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written and read again."""
     docs = read_source(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = result_only(partial(stage, spark, docs, sf_dir))
     return docs
 
 
