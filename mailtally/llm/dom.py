@@ -6,7 +6,8 @@ from functools import lru_cache
 from html import unescape
 
 # What the markup says about an element, as bits.
-ARTICLE, MAIN, FURNITURE, LANDMARK, HIDDEN, PARAGRAPH, TITLE, ITEM = (1 << n for n in range(8))
+ARTICLE, MAIN, FURNITURE, LANDMARK, HIDDEN = (1 << n for n in range(5))
+PARAGRAPH, HEADING, TITLE, ITEM, ROW = (1 << n for n in range(5, 10))
 
 
 def _names(text: str) -> frozenset[str]:
@@ -20,11 +21,13 @@ _INLINE = _names(
 )
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _TAG_MARKS = {
-    **dict.fromkeys(_HEADINGS | _names("p pre blockquote"), PARAGRAPH),
+    **dict.fromkeys(_names("p pre blockquote"), PARAGRAPH),
+    **dict.fromkeys(_HEADINGS, PARAGRAPH | HEADING),
     **dict.fromkeys(_names("li dt dd"), ITEM),
     **dict.fromkeys(_names("nav aside header footer menu dialog"), FURNITURE | LANDMARK),
     **dict.fromkeys(_names("button select label svg template object video audio canvas"), HIDDEN),
-    "h1": PARAGRAPH | TITLE,
+    "h1": PARAGRAPH | HEADING | TITLE,
+    "tr": ROW,
     "form": FURNITURE,
     "article": ARTICLE,
     "main": MAIN,

@@ -6,6 +6,9 @@ probability of content at each node, so a one-word paragraph is carried by its a
 teaser is pulled down by its list of links.
 """
 
+import re
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,7 +35,9 @@ _PRIOR_WEIGHTS = {
     "outside_core": -2.0,
     "in_article": 2.5,
     "outside_article": -4.0,
+    "in_thread": -12.0,
     "in_furniture": -12.0,
+    "notice": -7.0,
 }
 # Potentials by parent's and child's label: first between elements, then down to a run of text.
 _PRIOR_POTENTIALS = [[[0.3, -0.3], [-0.6, 0.6]], [[1.0, -1.0], [-1.0, 1.0]]]
@@ -40,6 +45,15 @@ PRIOR = Field(np.array(list(_PRIOR_WEIGHTS.values())), np.array(_PRIOR_POTENTIAL
 
 _TELLING_MARKS = dom.ARTICLE | dom.MAIN | dom.FURNITURE | dom.LANDMARK
 
+# A text as short as a name or a date, and one as short as a notice.
+_LABEL_CHARS, _NOTICE_CHARS = 40, 200
+_FULL_STOPS = (".", "!", "?", "。")
+_THREAD_HEADING = re.compile(
+    r"\W*(\d+ |reader |user |leave an? )?(comments?|repl(y|ies)|responses|advertisement)[\W\d]*",
+    re.IGNORECASE,
+)
+_NOTICE = re.compile("©|rights reserved|uses? cookies|newsletter|privacy policy", re.IGNORECASE)
+
 
 def fit_page_model(
     pages: DataFrame, label: str | None = None, bound: SampleBound = TRAINING_BOUND
@@ -111,8 +125,11 @@ class _Pages:
         self.chars = chars * ~self.forest.any_above(self._marked(dom.HIDDEN))
         self.is_text = self.chars > 0
         self.link_chars = np.array(trees.link_chars, int) * self.is_text
+        self.ends_sentence = np.array([text.endswith(_FULL_STOPS) for text in self.texts], bool)
+        self.blocks_below = self.forest.sum_below(self.is_text).astype(int)
         self.in_furniture = self._furniture()
-        self.prose = (self.chars - self.link_chars) * ~self.in_furniture
+        self.in_thread = self._threads()
+        self.prose = (self.chars - self.link_chars) * ~(self.in_furniture | self.in_thread)
         self.in_article = self._article()
         self.outside_article = self._on_page(self.in_article) & ~self.in_article
 
@@ -124,7 +141,7 @@ class _Pages:
         of_text = {
             "is_text": 1,
             "length": np.minimum(self.chars / 200, 1),
-            "ends_sentence": np.array([text.endswith((".", "!", "?", "。")) for text in self.texts]),
+            "ends_sentence": self.ends_sentence,
             "link_share": self.link_chars / np.maximum(self.chars, 1),
             "in_paragraph": parent_marks & dom.PARAGRAPH != 0,
             "in_title": parent_marks & dom.TITLE != 0,
@@ -132,7 +149,9 @@ class _Pages:
             "outside_core": ~in_core & ~self.in_article,
             "in_article": self.in_article,
             "outside_article": self.outside_article,
+            "in_thread": self.in_thread,
             "in_furniture": self.in_furniture,
+            "notice": self._saying(_NOTICE.search, _NOTICE_CHARS) & (parent_marks == 0),
         }
         features = {name: values * self.is_text for name, values in of_text.items()}
         features["links_below"] = below(self.link_chars) / np.maximum(below(self.chars), 1)
@@ -168,17 +187,50 @@ class _Pages:
             ~self._marked(dom.LANDMARK)
             & (self._share_of_page(self.chars - self.link_chars) > 0.5)
             & ((self._share_of_page(is_lead) == 1) | (self._share_of_page(is_title) > 0))
-            & (self.forest.sum_below(self.is_text) > 1)
+            & (self.blocks_below > 1)
         )
         in_furniture = self.forest.any_above(is_furniture & ~is_wrapper)
         in_article = self.forest.any_above(self._marked(dom.ARTICLE) & ~in_furniture)
         return in_furniture & ~self.forest.any_above(is_title & in_article)
 
+    def _threads(self) -> np.ndarray:
+        """Nodes in what looks like reader comments, though no markup says so.
+
+        That is a box under a heading such as "3 comments", or several boxes side by side that each
+        begin with a name or date and go on with running text. None holds the page's first prose.
+        """
+        parents, leaves = self.forest.parents, np.append(np.flatnonzero(self.is_text), 0)
+        first = leaves[np.cumsum(self.is_text) - self.is_text]
+        prose_before = np.cumsum((self.chars > _LABEL_CHARS) & ~self.in_furniture)
+        is_box = (
+            (self.blocks_below > 1)
+            & ~self.in_furniture
+            & (prose_before > prose_before[self.bounds[self.pages]])
+            & (self.forest.sum_below(self._marked(dom.TITLE)) == 0)
+        )
+        is_label = (self.chars <= _LABEL_CHARS) & ~self.ends_sentence
+        is_entry = (
+            is_box
+            & ~self._marked(dom.ROW)
+            & (is_label & ~self._marked(dom.HEADING)[parents])[first]
+            & (self.forest.sum_below(self.is_text & ~is_label) > 0)
+        )
+        side_by_side = np.bincount(parents[is_entry], minlength=len(parents))[parents] > 1
+        is_headed = is_box & self._saying(_THREAD_HEADING.fullmatch, _LABEL_CHARS)[first]
+        return self.forest.any_above(is_entry & side_by_side | is_headed)
+
+    def _saying(self, test: Callable[[str], object], max_chars: int) -> np.ndarray:
+        """The short texts that pass a test."""
+        short = np.flatnonzero(self.is_text & (self.chars <= max_chars))
+        passed = np.zeros(len(self.chars), bool)
+        passed[short] = [bool(test(self.texts[node])) for node in short.tolist()]
+        return passed
+
     def _article(self) -> np.ndarray:
         """Nodes in marked articles, or in the marked main part where those hold little prose."""
-        inside = np.zeros(len(self.marks), bool)
+        inside, is_open = np.zeros(len(self.marks), bool), ~(self.in_furniture | self.in_thread)
         for mark in (dom.MAIN, dom.ARTICLE):
-            marked = self.forest.any_above(self._marked(mark) & ~self.in_furniture)
+            marked = self.forest.any_above(self._marked(mark) & is_open)
             held = row_sums(self.prose * marked, self.bounds)
             is_ample = 3 * held > row_sums(self.prose, self.bounds)
             is_titled = self._on_page(marked & self._marked(dom.TITLE))
@@ -189,7 +241,7 @@ class _Pages:
         """Nodes in the element of each page that holds the most prose closely beneath it."""
         parents = self.forest.parents
         is_block = self._marked(dom.PARAGRAPH | dom.ITEM)
-        is_lone = ~self.is_text & (self.forest.sum_below(self.is_text) == 1)
+        is_lone = ~self.is_text & (self.blocks_below == 1)
         credit = (self.prose * ~self.outside_article).astype(float)
         credit *= np.where(is_block[parents], 1.0, 0.6)
         passed_on = np.select([self.is_text | is_block, is_lone], [1.0, 0.8], 0.6)

@@ -30,6 +30,13 @@ LAYOUTS = {
     "inside_form": """<form action="/"><div class=menu>{menu}</div><div id=content>{story}
         <form><label>Mail</label><input><p>{short}</p></form></div></form>""",
     "long_thread": """<nav>{menu}</nav><div>{story}</div><div id="comments">{thread}</div>""",
+    "comments_inside": """<article>{story}<div><div><span>ann, 3 May</span><p>{other}</p></div>
+        <div><a href=/u>bo</a><p>{other}</p><a href=/r>Reply</a></div></div></article>""",
+    "headed_comments": """<div>{story}<div><h3>Comments (9)</h3><p>{other}<p>{other}</div></div>""",
+    "flat": """<body><div>This site uses cookies.</div>{menu}{story}<div>© {short}</div></body>""",
+    "prose_all_around": """<div class=a><div>{other}</div>{menu}</div><div class=b><div class=c>
+        <h4>About</h4><p>{other}</div><div class=d>{story}</div><div class=e><div><p>{other}</div>
+        <div><p>{other}</div><div><p>{other}</div></div></div><div class=f>{other}</div>""",
     "main_only": """<body><div role=banner>{short}</div><main>{story}<div hidden>{other}</div>
         <script>let a = "<p>{short}</p>";</script><ul><li><a href=/a>{short}</a></ul></main>""",
 }
@@ -81,6 +88,20 @@ def test_a_corpus_of_mixed_layouts_labels_itself(spark):
     assert texts_of(spark, model, markups) == list(expected)
 
 
+def test_articles_in_sections_in_plain_boxes_and_with_tables_stay_whole(spark, model):
+    rng = random.Random(3)
+    blocks = [prose(rng, 30).replace("\n", " ") for _ in range(4)]
+    bodies = [
+        "".join(f"<section><h2>Part</h2><p>{block}</section>" for block in blocks),
+        "".join(f"<div>Part {block}</div>" for block in blocks),
+        "<br><br>".join(f"Part {block}" for block in blocks),
+        "<table>" + "".join(f"<tr><td>Part<td>{block}" for block in blocks) + "</table>",
+    ]
+    menu = "<div><a href=/>Home</a> <a href=/a>About</a></div>"
+    markups = [f"{menu}<div><h1>Title</h1>{body}</div>{menu}" for body in bodies]
+    assert texts_of(spark, model, markups) == ["Title Part " + " Part ".join(blocks)] * 4
+
+
 def test_given_labels_overrule_what_is_believed_beforehand(spark):
     rng = random.Random(2)
     body = [prose(rng, 40).replace("\n", " ") for _ in range(301)]
