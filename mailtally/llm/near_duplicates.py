@@ -3,7 +3,7 @@
 1. Documents with equal shingle sets are linked to the first of them, which alone goes on.
 2. Signatures are cut into bands, and documents with an equal band share a bucket.
 3. Each member of a bucket is compared with the bucket's most central one. That settles a group of
-   near copies with about one comparison a document, and forms stars of linked documents.
+   near copies with about one comparison a document. The components so far are called stars.
 4. Members of a bucket that ended in different stars may still be similar. Small buckets offer
    these pairs directly, and crowded ones go through an exact filter (``crowds``).
 5. Every candidate is verified on signatures and then confirmed on its full sets of shingles.
@@ -90,15 +90,16 @@ def _similar_sets(docs: DataFrame, sketches: DataFrame, settings: MinHash) -> Da
     centre = F.max_by("doc_id", F.struct("weight", "doc_id"))
     centred = with_group(members, "bucket", "doc_id", b=centre).where("doc_id != b")
     centred = materialize(centred.withColumnRenamed("doc_id", "a"))
-    spokes = materialize(verified(centred.select("a", "b")))
+    stars = smallest_reachable(verified(centred.select("a", "b"))).toDF("a", "star")
 
-    unsettled = materialize(_unsettled(centred, spokes, members))
+    unsettled = materialize(_unsettled(centred, stars))
     small = unsettled.where(F.col("members") <= SMALL_BUCKET).select("bucket", "a", "star")
     across = small.join(small.toDF("bucket", "b", "other"), "bucket").where("star < other")
     crowd = unsettled.where(F.col("members") > SMALL_BUCKET)
-    crowd = crowd.select(F.col("a").alias("doc_id"), "star", "weight").distinct()
-    filtered = possible_pairs(materialize(crowd.join(texts, "doc_id")), settings)
-    return spokes.union(verified(across.select("a", "b").union(filtered)))
+    crowd = crowd.select(F.col("a").alias("doc_id"), "star").distinct()
+    crowd = with_group(crowd, "star", "doc_id", weight=F.count("*")).join(texts, "doc_id")
+    filtered = possible_pairs(materialize(crowd), settings)
+    return verified(across.select("a", "b").union(filtered)).union(stars)
 
 
 def _bucket_members(sketches: DataFrame, settings: MinHash) -> DataFrame:
@@ -110,22 +111,16 @@ def _bucket_members(sketches: DataFrame, settings: MinHash) -> DataFrame:
     )
     banded = sketches.select("doc_id", F.explode(buckets).alias("bucket"))
     shared = with_group(banded, "bucket", "doc_id", F.col("members") > 1, members=F.count("*"))
-    return shared.withColumn("weight", F.sum("members").over(Window.partitionBy("doc_id")))
+    weight = F.sum("members").over(Window.partitionBy("doc_id"))
+    return shared.distinct().withColumn("weight", weight)
 
 
-def _unsettled(centred: DataFrame, spokes: DataFrame, members: DataFrame) -> DataFrame:
-    """The members, centre aside, of the buckets in which these belong to several stars.
-
-    A document's ``star`` is the heaviest centre that it is linked to, or else itself.
-    """
-    weights = materialize(members.select(F.col("doc_id").alias("b"), "weight").distinct())
-    heaviest = F.max(F.struct("weight", F.col("b").alias("star"))).alias("centre")
-    stars = spokes.join(weights, "b").groupBy("a").agg(heaviest)
+def _unsettled(centred: DataFrame, stars: DataFrame) -> DataFrame:
+    """The members, centre aside, of the buckets in which these belong to several stars."""
     placed = (
         centred.where("members > 2")
         .join(stars, "a", "left")
-        .withColumn("centre", F.coalesce("centre", F.struct("weight", F.col("a").alias("star"))))
-        .select("bucket", "members", "a", "centre.*")
+        .select("bucket", "members", "a", F.coalesce("star", "a").alias("star"))
     )
     is_mixed = F.min("star") != F.max("star")
     return with_group(placed, "bucket", "a", F.col("is_mixed"), is_mixed=is_mixed)
@@ -134,7 +129,8 @@ def _unsettled(centred: DataFrame, spokes: DataFrame, members: DataFrame) -> Dat
 def _with_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
     """Add the columns of both documents. Adaptive execution splits a ``b`` with many partners."""
     for side in ("a", "b"):
-        pairs = pairs.join(table.toDF(side, *(f"{name}_{side}" for name in table.columns[1:])), side)
+        renamed = table.toDF(side, *(f"{name}_{side}" for name in table.columns[1:]))
+        pairs = pairs.join(renamed, side)
     return pairs
 
 
