@@ -12,7 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailtally.llm.arrays import bounds_of, owners, ranges
@@ -32,8 +32,8 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# The pieces of one length are ranked in this many independent shares.
-_SHARES = 1 << 16
+# The pieces of one length are ranked in this many lots, each with as many independent shares.
+_FAN_OUT = 256
 
 _SLICE_BYTES = 4 << 20
 _PLACE_FIELDS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
@@ -91,16 +91,15 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     that tie in id and start may swap places. No pieces give no rows.
     """
     carried = F.struct(pieces.drop("sequence_id", "offset").columns).alias("piece")
-    share = F.pmod(F.xxhash64("doc_id", "start"), F.lit(_SHARES)).alias("share")
-    pieces = materialize(pieces.select("length", share, carried))
+    share = F.pmod(F.xxhash64("doc_id", "start"), F.lit(_FAN_OUT**2))
+    lot = (share % _FAN_OUT).alias("lot")
+    pieces = materialize(pieces.select("length", lot, share.alias("share"), carried))
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))
     places = _places(pieces.sparkSession, plan_patterns(histogram, capacity))
 
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count")
-    shares = pieces.groupBy("length", "share").count().withColumn("before", before)
     in_share = Window.partitionBy("length", "share").orderBy("piece.doc_id", "piece.start")
     return (
-        pieces.join(shares, ["length", "share"])
+        pieces.join(_pieces_before(pieces), ["length", "share"])
         .withColumn("rank", F.col("before") + F.row_number().over(in_share) - 1)
         .join(F.broadcast(places), "length")
         .where("rank >= first_rank AND rank < end_rank")
@@ -115,7 +114,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 def assemble_sequences(
     placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0
 ) -> DataFrame:
-    """One row per ``sequence_id``: ``input_ids``, and the ``doc_ids`` and ``lengths`` of its pieces.
+    """Each ``sequence_id`` with its ``input_ids``, and its pieces' ``doc_ids`` and ``lengths``.
 
     A sequence is padded to the capacity unless its length is a power of two.
     """
@@ -142,6 +141,22 @@ def assemble_sequences(
     )
 
 
+def _pieces_before(pieces: DataFrame) -> DataFrame:
+    """For each share, the pieces of its length that rank ``before`` its own."""
+
+    def earlier(order: str, *within: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
+
+    lots = pieces.groupBy("length", "lot").count().withColumn("count", earlier("lot", "length"))
+    return (
+        pieces.groupBy("length", "lot", "share")
+        .count()
+        .join(lots.withColumnRenamed("count", "before"), ["length", "lot"])
+        .withColumn("before", F.col("before") + earlier("share", "length", "lot"))
+        .select("length", "share", "before")
+    )
+
+
 def _places(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
     """The ranks that each pattern takes of each of its lengths. The capacity bounds this table."""
     rows, ranks, sequence = [], Counter(), 0
