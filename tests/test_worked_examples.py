@@ -143,6 +143,11 @@ EXAMPLES = {
             (OCT_1, 1, "a.ex", 5, 100.0, 2),
         ],
     ),
+    "valid_share_shift": ({}, [(OCT_1, "X", 0.0, -16.0), (OCT_1, "Y", 200 / 3, -32 / 3)]),
+    "dimension_spellings": (
+        {"contacts": CONTACTS + rows("agency activation", ("x ", "wéb"))},
+        [("agency", "x ", 1, "X"), ("activation", "wéb", 1, "web")],
+    ),
     "arrival_lateness": (
         {
             "contact_feed": rows(
