@@ -2,7 +2,8 @@
 
 Strict patterns find emails, IP addresses, card numbers and phone numbers. These, any entities that
 the caller knows, and a few cues such as ``password=`` seed a bootstrapping over the contexts of all
-identifier-like strings, which discovers identifiers of forms that no pattern describes.
+identifier-like strings, which discovers identifiers of forms that no pattern describes. A
+discovered identifier then counts wherever it occurs, whatever its context.
 """
 
 from collections.abc import Callable
