@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mailtally.llm.groups import key_set
 from mailtally.llm.inverted_index import build_index, indexed_documents, search
+from mailtally.workspace import result_only
 
 WINDOW_WORDS = 10
 
@@ -54,7 +55,8 @@ def drop_contaminated(
     Rows are told apart by a hash of id and text, so null and repeated ids are judged one by one.
     """
     row_key = F.xxhash64(docs["doc_id"], docs["text"])
-    matches = search(build_index(docs.select(row_key.alias("doc_id"), "text")), benchmark, width)
+    keyed = docs.select(row_key.alias("doc_id"), "text")
+    matches = result_only(lambda: search(build_index(keyed), benchmark, width))
     quoting = key_set(matches.select("doc_id"))
     return docs.join(quoting, row_key == quoting["doc_id"], "anti")
 

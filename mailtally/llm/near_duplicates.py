@@ -17,7 +17,7 @@ from mailtally.llm.components import smallest_reachable
 from mailtally.llm.crowds import possible_pairs
 from mailtally.llm.groups import key_set, with_group
 from mailtally.llm.minhash import MinHash, confirm, sketch
-from mailtally.workspace import materialize
+from mailtally.workspace import materialize, result_only
 
 # A bucket with more members than this is crowded.
 SMALL_BUCKET = 16
@@ -33,20 +33,7 @@ def duplicate_groups(docs: DataFrame, settings: MinHash = MinHash()) -> DataFram
     one document, with the links of all its texts. A row with a null id cannot be linked: it has a
     null component and is kept. Other columns are ignored, and an empty table gives no rows.
     """
-    docs = documents_of(docs)
-    sketches = materialize(sketch(docs, settings))
-    linkable = sketches.where("size > 0 AND doc_id IS NOT NULL")
-    copies = materialize(_equal_sets(linkable))
-    later = key_set(copies.select(F.col("a").alias("doc_id"), F.xxhash64("digest").alias("set")))
-    distinct = linkable.withColumn("set", F.xxhash64("digest")).join(later, later.columns, "anti")
-    links = copies.select("a", "b").union(_similar_sets(docs, distinct, settings))
-    component = F.coalesce("root", "doc_id")
-    return sketches.join(smallest_reachable(links).toDF("doc_id", "root"), "doc_id", "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
-    )
+    return result_only(lambda: _groups(documents_of(docs), settings))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
@@ -54,8 +41,8 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
 
     Of rows that repeat a kept id, the one with the greatest text stays. Rows with a null id stay.
     """
-    verdicts = materialize(
-        duplicate_groups(docs, settings)
+    verdicts = result_only(
+        lambda: _groups(documents_of(docs), settings)
         .groupBy("doc_id", "kept")
         .count()
         .where("doc_id IS NOT NULL AND (count > 1 OR NOT kept)")
@@ -67,6 +54,22 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     return docs.limit(0).unionByName(single).unionByName(once)
 
 
+def _groups(docs: DataFrame, settings: MinHash) -> DataFrame:
+    sketches = materialize(sketch(docs, settings))
+    linkable = sketches.where("size > 0 AND doc_id IS NOT NULL")
+    copies = materialize(_equal_sets(linkable))
+    later = key_set(copies.select(F.col("a").alias("doc_id"), F.xxhash64("digest").alias("set")))
+    distinct = linkable.withColumn("set", F.xxhash64("digest")).join(later, later.columns, "anti")
+    links = copies.select("a", "b").union(_similar_sets(docs, distinct, settings))
+    component = F.coalesce("root", "doc_id")
+    return sketches.join(smallest_reachable(links).toDF("doc_id", "root"), "doc_id", "left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+    )
+
+
 def _equal_sets(sketches: DataFrame) -> DataFrame:
     """Links from each document ``a`` to the first one, ``b``, that has the same ``digest``."""
     sets = sketches.select("digest", F.col("doc_id").alias("a"))
