@@ -23,7 +23,7 @@ from mailtally.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 
-# Training takes from each language this many documents, and from those this many passages.
+# Training takes up to this many documents from each language, and this many passages from those.
 TRAINING_DOCUMENTS = 500
 TRAINING_PASSAGES = 500
 MAX_LANGUAGES = 200
@@ -90,7 +90,7 @@ def fit_languages(
     """
     usable = labelled.select(F.col("lang").cast("string"), "text").dropna()
     keyed = usable.where(_has_letter("text")).withColumn("key", F.xxhash64("lang", "text"))
-    chosen = top_per_group(keyed.select("lang", "key").distinct(), documents, ["lang"], ["key"])
+    chosen = keyed.groupBy("lang", F.pmod("key", F.lit(documents))).agg(F.min("key").alias("key"))
 
     def cut(batch: pa.RecordBatch) -> list[Columns]:
         rows, bounds = _passages(batch["text"])
