@@ -47,6 +47,12 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values. For 64-bit hashes, sorting is faster than ``np.unique``."""
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit integers: the finaliser of the SplitMix64 generator."""
     values = values.astype(np.uint64)

@@ -69,6 +69,19 @@ def map_batches(
     return rows.mapInArrow(run, fields)
 
 
+def map_groups(
+    rows: DataFrame, keys: list[str], compute: Callable[[pa.RecordBatch], Columns], fields: str
+) -> DataFrame:
+    """The rows that ``compute`` returns for each whole group. The caller must bound the groups."""
+    schema = _prepare(rows.sparkSession, fields)
+
+    def run(group: pa.Table) -> pa.Table:
+        columns = [column.combine_chunks() for column in group.columns]
+        return pa.table(_batch(compute(pa.record_batch(columns, group.column_names)), schema))
+
+    return rows.groupBy(keys).applyInArrow(run, fields)
+
+
 def documents_of(rows: DataFrame) -> DataFrame:
     """Only the id and the text, so that no further column can clash with a working one."""
     return rows.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from mailtally.llm.arrays import bounds_of, owners
 from mailtally.llm.batches import Columns, map_slices
+from mailtally.llm.blocks import block_links
+from mailtally.llm.groups import with_group
 from mailtally.llm.minhash import MinHash, shingle_sets
 from mailtally.workspace import materialize
 
@@ -22,32 +24,47 @@ from mailtally.workspace import materialize
 # and every order finds all similar pairs.
 FREQUENCY_CELLS = 1 << 22
 
+# A shingle for which more documents than this ask is busy.
+FEW_ASKING = 4
+
 
 def possible_pairs(crowd: DataFrame, settings: MinHash) -> DataFrame:
-    """The pairs ``a``, ``b`` of documents in different stars that the filters cannot rule out.
+    """Pairs ``a``, ``b`` whose similar ones connect all stars that have similar documents.
 
     ``crowd`` has ``doc_id``, ``text``, the ``star`` of documents known to be linked, and that
     star's ``weight``. A document looks only into heavier stars, and first at a summary per shingle
-    and set size, so the members of one large star never meet each other.
+    and set size, so the members of one large star never meet each other. Pairs are listed only
+    where few documents ask for a shingle. The busy shingles are left to ``blocks``.
     """
     prefixes = materialize(_prefixes(crowd, _frequencies(crowd, settings), settings))
     ranked = prefixes.select("shingle", "doc_id", "size", "rest", F.struct("weight", "star"))
-    probes = ranked.toDF("shingle", "a", "size_a", "rest_a", "star_a")
+    probes = ranked.toDF("sought", "a", "size_a", "rest_a", "star_a")
     targets = ranked.toDF("shingle", "b", "size_b", "rest_b", "star_b")
-    summary = targets.groupBy("shingle", "size_b").agg(
-        F.max("rest_b").alias("rest_b"), F.max("star_b").alias("star_b")
+    summary = materialize(
+        targets.groupBy("shingle", "size_b").agg(
+            F.max("rest_b").alias("rest_b"), F.max("star_b").alias("star_b")
+        )
     )
-    is_possible = (F.col("star_a") < F.col("star_b")) & settings.reached(
+    is_possible = F.expr("sought = shingle AND star_a < star_b") & settings.reached(
         F.least("rest_a", "rest_b"), F.col("size_a"), F.col("size_b")
     )
-    return (
-        probes.join(materialize(summary), "shingle")
-        .where(is_possible)
-        .drop("rest_b", "star_b")
-        .join(targets, ["shingle", "size_b"])
-        .where(is_possible)
-        .select("a", "b")
+    asking = materialize(probes.join(summary, is_possible, "semi"))
+    asking = materialize(with_group(asking, "sought", "a", is_busy=F.count("*") > FEW_ASKING))
+    listed = asking.where("NOT is_busy").join(targets, is_possible).select("a", "b")
+
+    busy = asking.where("is_busy")
+    if busy.isEmpty():
+        return listed
+    demands = busy.groupBy("sought", "size_a").agg(
+        F.max("rest_a").alias("rest_a"), F.min("star_a").alias("star_a")
+    )
+    asked = targets.join(materialize(demands), is_possible, "semi")
+    visits = (
+        busy.select("sought", "a", "size_a", "rest_a", F.lit(True))
+        .union(asked.select("shingle", "b", "size_b", "rest_b", F.lit(False)))
+        .toDF("shingle", "doc_id", "size", "rest", "asks")
     )
+    return listed.union(block_links(materialize(visits), crowd, settings))
 
 
 def _frequencies(crowd: DataFrame, settings: MinHash) -> np.ndarray:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 
-from mailtally.llm.arrays import bounds_of, ranges, runs_within, scramble
+from mailtally.llm.arrays import bounds_of, distinct, ranges, runs_within, scramble
 from mailtally.llm.batches import Columns, map_batches, map_slices
 from mailtally.llm.words import split_words
 
@@ -75,7 +75,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
         hashes = scramble(hashes + padded[offset : offset + len(hashes)])
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
     hashes = hashes[ranges(words.bounds[:-1] + np.arange(len(texts)) * width, counts)]
-    return [_distinct(row) for row in np.split(hashes, np.cumsum(counts)[:-1])]
+    return [distinct(row) for row in np.split(hashes, np.cumsum(counts)[:-1])]
 
 
 def sketch(docs: DataFrame, settings: MinHash) -> DataFrame:
@@ -112,11 +112,6 @@ def confirm(pairs: DataFrame, settings: MinHash) -> DataFrame:
     return map_batches(pairs.select("a", "b", "text_a", "text_b"), compute, "a long, b long")
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
-
-
 def _minima(sets: list[np.ndarray], settings: MinHash) -> np.ndarray:
     """Each set's minimum under every hash of the universal multiply-add-shift family."""
     generator = np.random.default_rng(settings.seed)

@@ -5,7 +5,8 @@
 3. Each member of a bucket is compared with the bucket's most central one. That settles a group of
    near copies with about one comparison a document. The components so far are called stars.
 4. Members of a bucket that ended in different stars may still be similar. Small buckets offer
-   these pairs directly, and crowded ones go through an exact filter (``crowds``).
+   these pairs directly. Crowded ones go through an exact filter (``crowds``), and what stays
+   crowded after that is compared in bounded ``blocks``, without listing its pairs.
 5. Every candidate is verified on signatures and then confirmed on its full sets of shingles.
 """
 

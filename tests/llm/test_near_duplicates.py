@@ -5,13 +5,13 @@ from collections import Counter
 from itertools import combinations
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mailtally.llm import groups, near_duplicates, queries
+from mailtally.llm import blocks, crowds, groups, near_duplicates, queries
 from mailtally.llm.catalog import sql_definition
 from mailtally.llm.components import smallest_reachable
-from mailtally.llm.crowds import possible_pairs
 from mailtally.llm.minhash import MinHash
 from mailtally.session import session_settings
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, keyed_documents, prose
@@ -80,15 +80,45 @@ def test_hard_groups_on_every_path(spark, monkeypatch, width, small_bucket, broa
     assert list(map(tuple, in_order(found))) == plain_groups(texts, width)
 
 
-def test_the_crowd_filter_loses_no_link_and_skips_a_shared_passage(spark):
+def crowd_pairs(spark, texts):
+    crowd = documents(spark, texts).withColumns({"star": F.col("doc_id"), "weight": F.lit(1)})
+    return [tuple(sorted(pair)) for pair in crowds.possible_pairs(crowd, MinHash(2)).collect()]
+
+
+def test_the_crowd_filter_loses_no_link_and_skips_a_shared_passage(spark, monkeypatch):
     rng = random.Random(3)
     passage = prose(rng, 100)
     strangers = [f"{passage} " + " ".join(f"w{n}x{k}" for k in range(30)) for n in range(200)]
     texts = strangers + sorted({text for text in hard_texts(rng) if text})
-    crowd = documents(spark, texts).withColumns({"star": F.col("doc_id"), "weight": F.lit(1)})
-    pairs = {tuple(sorted(pair)) for pair in possible_pairs(crowd, MinHash(2)).collect()}
-    assert pairs >= set(plain_links([shingles_of(text, 2) for text in texts]))
-    assert min(pairs)[0] >= len(strangers)
+    nodes, links = range(len(texts)), set(plain_links([shingles_of(text, 2) for text in texts]))
+
+    with_blocks = set(crowd_pairs(spark, texts))
+    assert plain_roots(nodes, with_blocks & links) == plain_roots(nodes, links)
+    monkeypatch.setattr(crowds, "FEW_ASKING", len(texts))
+    listed = set(crowd_pairs(spark, texts))
+    assert listed >= links
+    assert min(listed | with_blocks)[0] >= len(strangers)
+
+
+def test_variants_around_the_threshold_are_linked_without_listing_their_pairs(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_DOCUMENTS", 128)
+    rng = random.Random(6)
+    base = prose(rng, 200)
+    texts = [edited(rng, base, rng.choice([3, 8, 9, 9, 10, 10, 10, 10])) for _ in range(600)]
+    nodes, links = range(len(texts)), set(plain_links([shingles_of(text, 2) for text in texts]))
+    pairs, expected = crowd_pairs(spark, texts), plain_roots(nodes, links)
+    assert 1 < len(set(expected.values())) < len(texts)
+    assert plain_roots(nodes, set(pairs) & links) == expected
+    assert len(pairs) < 10 * len(texts)
+
+
+def test_overlaps_equal_those_of_plain_sets():
+    rng = random.Random(7)
+    sets = [rng.sample(range(9_000), size) for size in (1, 1, 40, 700, 5_000, 8_000, 3, 6_000)]
+    arrays = [np.array(sorted(each), np.uint64) for each in sets]
+    expected = [[len(set(one) & set(other)) for other in sets[4:]] for one in sets[:6]]
+    assert blocks.overlaps(arrays[:6], arrays[4:]).tolist() == expected
+    assert blocks.overlaps(arrays[:1], [np.array([10**6], np.uint64)]).tolist() == [[0]]
 
 
 def test_one_row_of_each_group_stays(spark):
