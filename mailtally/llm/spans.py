@@ -55,23 +55,36 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches: ``value``, ``start``, ``end``, ``before``, ``after``.
 
-    The last two are the text next to a match, up to the neighbouring one.
+    The last two are the ``CONTEXT_CHARS`` characters on either side, other matches included. The
+    pattern must not match an empty string, so as many neighbours always cover those characters.
     """
+    reach = F.lit(CONTEXT_CHARS)
 
     def located(found: Column, gaps: Column) -> Column:
+        def tail(gap: Column, n: Column) -> Column:
+            return F.right(F.concat_ws("", F.get(found, n - 1), gap), reach)
+
+        def head(gap: Column, n: Column) -> Column:
+            return F.left(F.concat_ws("", gap, F.get(found, n)), reach)
+
         steps = F.transform(found, lambda value, n: F.length(gaps[n]) + F.length(value))
-        return let(
-            running(steps, lambda total, step: total + step),
-            lambda ends: F.transform(
-                found,
-                lambda value, n: F.struct(
-                    value.alias("value"),
-                    (ends[n + 1] - F.length(value)).alias("start"),
-                    ends[n + 1].alias("end"),
-                    F.right(gaps[n], F.lit(CONTEXT_CHARS)).alias("before"),
-                    F.left(gaps[n + 1], F.lit(CONTEXT_CHARS)).alias("after"),
-                ),
-            ),
+        layout = F.struct(
+            running(steps, lambda total, step: total + step).alias("ends"),
+            F.transform(gaps, tail).alias("tails"),
+            F.transform(gaps, head).alias("heads"),
+        )
+        return let(layout, lambda known: F.transform(found, lambda each, n: match(each, n, known)))
+
+    def match(value: Column, n: Column, layout: Column) -> Column:
+        earlier = F.least(n, reach)
+        before = F.concat_ws("", F.slice(layout["tails"], n - earlier + 1, earlier + 1))
+        after = F.concat_ws("", F.slice(layout["heads"], n + 2, reach))
+        return F.struct(
+            value.alias("value"),
+            (layout["ends"][n + 1] - F.length(value)).alias("start"),
+            layout["ends"][n + 1].alias("end"),
+            F.right(before, reach).alias("before"),
+            F.left(after, reach).alias("after"),
         )
 
     both = F.array(F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern))

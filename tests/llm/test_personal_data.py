@@ -7,6 +7,7 @@ import re
 from mailtally.llm import queries
 from mailtally.llm.bootstrapping import Bootstrapping
 from mailtally.llm.personal_data import find_personal_data, mask_personal_data
+from mailtally.llm.spans import CONTEXT_CHARS, matches
 from tests.compare import plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
@@ -78,6 +79,33 @@ def test_masking_replaces_every_span_and_nothing_else(spark):
     assert masked(spark, cases) == list(cases.values())
 
 
+def test_contexts_run_across_neighbouring_matches(spark):
+    rng = random.Random(2)
+    pieces = [*"12 =é😀\n", "x" * 45]
+    texts = ["1" * 100, *("".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(200))]
+    docs = documents(spark, texts)
+    rows = in_order(docs.select("doc_id", matches(docs["text"], "1|2+x*").alias("found")))
+    for text, row in zip(texts, rows, strict=True):
+        assert [(match.before, match.after) for match in row.found] == [
+            (text[: match.start()][-CONTEXT_CHARS:], text[match.end() :][:CONTEXT_CHARS])
+            for match in re.finditer("1|2+x*", text)
+        ]
+
+
+def test_names_with_underscores_serve_as_cues_and_as_learned_contexts(spark):
+    # These credentials and numbers are made up for the test.
+    cases = {
+        "api_key=0a1b2c3d4e": "api_key=[SECRET]",
+        "client_secret: 1b2c3d4e5f": "client_secret: [SECRET]",
+        "db_password=2c3d4e5f6a auth_token=3d4e5f6a7b": "db_password=[SECRET] auth_token=[SECRET]",
+        '{"S3_ACCESS_KEY": "4e5f6a7b8c"}': '{"S3_ACCESS_KEY": "[SECRET]"}',
+        "build_id=5f6a7b8c9d": "build_id=5f6a7b8c9d",
+        **{f"phone_no: +1 202 555 01{n:02d}": "phone_no: [PHONE]" for n in range(9)},
+        "phone_no: 555-0999": "phone_no: [PHONE]",
+    }
+    assert masked(spark, cases) == list(cases.values())
+
+
 def test_patterns_spread_from_seeds_to_unseen_forms_step_by_step(spark):
     seeds = [f"please ring +1 202 555 01{n:02d}" for n in range(40)]
     one_step = [f"please ring 555-02{n:02d}" for n in range(8)]
