@@ -7,9 +7,8 @@ into ``cheap pills``. Multinomial naive Bayes then scores the words of the host
 import math
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -19,20 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtally.llm.arrays import sigmoid
-from mailtally.llm.batches import Columns, map_slices, per_text
+from mailtally.llm.batches import Columns, map_batches, map_slices, per_text
 from mailtally.llm.url_words import ORDINARY, SUSPECT, UNWANTED
-
+from mailtally.workspace import materialize
 ALLOW, BLOCK = "allow", "block"
 
-# The sizes of the two models, whatever the number of URLs that they are counted over.
-VOCABULARY_WORDS = 100_000
+# The size of the naive Bayes model, whatever the number of URLs that it is counted over.
 HASHED_TOKENS = 1 << 18
 
-_MAX_WORD_CHARS = 24
+_MIN_LEARNED_CHARS, _MAX_WORD_CHARS = 3, 24
 # The cost, in nats, of a stretch that is no known word, and of each of its characters.
 _UNKNOWN_COST, _CHARACTER_COST = 10.0, 1.5
 # Each built-in word counts as if it had been seen on this many hosts.
 _SEED_HOSTS = 20
+_SEED_WORDS = (*UNWANTED, *SUSPECT, *ORDINARY)
 _SMOOTHING = 3
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -69,21 +68,15 @@ class Segmenter:
             end = starts[end]
         return words[::-1]
 
-    def words(self, locations: pa.Array) -> Iterator[tuple[list[str], list[str]]]:
-        """The words of the host and of the path, for each text of the form ``host/path``."""
-        split = lru_cache(maxsize=None)(self.split)
-        for location in locations.to_pylist():
-            yield tuple(
-                [word for run in _LETTERS.findall(unquote(part).lower()) for word in split(run)]
-                for part in location.partition("/")[::2]
-            )
-
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Naive Bayes: the log odds of blocking beforehand, and those that each hashed token adds."""
+    """Naive Bayes: the log odds of blocking beforehand, and those that each hashed token adds.
+
+    ``vocabulary`` is a working table of every known ``word`` and its ``cost`` for the segmenter.
+    """
 
-    segmenter: Segmenter
+    vocabulary: DataFrame
     prior: float
     evidence: np.ndarray
 
@@ -97,22 +90,23 @@ def fit_url_model(pages: DataFrame, label: str | None = None) -> UrlModel:
     """
     verdict = F.col(label) if label else F.lit(None).cast("string")
     urls = pages.select(*_host_and_path(), verdict.alias("verdict")).where("host != ''")
-    segmenter = _fit_segmenter(urls)
+    vocabulary = _fit_vocabulary(urls)
 
     def tokens(batch: pa.RecordBatch) -> list[Columns]:
         seen, unwanted = set(), set(UNWANTED)
         rows = zip(batch["site"].to_pylist(), batch["verdict"].to_pylist())
-        for (site, given), (host, path) in zip(rows, segmenter.words(batch["text"])):
+        for (site, given), (host, path) in zip(rows, _listed_words(batch["text"])):
             blocked = given == BLOCK if given else not unwanted.isdisjoint(host)
             seen.update((site, blocked, cell) for cell in [*_cells(host, path), HASHED_TOKENS])
         return [dict(zip(("site", "blocked", "cell"), zip(*seen)))]
 
-    located = urls.selectExpr("xxhash64(host) AS site", "verdict", "host || path AS text")
-    cells = map_slices(located, tokens, "site long, blocked boolean, cell int").distinct()
+    worded = _with_words(urls.distinct(), vocabulary)
+    sites = worded.selectExpr("xxhash64(host) AS site", "verdict", "words AS text")
+    cells = map_slices(sites, tokens, "site long, blocked boolean, cell int").distinct()
     tallies = cells.groupBy(F.col("blocked").cast("int"), "cell").count().toArrow()
     counts = np.zeros((2, HASHED_TOKENS + 1))
     counts[tallies[0].to_numpy(), tallies[1].to_numpy()] = tallies[2].to_numpy()
-    return _naive_bayes(segmenter, hosts=counts[:, -1], counts=counts[:, :-1])
+    return _naive_bayes(vocabulary, hosts=counts[:, -1], counts=counts[:, :-1])
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
@@ -123,21 +117,22 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
     an empty host and path and is allowed. Repeated rows are judged alike, and other columns are
     ignored.
     """
+    prior, evidence = model.prior, model.evidence
 
-    def compute(locations: pa.Array) -> Columns:
-        words = list(model.segmenter.words(locations))
-        odds = np.array([model.evidence[_cells(host, path)].sum() for host, path in words])
+    def compute(texts: pa.Array) -> Columns:
+        words = _listed_words(texts)
+        odds = np.array([evidence[_cells(host, path)].sum() for host, path in words])
         has_words = np.array([bool(host or path) for host, path in words])
         return {
-            "block_score": sigmoid(model.prior + odds) * has_words,
+            "block_score": sigmoid(prior + odds) * has_words,
             "host_words": [" ".join(host) for host, _ in words],
         }
 
-    view = per_text(F.concat("host", "path"), compute, "block_score double, host_words string")
+    view = per_text("words", compute, "block_score double, host_words string")
     guess = F.when(F.col("view.block_score") > 0.5, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("ruling.verdict", guess).alias("verdict")
     return (
-        pages.select("page_id", *_host_and_path())
+        _with_words(pages.select("page_id", *_host_and_path()), model.vocabulary)
         .withColumns({"ruling": _longest_rule(rules), "view": view})
         .select("page_id", "host", "path", "ruling.rule", verdict, "view.*")
     )
@@ -164,18 +159,78 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*rulings, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
-def _fit_segmenter(urls: DataFrame) -> Segmenter:
+def _fit_vocabulary(urls: DataFrame) -> DataFrame:
     """Words are learned from wherever several sites set them off with hyphens or underscores."""
-    word = rf"\p{{L}}{{3,{_MAX_WORD_CHARS}}}+"
+    word = rf"\p{{L}}{{{_MIN_LEARNED_CHARS},{_MAX_WORD_CHARS}}}+"
     set_off = rf"(?<=[-_]){word}(?!\p{{L}})|(?<!\p{{L}}){word}(?=[-_])"
     words = F.regexp_extract_all(F.lower(F.concat("host", "path")), F.lit(set_off), 0)
     sites = urls.select(F.xxhash64("host"), F.explode(words).alias("word")).distinct()
-    common = sites.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word")
-    counts = dict(common.take(VOCABULARY_WORDS))
-    for seed in (*UNWANTED, *SUSPECT, *ORDINARY):
-        counts[seed] = counts.get(seed, 0) + _SEED_HOSTS
-    total = sum(counts.values())
-    return Segmenter({word: math.log(total / count) for word, count in counts.items()})
+    learned = sites.groupBy("word").count().where("count > 1")
+    seeds = urls.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.split(F.lit(" ".join(_SEED_WORDS)), " ")), F.lit(_SEED_HOSTS)
+    )
+    counts = materialize(learned.union(seeds).groupBy("word").agg(F.sum("count").alias("hosts")))
+    total = counts.agg(F.sum("hosts")).first()[0]
+    return counts.select("word", F.log(total / F.col("hosts")).alias("cost"))
+
+
+def _with_words(urls: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add the ``words`` of each row's ``host`` and ``path``, as in ``cheap pills com/buy now``."""
+
+    def letter_runs(locations: pa.Array) -> Columns:
+        parts = [
+            [_LETTERS.findall(unquote(part).lower()) for part in location.partition("/")[::2]]
+            for location in locations.to_pylist()
+        ]
+        return {"host": [host for host, _ in parts], "path": [path for _, path in parts]}
+
+    def spaced(first: Column, count: Column) -> Column:
+        return F.concat_ws(" ", F.slice("splits", first, count))
+
+    runs = per_text(F.concat("host", "path"), letter_runs, "host array<string>, path array<string>")
+    rows = materialize(urls.withColumns({"runs": runs, "row": F.monotonically_increasing_id()}))
+    placed = rows.select("row", F.posexplode(F.concat("runs.host", "runs.path")).alias("at", "run"))
+    splits = (
+        placed.join(_split_runs(placed.select("run").distinct(), vocabulary), "run", "left")
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "split")))["split"].alias("splits"))
+    )
+    in_host, in_path = F.size("runs.host"), F.size("runs.path")
+    words = F.concat_ws("/", spaced(F.lit(1), in_host), spaced(in_host + 1, in_path))
+    return rows.join(splits, "row", "left").select(*urls.columns, words.alias("words"))
+
+
+def _split_runs(runs: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each distinct ``run`` of letters and its ``split``, with spaces between the words.
+
+    A run's substrings are joined to the vocabulary, so a task holds only the words that occur in
+    its runs. They travel under the run's number, as a long run would be copied for each of them.
+    """
+
+    def compute(batch: pa.RecordBatch) -> list[Columns]:
+        rows = zip(batch["run"].to_pylist(), batch["costs"])
+        splits = [" ".join(Segmenter(dict(costs.as_py() or ())).split(run)) for run, costs in rows]
+        return [{"run": batch["run"], "split": splits}]
+
+    runs = materialize(runs.withColumn("number", F.monotonically_increasing_id()))
+    shortest = min(_MIN_LEARNED_CHARS, *map(len, _SEED_WORDS))
+    stretches = F.regexp_extract_all("run", F.lit(f"(?=(.{{{shortest},{_MAX_WORD_CHARS}}}))."), 1)
+    sizes = F.sequence(F.lit(shortest), F.length("stretch"))
+    known = (
+        runs.select("number", F.explode(stretches).alias("stretch"))
+        .select("number", "stretch", F.explode(sizes).alias("size"))
+        .select("number", F.left("stretch", "size").alias("word"))
+        # The planner takes the substrings to be as few as the runs, and must not broadcast them.
+        .join(vocabulary, "word", "left")
+        .groupBy("number")
+        .agg(F.collect_set(F.when(F.isnotnull("cost"), F.struct("word", "cost"))).alias("costs"))
+    )
+    costed = runs.join(known, "number", "left").withColumn("costs", F.map_from_entries("costs"))
+    return materialize(map_batches(costed, compute, "run string, split string"))
+
+
+def _listed_words(texts: pa.Array) -> list[list[list[str]]]:
+    return [[part.split() for part in text.split("/")] for text in texts.to_pylist()]
 
 
 def _cells(host_words: list[str], path_words: list[str]) -> list[int]:
@@ -183,7 +238,7 @@ def _cells(host_words: list[str], path_words: list[str]) -> list[int]:
     return [zlib.crc32(token.encode()) % HASHED_TOKENS for token in tokens]
 
 
-def _naive_bayes(segmenter: Segmenter, hosts: np.ndarray, counts: np.ndarray) -> UrlModel:
+def _naive_bayes(vocabulary: DataFrame, hosts: np.ndarray, counts: np.ndarray) -> UrlModel:
     """Both classes are scaled to one size before smoothing, so an unseen token says nothing."""
     totals = counts.sum(axis=1, keepdims=True)
     if totals.all():
@@ -195,4 +250,4 @@ def _naive_bayes(segmenter: Segmenter, hosts: np.ndarray, counts: np.ndarray) ->
     counts[:, _cells(SUSPECT + ORDINARY, SUSPECT + ORDINARY)] += _SEED_HOSTS
     evidence = np.diff(np.log(counts + _SMOOTHING), axis=0)[0]
     prior = (hosts[1] + _SEED_HOSTS / 10) / (hosts[0] + _SEED_HOSTS)
-    return UrlModel(segmenter, math.log(prior), evidence.astype(np.float32))
+    return UrlModel(vocabulary, math.log(prior), evidence.astype(np.float32))

@@ -1,7 +1,10 @@
 """URL rules, word segmentation and the naive Bayes verdicts. All hosts are made up."""
 
 import math
+import random
+import re
 from itertools import product
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,3 +74,35 @@ def test_new_words_are_learned_from_labelled_urls(spark):
     unseen = url_pages(spark, ["http://myzorbixshop.com/", "http://mymelnutshop.com/"])
     rows = in_order(url_filter.judge_urls(unseen, model))
     assert [row.verdict for row in rows] == ["block", "allow"]
+
+
+def test_the_rarest_word_of_a_large_vocabulary_still_splits_a_host(spark):
+    def urls_of(numbers, word):
+        return numbers.select(
+            F.format_string("http://site%d.com/%s-1", F.col("id") % 2, word).alias("url")
+        )
+
+    spelt = F.translate(F.format_string("%06d", F.shiftright("id", 1)), "0123456789", "cdfghjklmn")
+    seen = urls_of(spark.range(220_000), spelt).union(urls_of(spark.range(2), F.lit("zorbix")))
+    unseen = url_pages(spark, ["http://zorbixbets.com/"])
+    (row,) = url_filter.judge_urls(unseen, url_filter.fit_url_model(seen)).collect()
+    assert (row.host_words, row.verdict) == ("zorbix bets com", "block")
+
+
+def test_joined_costs_split_and_score_as_the_whole_vocabulary_does(spark):
+    rng = random.Random(0)
+    pieces = [*"-_./7qÉ𐐨", "%C3%A9", "%2F", "my", "bets", "alpha", "zorbix", "日本語", "w" * 24]
+    urls = ["http://" + "".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(1_000)]
+    seen = url_pages(spark, urls)
+    model = url_filter.fit_url_model(seen)
+    split = url_filter.Segmenter(dict(model.vocabulary.collect())).split
+    rows = url_filter.judge_urls(seen, model).collect()
+    assert len(rows) == len(urls)
+    for row in rows:
+        host, path = (
+            [word for run in re.findall(r"[^\W\d_]+", unquote(part).lower()) for word in split(run)]
+            for part in (row.host, row.path)
+        )
+        odds = model.prior + float(model.evidence[url_filter._cells(host, path)].sum())
+        assert row.host_words == " ".join(host)
+        assert row.block_score == pytest.approx(bool(host + path) / (1 + math.exp(-odds)), abs=1e-6)
