@@ -14,9 +14,8 @@ import numpy as np
 LENGTH_CLASSES = 2048
 
 # Pricing ends when the dual bound proves the solution within one sequence or this share of the
-# optimum, or after so many pivots. Every solution on the way places all pieces.
+# optimum. Every solution on the way places all pieces.
 _GAP = 1e-4
-_MAX_PIVOTS = 4_000
 _TINY = 1e-9
 
 
@@ -57,24 +56,23 @@ def solve_relaxation(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns as columns, and their fractional uses that meet the demands in fewest sequences.
 
-    The revised simplex method first takes in first-fit patterns. From then on its dual prices are
+    The revised simplex method first takes in greedy patterns. From then on its dual prices are
     the values of a knapsack problem, and any filling worth more than one sequence enters the basis.
     ``sizes`` must ascend.
     """
     basis, unpacked = _Basis(demands), list(range(len(sizes)))
     while unpacked:
-        unpacked.remove(basis.enter(_first_fit(unpacked, sizes, capacity)))
+        unpacked.remove(basis.enter(_tight_fit(unpacked, sizes, basis.uses, capacity)))
 
-    least, pivots = sizes @ demands / capacity, 0
-    while len(sizes) and pivots < _MAX_PIVOTS:
+    least = sizes @ demands / capacity
+    while len(sizes):
         fillings = _best_fillings(sizes, basis.prices, capacity)
         least = max(least, basis.uses.sum() / basis.prices[fillings[0]].sum())
         if basis.uses.sum() <= least * (1 + _GAP) + 1:
             break
         for filling in fillings:
-            if pivots < _MAX_PIVOTS and basis.prices[filling].sum() > 1 + _GAP:
+            if basis.prices[filling].sum() > 1 + _GAP:
                 basis.enter(filling)
-                pivots += 1
     return basis.columns, basis.uses
 
 
@@ -103,13 +101,23 @@ class _Basis:
         return leaving
 
 
-def _first_fit(items: list[int], sizes: np.ndarray, room: int) -> list[int]:
-    """The largest of the ascending items that still fits, again and again."""
-    filling = []
-    while fitting := bisect_right(items, room, key=sizes.item):
-        filling.append(items[fitting - 1])
-        room -= sizes[filling[-1]]
-    return filling
+def _tight_fit(items: list[int], sizes: np.ndarray, left: np.ndarray, room: int) -> list[int]:
+    """The largest of the ascending items, and others that fill the room exactly where they can.
+
+    Sizes with many pieces ``left`` go first, so that a choice remains for the last patterns. Such a
+    start saves thousands of pivots where one length is very common.
+    """
+    stock = np.zeros(room + 1)
+    stock[sizes[items]] = left[items] + _TINY
+    chosen = [sizes[items[-1]]]
+    while (fitting := stock[: room - sum(chosen) + 1]).any():
+        if fitting[-1]:
+            chosen.append(len(fitting) - 1)
+        elif (pairs := fitting * fitting[::-1]).any():
+            chosen.append(pairs.argmax())
+        else:
+            chosen.append((fitting * np.arange(len(fitting))).argmax())
+    return np.searchsorted(sizes, chosen).tolist()
 
 
 def _best_fillings(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> list[list[int]]:

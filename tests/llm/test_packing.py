@@ -58,6 +58,15 @@ def test_patterns_hold_every_piece_once(data, capacity):
     assert placed == histogram
 
 
+def test_pricing_goes_on_until_the_gap_is_closed():
+    # Without short pieces to fill up with, the last of the gap is slow to close.
+    sizes = np.arange(180, 420)
+    demands = np.random.default_rng(0).integers(1_000, 100_000, len(sizes)).astype(float)
+    columns, uses = solve_relaxation(sizes, demands, 1_024)
+    assert columns @ uses == pytest.approx(demands) and (sizes @ columns <= 1_024).all()
+    assert uses.sum() <= sizes @ demands / 1_024 * 1.0001 + 1
+
+
 def test_column_generation_reaches_the_optimum_that_first_fit_misses():
     # Johnson's worst case for first fit decreasing, which takes 11,000 sequences here.
     histogram = {1_034: 6_000, 532: 6_000, 522: 6_000, 492: 12_000}
