@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from mailtally.cleanup.parties import overused_keys, telling_pairs
 from mailtally.functions import emails
 from mailtally.models.rates import chance, log_odds
+from mailtally.operators import joins
 from mailtally.operators.contacts import valid_rows
 from mailtally.operators.edits import one_edit_pairs, with_node_ids
 from mailtally.operators.graph import connected_components
-from mailtally.operators.joins import with_group_totals
 from mailtally.sources.store import SnapshotStore
 from mailtally.workspace import materialize
 
@@ -37,12 +37,12 @@ def match_guests(contacts: DataFrame, store: SnapshotStore, threshold: float = 0
     learned probability for each combination of evidence is saved in the store as ``guest_model``.
     """
     profiles = _profiles(contacts)
-    pairs = materialize(_compare(_candidates(profiles.where(~F.col("is_shared")))))
+    pairs = materialize(_compare(_candidates(profiles.where(~F.col("is_shared")))).distinct())
     model = store.replace("guest_model", _fit(pairs))
     # The model has one row per combination of evidence, whatever the number of pairs.
     convincing = F.broadcast(model.where(F.col("probability") > threshold))
     links = pairs.join(convincing, _EVIDENCE, "left_semi")
-    guests = with_group_totals(
+    guests = joins.with_group_totals(
         profiles.select("node", "email").join(connected_components(links), "node"),
         "component",
         size="guest_addresses",
@@ -89,7 +89,7 @@ def _profiles(contacts: DataFrame) -> DataFrame:
             }
         )
     )
-    return with_node_ids(with_group_totals(addresses, "name", size="namesakes"))
+    return with_node_ids(joins.with_group_totals(addresses, "name", size="namesakes"))
 
 
 def _candidates(people: DataFrame) -> DataFrame:
@@ -98,6 +98,9 @@ def _candidates(people: DataFrame) -> DataFrame:
     Namesakes are not all paired. They are put into blocks by everything else that they can agree
     on, and each is compared with the first of its block. Nearness is no agreement, so it has its
     own ways: overlapping blocks of first days, and the edits, which include those of the domain.
+
+    All blocks lie within a name, so they are formed in the task that holds it. Only the blocks of
+    a very common name cross a shuffle. A pair comes once for each way in which it is found.
     """
     agreements = [[], ["digits"], ["domain"], ["digits", "domain"]]
     day = F.unix_date("first_day")
@@ -107,15 +110,22 @@ def _candidates(people: DataFrame) -> DataFrame:
         F.array(*keys),
         F.transform("bookings", lambda booking: F.xxhash64("name", booking)),
     )
-    members = people.where(F.col("namesakes") > 1).select(
-        F.struct(*people.columns).alias("b"), F.explode(blocks).alias("block")
+    member = ["name", F.struct(*people.columns).alias("b"), F.explode(blocks).alias("block")]
+    rare = people.where(F.col("namesakes").between(2, joins.MAX_LOCAL_GROUP))
+    common = people.where(F.col("namesakes") > joins.MAX_LOCAL_GROUP)
+    first = F.min_by("b", "b.email")
+    within_tasks = (
+        joins.deal_groups(rare, "name")
+        .select(member)
+        .withColumn("a", first.over(Window.partitionBy("block", "name")))
     )
+    across_tasks = joins.with_group_totals(common.select(member), "block", size="size", a=first)
     same_name = (
-        with_group_totals(members, "block", size="size", a=F.min_by("b", "b.email"))
+        joins.union_all([within_tasks, across_tasks])
         .where(F.col("a.email") != F.col("b.email"))
         .select("a", "b")
     )
-    return same_name.union(one_edit_pairs(people, "email")).distinct()
+    return same_name.union(one_edit_pairs(people, "email"))
 
 
 def _compare(pairs: DataFrame) -> DataFrame:
