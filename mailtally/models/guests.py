@@ -23,6 +23,9 @@ from mailtally.workspace import materialize
 _KIND = ["name", "digits", "domain", "name_length", "namesakes"]
 _EVIDENCE = [*_KIND, "weeks_apart", "shares_booking"]
 
+# What a pair needs of each profile. The parts of the text are taken from the email again.
+_COMPARED = ["node", "email", "first_day", "bookings", "namesakes"]
+
 # First days up to half this far apart are sure to share a block.
 _PERIOD_DAYS = 42
 
@@ -57,7 +60,7 @@ def match_guests(contacts: DataFrame, store: SnapshotStore, threshold: float = 0
 
 
 def _profiles(contacts: DataFrame) -> DataFrame:
-    """One row per address, with the parts of its text, its first day and its few bookings."""
+    """One row per address, with its name, its first day and its few bookings."""
     stays = materialize(
         valid_rows(contacts)
         .groupBy("address", "locator")
@@ -65,8 +68,6 @@ def _profiles(contacts: DataFrame) -> DataFrame:
     )
     overused = overused_keys(stays)
     email = F.col("email")
-    mailbox = emails.untagged_mailbox(email)
-    letters = F.regexp_replace(mailbox, "[^a-z]", "")
     # An address with many bookings has no telling pair, so every collected list is short.
     bookings = (
         telling_pairs(stays, overused)
@@ -83,15 +84,30 @@ def _profiles(contacts: DataFrame) -> DataFrame:
             {
                 "bookings": F.coalesce("bookings", F.array()),
                 "is_shared": F.isnotnull("is_shared") | emails.is_role(email),
-                "name": F.when(letters != "", letters).otherwise(emails.mailbox(email)),
-                "digits": F.regexp_replace(mailbox, "[^0-9]", ""),
-                "domain": emails.domain(email),
+                "name": _name(email),
             }
         )
     )
     return with_node_ids(joins.with_group_totals(addresses, "name", size="namesakes"))
 
 
+def _name(email: Column) -> Column:
+    letters = F.regexp_replace(emails.untagged_mailbox(email), "[^a-z]", "")
+    return F.when(letters != "", letters).otherwise(emails.mailbox(email))
+
+
+def _digits(email: Column) -> Column:
+    return F.regexp_replace(emails.untagged_mailbox(email), "[^0-9]", "")
+
+
+def _with_text_parts(profile: Column) -> Column:
+    return (
+        profile.withField("name", _name(profile.email))
+        .withField("digits", _digits(profile.email))
+        .withField("domain", emails.domain(profile.email))
+    )
+
+
 def _candidates(people: DataFrame) -> DataFrame:
     """Pairs of profiles ``a`` and ``b`` that have the same name or are one edit apart.
 
@@ -110,22 +126,25 @@ def _candidates(people: DataFrame) -> DataFrame:
         F.array(*keys),
         F.transform("bookings", lambda booking: F.xxhash64("name", booking)),
     )
-    member = ["name", F.struct(*people.columns).alias("b"), F.explode(blocks).alias("block")]
+
+    def members(profiles: DataFrame) -> DataFrame:
+        parts = {"digits": _digits(F.col("email")), "domain": emails.domain(F.col("email"))}
+        return profiles.withColumns(parts).select(
+            "name", F.struct(*_COMPARED).alias("b"), F.explode(blocks).alias("block")
+        )
+
     rare = people.where(F.col("namesakes").between(2, joins.MAX_LOCAL_GROUP))
     common = people.where(F.col("namesakes") > joins.MAX_LOCAL_GROUP)
     first = F.min_by("b", "b.email")
-    within_tasks = (
-        joins.deal_groups(rare, "name")
-        .select(member)
-        .withColumn("a", first.over(Window.partitionBy("block", "name")))
-    )
-    across_tasks = joins.with_group_totals(common.select(member), "block", size="size", a=first)
+    dealt = members(joins.deal_groups(rare, "name"))
+    within_tasks = dealt.withColumn("a", first.over(Window.partitionBy("block", "name")))
+    across_tasks = joins.with_group_totals(members(common), "block", size="size", a=first)
     same_name = (
         joins.union_all([within_tasks, across_tasks])
         .where(F.col("a.email") != F.col("b.email"))
         .select("a", "b")
     )
-    return same_name.union(one_edit_pairs(people, "email"))
+    return same_name.union(one_edit_pairs(people.select(_COMPARED), "email"))
 
 
 def _compare(pairs: DataFrame) -> DataFrame:
@@ -143,7 +162,7 @@ def _compare(pairs: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     weeks = F.abs(F.datediff(a.first_day, b.first_day)) / 7
-    return pairs.select(
+    return pairs.withColumns({"a": _with_text_parts(a), "b": _with_text_parts(b)}).select(
         a.node.alias("a"),
         b.node.alias("b"),
         name.alias("name"),

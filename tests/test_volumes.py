@@ -75,3 +75,8 @@ def test_candidates_do_not_depend_on_which_names_count_as_common(spark, monkeypa
     monkeypatch.setattr(joins, "MAX_LOCAL_GROUP", 11)
     assert candidates() == within_tasks
     assert len(within_tasks) > 200
+
+
+def test_a_profile_holds_the_text_of_its_domain_once(spark):
+    profiles = guests._profiles(made_up_contacts(spark, 1, "'ana.sol7@provider.ex'"))
+    assert str(profiles.first()).count("provider.ex") == 1
