@@ -26,22 +26,23 @@ def quality_by_period(
 ) -> DataFrame:
     """Rows, valid rows and true uniques per period, beside the sum of the daily uniques.
 
-    Days are multiplied into periods only after they are partitioned by address, so the number of
-    period types adds nothing to the shuffles.
+    A period counts an address on the day whose previous sighting lies before the period. So no
+    task keeps an entry per address and period, and the number of period types adds nothing to the
+    shuffles.
     """
     is_valid = F.col("address").isNotNull()
+    previous_day = F.lag("metric_date").over(Window.partitionBy("address").orderBy("metric_date"))
+    is_first = F.isnull("previous_day") | (F.col("previous_day") < F.col("period_start"))
     return (
         _day_counts(contacts)
-        .repartition("address")
-        .select("address", "row_count", periods_of(F.col("metric_date"), period_types))
-        .groupBy("period_type", "period_start", "address")
-        .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("days"))
+        .withColumn("previous_day", previous_day)
+        .select("*", periods_of(F.col("metric_date"), period_types))
         .groupBy("period_type", "period_start")
         .agg(
             F.sum("row_count").alias("total_rows"),
             total("row_count", is_valid).alias("valid_emails"),
-            F.count("address").alias("unique_addresses"),
-            total("days", is_valid).alias("daily_unique_sum"),
+            F.count_if(is_valid & is_first).alias("unique_addresses"),
+            F.count("address").alias("daily_unique_sum"),
         )
     )
 

@@ -1,13 +1,15 @@
 """How much the heavier jobs shuffle, hold and write. All addresses are made up for the tests."""
 
 import re
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from mailtally.analytics.periods import quality_by_period
 from mailtally.models import guests
 from mailtally.operators import joins
-from tests.compare import plan_of, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 
 _SHUFFLE = r"ShuffleQueryStage \((\d+)\), Statistics\(sizeInBytes=([\d.]+) (\w+).*\n\W*Exchange"
 _UNITS = {"B": 1, "KiB": 1 << 10, "MiB": 1 << 20, "GiB": 1 << 30}
@@ -80,3 +82,19 @@ def test_candidates_do_not_depend_on_which_names_count_as_common(spark, monkeypa
 def test_a_profile_holds_the_text_of_its_domain_once(spark):
     profiles = guests._profiles(made_up_contacts(spark, 1, "'ana.sol7@provider.ex'"))
     assert str(profiles.first()).count("provider.ex") == 1
+
+
+def test_periods_are_counted_without_an_entry_per_address_and_period(spark):
+    days = [datetime(2024, 12, 30), datetime(2024, 12, 31), datetime(2025, 1, 1)]
+    rows = [(email, day) for day in days for email in ("a@a.ex", "A@a.ex", None)]
+    contacts = spark.createDataFrame(rows, "email string, created_at timestamp_ntz")
+    periods = quality_by_period(contacts, ("week", "year", "all"))
+    groupings = re.findall(r"Keys \[\d+\]: (.*period_start.*)", plan_of(periods))
+    assert groupings and not any("address" in keys for keys in groupings)
+    expected = [
+        ("week", date(2024, 12, 30), 9, 6, 1, 3),
+        ("year", date(2024, 1, 1), 6, 4, 1, 2),
+        ("year", date(2025, 1, 1), 3, 2, 1, 1),
+        ("all", None, 9, 6, 1, 3),
+    ]
+    assert_same_rows(periods, expected)
