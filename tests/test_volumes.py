@@ -8,7 +8,8 @@ from pyspark.sql import DataFrameWriter
 
 from mailtally.analytics.periods import quality_by_period
 from mailtally.models import guests
-from mailtally.operators import joins
+from mailtally.operators import joins, metrics
+from mailtally.sources.detail import export_detail, month_files
 from tests.compare import assert_same_rows, plan_of, rows_of
 
 _SHUFFLE = r"ShuffleQueryStage \((\d+)\), Statistics\(sizeInBytes=([\d.]+) (\w+).*\n\W*Exchange"
@@ -98,3 +99,24 @@ def test_periods_are_counted_without_an_entry_per_address_and_period(spark):
         ("all", None, 9, 6, 1, 3),
     ]
     assert_same_rows(periods, expected)
+
+
+def test_rows_that_occur_once_are_not_shuffled_as_text(spark, shuffled_bytes):
+    email = f"concat({letters('id', 12)}, '@a.ex')"
+    contacts = made_up_contacts(spark, 5_000, email).union(made_up_contacts(spark, 50, email))
+    assert shuffled_bytes(lambda: metrics.raw_occurrences(contacts)) < 5_000 * 50
+
+
+@pytest.mark.parametrize("words", [1, 16, 1 << 20])
+def test_occurrences_are_exact_however_full_the_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    once = made_up_contacts(spark, 2_000, "concat('g', id, '@a.ex')")
+    again = made_up_contacts(spark, 300, "concat('G', id, '@a.ex')")
+    counts = metrics.raw_occurrences(once.union(again)).select("email", "occurrences")
+    assert_same_rows(counts, [(f"g{n}@a.ex", 1 + (n < 300)) for n in range(2_000)])
+
+
+def test_published_addresses_take_less_room_than_their_mailboxes(spark, store):
+    contacts = made_up_contacts(spark, 40_000, f"concat({letters('id', 32)}, '@a.ex')")
+    files = month_files(store, export_detail(contacts, store))
+    assert sum(map(sum, files.values())) < 40_000 * 32
