@@ -7,18 +7,24 @@ exact, and narrows in two steps:
    that surrounds it. Pieces whose surroundings no other text has, usually most, are dropped.
 2. The edited pieces become equal once at most one character is deleted from each. So every
    remaining piece emits a hash per deletion, and only texts that share a hash are compared.
+   Unless very many pieces have the same surroundings, they meet in one task first, and the hashes
+   that no other text has never leave it.
 
 No such hash can be hot. The texts that share one all arise from a single text by one insertion, so
 their number depends on the alphabet and not on the size of the table.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailtally.operators import joins
 from mailtally.workspace import materialize, spread
 
 PIECE_LENGTH = 8
 
+# The length of what follows a piece is a multiple of this.
+_TAIL_STEP = 4
+
 
 def with_node_ids(rows: DataFrame) -> DataFrame:
     """Add a unique number, ``node``, so that shuffles need not carry text.
@@ -34,7 +40,8 @@ def one_edit_pairs(nodes: DataFrame, text: str) -> DataFrame:
     ``nodes`` comes from ``with_node_ids`` and holds each text once. The texts must be ASCII, as
     addresses and domains are. ``a`` has the smaller text.
     """
-    keys = _deletion_keys(_shared_pieces(spread(nodes), F.col(text).cast("binary")))
+    pieces = materialize(_shared_pieces(spread(nodes), F.col(text).cast("binary")))
+    keys = _keys_to_match(pieces)
     candidates = (
         keys.toDF("first", "key", "first_at")
         .join(keys.toDF("second", "key", "second_at").hint("shuffle_merge"), "key")
@@ -57,42 +64,63 @@ def one_edit_pairs(nodes: DataFrame, text: str) -> DataFrame:
 
 
 def _shared_pieces(nodes: DataFrame, text: Column) -> DataFrame:
-    """The pieces whose surroundings occur in more than one text.
+    """The pieces whose surroundings occur in more than one text, and the number of those ``texts``.
 
-    Each piece is cut twice: at its plain length to stay whole, and one character longer to lose
-    one. That extra character also covers a swap across the border of two pieces.
+    A piece has at least one character beyond its plain length, which covers a swap across the
+    border of two pieces. It is cut for its own text, to lose a character, and for a text that is
+    one longer, to stay whole. The tail behind it is rounded down, so the two cuts are mostly one.
     """
-    start = F.col("start")
+    start, tail, length = F.col("start"), F.col("tail"), F.length(text)
+
+    def tail_within(longer_length: Column) -> Column:
+        rest = F.greatest(longer_length - start - (PIECE_LENGTH + 1), F.lit(0))
+        return rest - rest % _TAIL_STEP
 
-    def cut(length: int) -> Column:
-        around = F.xxhash64(F.substring(text, 1, start), F.substr(text, start + (length + 1)))
-        return F.struct(
-            F.substring(text, start + 1, length).alias("piece"),
+    tails = F.sequence(tail_within(length), tail_within(length + 1), F.lit(_TAIL_STEP))
+    around = F.xxhash64(F.substring(text, 1, start), F.substr(text, length - tail + 1))
+    pieces = (
+        nodes.withColumn("start", F.explode(F.sequence(F.lit(0), length, F.lit(PIECE_LENGTH))))
+        .withColumn("tail", F.explode(tails))
+        .select(
+            "node",
+            "start",
+            F.substring(text, start + 1, length - start - tail).alias("piece"),
             around.alias("surroundings"),
-            F.lit(length > PIECE_LENGTH).alias("loses_one"),
+            (tail == tail_within(length)).alias("loses_one"),
         )
-
-    starts = F.sequence(F.lit(0), F.length(text), F.lit(PIECE_LENGTH))
-    pieces = nodes.withColumn("start", F.explode(starts)).select(
-        "node", "start", F.inline(F.array(cut(PIECE_LENGTH), cut(PIECE_LENGTH + 1)))
     )
+    counts = pieces.groupBy("surroundings").agg(F.count("*").alias("texts"))
+    # Once written, the list has a known size: Spark broadcasts it if it is small, and otherwise
+    # splits the hot keys of the join.
+    shared = materialize(counts.where(F.col("texts") > 1))
+    likely, _ = joins.screen(pieces, F.col("surroundings"), shared.select("surroundings"))
+    return likely.join(shared, "surroundings")
+
+
+def _keys_to_match(pieces: DataFrame) -> DataFrame:
+    """The deletion keys that several texts have, and all those of crowded surroundings."""
+    is_crowded = F.col("texts") > joins.MAX_LOCAL_GROUP
+    ordinary = pieces.where(~is_crowded)
+    alike = Window.partitionBy("key", "surroundings")
     shared = (
-        pieces.groupBy("surroundings")
-        .agg((F.min("node") < F.max("node")).alias("is_shared"))
+        _deletion_keys(joins.deal_groups(ordinary, "surroundings"))
+        .withColumn("is_shared", F.min("node").over(alike) < F.max("node").over(alike))
         .where("is_shared")
     )
-    # Once written, the list has a known size: Spark broadcasts it if it is small, and otherwise
-    # splits the hot keys of the join.
-    return pieces.join(materialize(shared), "surroundings", "left_semi")
+    crowded = _deletion_keys(pieces.where(is_crowded))
+    return shared.drop("is_shared").union(crowded).drop("surroundings")
 
 
 def _deletion_keys(pieces: DataFrame) -> DataFrame:
     """``node``, a hash of its text after a deletion, and its position. Index 0 deletes nothing."""
     piece, index = F.col("piece"), F.col("index")
-    indexes = F.when(F.col("loses_one"), F.sequence(F.lit(1), F.length(piece)))
+    last = F.when(F.col("loses_one"), F.least(F.length(piece), F.lit(PIECE_LENGTH + 1)))
     shortened = F.concat(F.substring(piece, 1, index - 1), F.substr(piece, index + 1))
-    return pieces.withColumn("index", F.explode(indexes.otherwise(F.lit([0])))).select(
-        "node", F.xxhash64("surroundings", shortened), F.col("start") + index
+    return pieces.withColumn("index", F.explode(F.sequence(F.lit(0), last.otherwise(0)))).select(
+        "surroundings",
+        "node",
+        F.xxhash64("surroundings", shortened).alias("key"),
+        (F.col("start") + index).alias("position"),
     )
 
 

@@ -1,5 +1,6 @@
 """How much the heavier jobs shuffle, hold and write. All addresses are made up for the tests."""
 
+import itertools
 import re
 from datetime import date, datetime
 
@@ -8,9 +9,10 @@ from pyspark.sql import DataFrameWriter
 
 from mailtally.analytics.periods import quality_by_period
 from mailtally.models import guests
-from mailtally.operators import joins, metrics
+from mailtally.operators import edits, joins, metrics
 from mailtally.sources.detail import export_detail, month_files
 from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.test_cleanup import found_pairs, pairs_by_hand
 
 _SHUFFLE = r"ShuffleQueryStage \((\d+)\), Statistics\(sizeInBytes=([\d.]+) (\w+).*\n\W*Exchange"
 _UNITS = {"B": 1, "KiB": 1 << 10, "MiB": 1 << 20, "GiB": 1 << 30}
@@ -120,3 +122,18 @@ def test_published_addresses_take_less_room_than_their_mailboxes(spark, store):
     contacts = made_up_contacts(spark, 40_000, f"concat({letters('id', 32)}, '@a.ex')")
     files = month_files(store, export_detail(contacts, store))
     assert sum(map(sum, files.values())) < 40_000 * 32
+
+
+def test_deletion_keys_without_a_match_cross_no_shuffle(spark, shuffled_bytes):
+    email = f"concat({letters('id', 8)}, '.', {letters('id DIV 10', 8)}, '@provider.ex')"
+    contacts = made_up_contacts(spark, 5_000, with_one_slip(email))
+    nodes = edits.with_node_ids(contacts.select("email"))
+    assert shuffled_bytes(lambda: edits.one_edit_pairs(nodes, "email")) < 5_000 * 250
+
+
+def test_edits_are_exact_with_crowded_surroundings_and_a_full_filter(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_LOCAL_GROUP", 20)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
+    middles = ["".join(word) for n in range(8) for word in itertools.product("ab", repeat=n)]
+    texts = {f"guest{middle}@{domain}" for middle in middles for domain in ("a.ex", "ab.ex")}
+    assert found_pairs(spark, texts) == pairs_by_hand(texts)
